@@ -1,0 +1,90 @@
+"""Running totals, neighbours and medians over groups that are too large for one task.
+
+A window puts a whole group into one task. Here a group is first cut into consecutive *slices* of its sort
+order. Windows then run inside each slice, and what lies before or after it comes from one summary row per slice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from revtide.frames import materialize
+from revtide.functions.columns import assigned, named
+
+_SLICES_PER_DOUBLING = 32
+
+
+def slice_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``slice``: a number that rises with ``order`` and is shared by about one task's worth of rows.
+
+    The result is stored, because Spark may choose other boundaries whenever it plans the partitioning anew.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "slices")
+
+
+def slice_by_magnitude(distinct_values: DataFrame, value: str) -> DataFrame:
+    """Add ``slice``: a number that rises with the decimal ``value`` and is shared by values within about 2%."""
+    magnitude = f"signum({value}) * log2(1 + abs(double({value})))"
+    return distinct_values.selectExpr("*", f"int({magnitude} * {_SLICES_PER_DOUBLING}) AS slice")
+
+
+def running_totals(sliced: DataFrame, by: Sequence[str], order: str, **amounts: str) -> DataFrame:
+    """For each of ``amounts`` add its sum over the group's earlier rows, ``<name>_before``, and ``<name>_total``."""
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    per_slice, carried, before = {}, {}, {}
+    for name, sql in amounts.items():
+        per_slice[name] = f"sum({sql})"
+        carried[f"{name}_before"] = f"sum({name}) OVER ({_partition(by)} ORDER BY slice {earlier})"
+        carried[f"{name}_total"] = f"sum({name}) OVER ({_partition(by)})"
+        in_slice = f"sum({sql}) OVER (PARTITION BY _part ORDER BY {order} {earlier})"
+        before[f"{name}_before"] = f"coalesce({name}_before, 0) + coalesce({in_slice}, 0)"
+    return _with_summary(sliced, by, per_slice, carried).withColumns(assigned(**before)).drop("_part")
+
+
+def previous_value(sliced: DataFrame, by: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` on the group's earlier rows."""
+    return _nearest_value(sliced, by, order, value, name, "ASC", "max_by")
+
+
+def next_value(sliced: DataFrame, by: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the first non-null ``value`` on the group's later rows."""
+    return _nearest_value(sliced, by, order, value, name, "DESC", "min_by")
+
+
+def ranked_values(counts: DataFrame, by: Sequence[str], order: str, **amounts: str) -> DataFrame:
+    """:func:`running_totals` of ``n`` and further ``amounts`` over a table that counts each value ``n`` times."""
+    return running_totals(slice_by_magnitude(counts, order), by, order, n="n", **amounts).drop("slice")
+
+
+def lower_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Per group, the exact median of the non-null decimal ``value``; of two middle values, the lower."""
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(*named(n="count(*)"))
+    middle = ranked_values(counts, by, value).where("(n_total + 1) DIV 2 BETWEEN n_before + 1 AND n_before + n")
+    return middle.select(*by, F.col(value).alias(name))
+
+
+def _nearest_value(
+    sliced: DataFrame, by: Sequence[str], order: str, value: str, name: str, direction: str, at_edge: str
+) -> DataFrame:
+    passed = f"{direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    per_slice = {name: f"{at_edge}({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)"}
+    carried = {name: f"last({name}) IGNORE NULLS OVER ({_partition(by)} ORDER BY slice {passed})"}
+    in_slice = f"last({value}) IGNORE NULLS OVER (PARTITION BY _part ORDER BY struct({order}) {passed})"
+    summarised = _with_summary(sliced, by, per_slice, carried)
+    return summarised.withColumn(name, F.expr(f"coalesce({in_slice}, {name})")).drop("_part")
+
+
+def _with_summary(
+    sliced: DataFrame, by: Sequence[str], per_slice: dict[str, str], carried: dict[str, str]
+) -> DataFrame:
+    """Attach to each row what is carried into its slice. ``_part`` names the slice and lets null groups match."""
+    part = F.struct(*by, "slice").alias("_part")
+    summary = sliced.groupBy(*by, "slice").agg(*named(**per_slice)).select(part, *named(**carried))
+    return sliced.select("*", part).join(summary, "_part")
+
+
+def _partition(by: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(by)}" if by else ""

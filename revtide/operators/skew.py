@@ -1,0 +1,55 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+_PROBE_FRACTION = 0.01
+_ROWS_PER_SALT = 10_000
+_MAX_HOT_KEYS = 100
+
+
+def balanced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spreads the hot keys of ``facts``.
+
+    Unless ``facts`` is small enough for any one task, its key columns are read once right away to find them.
+    Hot keys only decide where rows are joined: the result is that of a plain join.
+    """
+    is_small = facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_INPUT_BYTES
+    return salted_join(facts, lookup, on, how, {} if is_small else hot_keys(facts, on))
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """Estimate the heaviest keys: the hash of each, with the number of tasks that it should be spread over."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heaviest = (
+        rows.select(F.xxhash64(*key).alias("hash"))
+        .sample(fraction=_PROBE_FRACTION, seed=0)
+        .groupBy("hash")
+        .agg(F.ceil(F.count("*") / (_PROBE_FRACTION * _ROWS_PER_SALT)).alias("salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"))
+        .take(_MAX_HOT_KEYS)
+    )
+    return {row.hash: min(row.salts, tasks) for row in heaviest}
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salts_by_hash: Mapping[int, int]
+) -> DataFrame:
+    """Join with the facts of the given :func:`hot_keys` dealt out, and only those keys' lookup rows copied.
+
+    A fact's salt is the partition that it comes from. That parts even exact copies and, unlike a random salt,
+    sends a row to the same place when a lost task is run again.
+    """
+    if not salts_by_hash:
+        return facts.join(lookup, list(on), how)
+    cases = " ".join(f"WHEN {key_hash}L THEN {salts}" for key_hash, salts in salts_by_hash.items())
+    salts = f"CASE xxhash64({', '.join(on)}) {cases} ELSE 1 END"
+    dealt = facts.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
