@@ -37,6 +37,6 @@ def field_values(fields: str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = rf'^"({_QUOTED})"'
+    quoted = rf'^"({_QUOTED})"?'
     inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, quoted, ""))).otherwise(field)

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
-_IN_UTC = rf"{_DAY}(?:{_TIME}Z?)?\z"
-_WITH_OFFSET = rf"{_DAY}{_TIME}[+-]\d\d(?::?\d\d)?\z"
+_OFFSET = r"[+-]\d\d(?::?\d\d)?\z"
 
 
 def utc_day(text: str) -> Column:
     """The UTC day of ISO text: ``yyyy-MM-dd``, optionally with a time and a zone. Other text gives null."""
+    # Spark only reads an offset that follows seconds. They cannot change the day, so they are always written as 00.
+    instant = f"try_cast(concat(left({text}, 16), ':00', regexp_extract({text}, r'{_OFFSET}', 0)) AS timestamp_ltz)"
     return F.expr(
-        f"""CASE
-            WHEN {text} RLIKE r'{_IN_UTC}' THEN try_cast(substring({text}, 1, 10) AS date)
-            WHEN {text} RLIKE r'{_WITH_OFFSET}'
-            THEN date_from_unix_date(int(floor(unix_seconds(try_cast({text} AS timestamp_ltz)) / 86400)))
+        rf"""CASE
+            WHEN {text} RLIKE r'{_DAY}(?:{_TIME}Z?)?\z' THEN try_cast(left({text}, 10) AS date)
+            WHEN {text} RLIKE r'{_DAY}{_TIME}{_OFFSET}'
+            THEN date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))
         END"""
     )
 

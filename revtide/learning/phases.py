@@ -35,7 +35,10 @@ _PHASE_COLUMNS = """
 
 @dataclass(frozen=True)
 class Phase:
-    """A run of months with a steady pace of growth and of losses. Rates are per month, of the phase's mean MRR."""
+    """A run of months with a steady pace of growth and of losses.
+
+    Rates are per month, of the phase's mean MRR. ``holds_peak`` says that it opens at or reaches the highest MRR.
+    """
 
     phase_no: int
     kind: str
@@ -110,12 +113,11 @@ def find_phases(first_month: int, mrr: Sequence[Decimal], lost: Sequence[Decimal
         return []
     level = np.array(mrr, dtype=float)
     change, losses = np.diff(level), np.array(lost[1:], dtype=float)
-    peak = max(int(level.argmax()), 1)
     phases: list[Phase] = []
     for start, stop in pairwise(change_points(np.column_stack([change, losses]))):
         size = float(np.abs(level[start : stop + 1]).mean()) or 1.0
         growth, loss = (100 * float(series[start:stop].mean()) / size for series in (change, losses))
-        holds_peak = start < peak <= stop
+        holds_peak = max(mrr[start : stop + 1]) == max(mrr)
         kind = _kind(growth, loss, holds_peak, phases[-1] if phases else None)
         months = first_month + start + 1, first_month + stop
         phases.append(Phase(len(phases) + 1, kind, *months, mrr[start], mrr[stop], growth, loss, holds_peak))

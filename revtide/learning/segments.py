@@ -44,12 +44,7 @@ def segment_customers(spans: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     ]
     cell = F.array(*(F.round(value * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for value in scaled))
     cells = customers.groupBy(cell.alias("cell")).count()
-    # The cells are few. In one sorted partition, the seeded start and all sums over them always come out the same.
-    grid = cells.repartition(1).sortWithinPartitions("cell").select(array_to_vector("cell").alias("features"), "count")
-    with cached(grid):
-        model = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(grid)
-
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    centres = sorted(_fit_centres(cells, segments, seed))
     distances = (" + ".join(f"pow(point[{axis}] - {at}D, 2)" for axis, at in enumerate(centre)) for centre in centres)
     return (
         customers.withColumn("point", F.array(*scaled))
@@ -58,6 +53,17 @@ def segment_customers(spans: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     )
 
 
+def _fit_centres(cells: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    # The cells are few. In one sorted partition, the seeded start and all sums over them always come out the same.
+    grid = cells.repartition(1).sortWithinPartitions("cell").select(array_to_vector("cell").alias("features"), "count")
+    with cached(grid):
+        first_cells = grid.head(segments + 1)
+        if len(first_cells) <= segments:
+            return [cell.features.toArray().tolist() for cell in first_cells]
+        model = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(grid)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Each segment's size and mean features."""
     return segmented.groupBy("segment").agg(*named(customers="count(*)", **{name: f"avg({name})" for name in FEATURES}))

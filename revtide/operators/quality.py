@@ -107,6 +107,16 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(*profiles)
 
 
+def compare_rows(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """One row that counts the rows of two tables with the same columns, and those that either has over the other."""
+    tagged = expected.selectExpr("*", "true AS is_expected").union(found.selectExpr("*", "false"))
+    copies = tagged.groupBy(*expected.columns).agg(
+        *named(n_expected="count_if(is_expected)", n_found="count_if(NOT is_expected)")
+    )
+    sums = {"n_expected": "n_expected", "n_found": "n_found", "n_unmatched": "abs(n_expected - n_found)"}
+    return copies.agg(*named(**{name: f"coalesce(sum({sql}), 0)" for name, sql in sums.items()}))
+
+
 def _violations(rows: DataFrame, rule: str, table_name: str, counts: Mapping[str, str]) -> DataFrame:
     counted = rows.agg(*named(**counts)).unpivot([], None, "column_name", "violations")
     return counted.select(*named(rule=F.lit(rule), table_name=F.lit(table_name)), "*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
@@ -67,14 +68,7 @@ def run_model(
     loaded = load_extracts(spark, input_folder, tables, EXTRACTS | {"billing_orders": schemas.ORDERS}, multi_line)
 
     model = RevenueModel.read(spark, tables, calendar) if calendar else RevenueModel.read(spark, tables).unclipped()
-    spans = materialize(model.spans, "spans")
-    results = {
-        WATERFALL_EXPORT: movements.waterfall(spans, model.calendar),
-        RETENTION_EXPORT: cohorts.retention(spans),
-        CUSTOMER_MRR_EXPORT: timeline.customer_months(spans),
-    }
-    written = side_by_side(spark, *(partial(export.write, rows, output_folder) for export, rows in results.items()))
-    exported = dict(zip(results, written, strict=True))
+    exported = export_results(model_results(model), output_folder)
 
     imbalanced = check_balance(exported[WATERFALL_EXPORT].rows)
     if strict and imbalanced:
@@ -88,6 +82,23 @@ def run_model(
     return small_table(spark, report, "stage string, item string, n_rows bigint")
 
 
+def model_results(model: RevenueModel) -> dict[Export, DataFrame]:
+    """The rows of the three exports. The customer timeline that they share is computed once, right away."""
+    spans = materialize(model.spans, "spans")
+    return {
+        WATERFALL_EXPORT: movements.waterfall(spans, model.calendar),
+        RETENTION_EXPORT: cohorts.retention(spans),
+        CUSTOMER_MRR_EXPORT: timeline.customer_months(spans),
+    }
+
+
+def export_results(results: Mapping[Export, DataFrame], output_folder: str) -> dict[Export, Exported]:
+    """Write several exports at the same time."""
+    spark = next(iter(results.values())).sparkSession
+    written = side_by_side(spark, *(partial(export.write, rows, output_folder) for export, rows in results.items()))
+    return dict(zip(results, written, strict=True))
+
+
 def check_balance(waterfall: DataFrame, tolerance: Decimal = movements.BALANCE_TOLERANCE) -> list[Row]:
     """Log whether the waterfall balances, and return the months that do not, at most one row for each."""
     imbalanced = sorted(movements.balance(waterfall, tolerance).where("NOT balanced").collect())

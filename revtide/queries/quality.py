@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from revtide.frames import union_all
 from revtide.operators import audits, quality
 from revtide.plans.extracts import EXTRACTS
 from revtide.plans.model import RevenueModel
+from revtide.plans.run import export_results, model_results
 from revtide.plans.views import register_views
 from revtide.sources import schemas
 from revtide.sources.storage import scratch_folder
@@ -24,6 +27,18 @@ def model_views_sql(spark: SparkSession, folder: str) -> DataFrame:
     return quality.row_counts({name: spark.table(name) for name in names})
 
 
+def csv_export_roundtrip(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Write the three CSV exports, read them back, and count the rows that did not come through unchanged."""
+    results = model_results(RevenueModel.read(spark, folder))
+    exported = export_results(results, output_folder or scratch_folder(spark, "exports"))
+    return union_all(
+        *(
+            quality.compare_rows(rows, exported[export].rows).select(F.lit(export.name).alias("export"), "*")
+            for export, rows in results.items()
+        )
+    )
+
+
 def constraint_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of unique keys, required values and references in the inputs."""
     return quality.check_constraints({name: read_table(spark, folder, name) for name in EXTRACTS})

@@ -105,5 +105,5 @@ class _Source(random.Random):
                 values["gross_amount"] = self.choice(["12,50", "€12.50", " 5", "1.234", "5.", "1" * 17])
             fields = [values[name] for name in header]
             writer.writerow(self.choices([fields, fields[:-1], [*fields, ""], []], [85, 5, 5, 5])[0])
-        whole = self.choice(["", "", "﻿"]) + text.getvalue()
+        whole = self.choice(["", "", "\ufeff"]) + text.getvalue()
         return whole[: self.randrange(len(whole))] if self.random() < 0.2 else whole
