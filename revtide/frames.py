@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from revtide.sources.storage import scratch_folder
+from revtide.functions.columns import assigned, named
+from revtide.sources.storage import temporary_folder
 from revtide.sources.tables import write_table
 
 Result = TypeVar("Result")
@@ -25,12 +26,21 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
+def adjusted(totals: DataFrame, by: Sequence[str], plus: DataFrame, minus: DataFrame | None = None) -> DataFrame:
+    """Add to and take from a table of totals. All columns other than ``by`` are sums."""
+    amounts = [name for name in totals.columns if name not in by]
+    parts = [totals, plus]
+    if minus is not None:
+        parts.append(minus.withColumns(assigned(**{name: f"-{name}" for name in amounts})))
+    return union_all(*parts).groupBy(*by).agg(*named(**{name: f"sum({name})" for name in amounts}))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder.
+    """Compute ``rows`` once, into the shared folder, where they stay until the application ends.
 
     The result survives the loss of executors, has no lineage, and has a known size for Spark to plan joins by.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, purpose))
+    return write_table(rows, temporary_folder(rows.sparkSession, purpose))
 
 
 @contextmanager

@@ -34,7 +34,7 @@ class Factors:
 
 
 def outlooks(billed_terms: DataFrame, users: DataFrame, calendar: Calendar, as_of: int, horizon: int) -> DataFrame:
-    """Per country, ``origin`` month up to ``as_of`` and months ``ahead``: what was known then, and the ``actual`` MRR."""
+    """Per country, ``origin`` month up to ``as_of`` and months ``ahead``: what was known, and the ``actual`` MRR."""
     # Adding up by range first leaves a bounded number of rows per customer for the join with the users.
     per_customer = clip(billed_terms, calendar).groupBy("customer_id", *RANGE).agg(*named(mrr=total("mrr")))
     per_country = with_country(per_customer, users).groupBy("country", *RANGE).agg(*named(mrr=total("mrr")))
@@ -79,10 +79,11 @@ def fit(history: DataFrame) -> Factors:
     A country's errors grow with the square root of its MRR, so rows are weighted by the inverse of their MRR.
     """
     miss, weight = "(double(actual - latest) - trend)", "(abs(double(latest)) + 1)"
-    products = [("expiring", "expiring"), ("expiring", "trend"), ("trend", "trend"), ("expiring", miss), ("trend", miss)]
-    sums = history.selectExpr(*(f"coalesce(sum({a} * {b} / {weight}), 0)" for a, b in products)).first()
-    gram = np.array([[sums[0], sums[1]], [sums[1], sums[2]]])
-    corrections = np.linalg.solve(gram + np.diag(_SHRINKAGE * np.diag(gram) + 1), np.array(sums[3:]))
+    features = ("expiring", "trend")
+    products = [f"coalesce(sum({a} * {b} / {weight}), 0)" for a in features for b in (*features, miss)]
+    equations = np.reshape(history.selectExpr(*products).first(), (len(features), -1))
+    gram, moments = equations[:, :-1], equations[:, -1]
+    corrections = np.linalg.solve(gram + np.diag(_SHRINKAGE * np.diag(gram) + 1), moments)
     # Rounding removes the last digits, which depend on the order in which Spark added the rows.
     return Factors(*(round(1 + float(correction), 6) for correction in corrections))
 
@@ -97,7 +98,7 @@ def forecast(
     if not calendar.first <= as_of <= calendar.last - horizon:
         raise ValueError("the calendar must hold the month of the forecast and all months that it is for")
     replayed = materialize(outlooks(billed_terms, users, calendar, as_of, horizon), "outlooks")
-    factors = fit(replayed.where(f"origin + ahead <= {as_of}"))
+    factors = fit(replayed.where(f"origin - {_TREND_MONTHS} >= {calendar.first} AND origin + ahead <= {as_of}"))
     figures = named(
         calendar_month=month_label("origin + ahead"),
         actual_mrr="actual",

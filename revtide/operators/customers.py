@@ -56,7 +56,7 @@ def customer_summary(spans: DataFrame, calendar: Calendar) -> DataFrame:
     summary = materialize(identified(spans).groupBy("customer_id").agg(*figures).where("peak_mrr > 0"), "customers")
     counts = summary.groupBy("lifetime_revenue").agg(*named(n="count(*)"))
     ranks = ranked_values(counts, [], "lifetime_revenue").selectExpr(
-        "lifetime_revenue", "n_total - n_before - n + 1 AS revenue_rank"
+        "lifetime_revenue", "n_total - n_below - n + 1 AS revenue_rank"
     )
     return balanced_join(summary, ranks, ["lifetime_revenue"]).select(*summary.columns, "revenue_rank")
 
@@ -85,7 +85,7 @@ def revenue_concentration(spans: DataFrame) -> DataFrame:
     It works on the number of customers at each MRR value, so no month's customers are ever sorted in one task.
     """
     counts = each_month(paying(spans)).groupBy("month", "mrr").agg(*named(n="count(*)"))
-    from_the_top = assigned(n_above="n_total - n_before - n", mrr_above="worth_total - worth_before - mrr * n")
+    from_the_top = assigned(n_above="n_total - n_below - n", mrr_above="worth_total - worth_below - mrr * n")
     ranked = ranked_values(counts, ["month"], "mrr", worth="mrr * n").withColumns(from_the_top)
 
     def top_fraction(one_in: int) -> str:

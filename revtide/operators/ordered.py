@@ -1,4 +1,4 @@
-"""Running totals, neighbours and medians over groups that are too large for one task.
+"""Running totals, neighbours, ranks and medians over groups that are too large for one task.
 
 A window puts a whole group into one task. Here a group is first cut into consecutive *slices* of its sort
 order. Windows then run inside each slice, and what lies before or after it comes from one summary row per slice.
@@ -6,7 +6,7 @@ order. Windows then run inside each slice, and what lies before or after it come
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,76 +14,89 @@ from pyspark.sql import functions as F
 from revtide.frames import materialize
 from revtide.functions.columns import assigned, named
 
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SLICES_PER_DOUBLING = 32
 
 
 def slice_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``slice``: a number that rises with ``order`` and is shared by about one task's worth of rows.
 
-    The result is stored, because Spark may choose other boundaries whenever it plans the partitioning anew.
+    ``order`` must begin with the columns that name a group. The result is stored, because Spark may choose other
+    boundaries whenever it plans the partitioning anew.
     """
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "slices")
 
 
-def slice_by_magnitude(distinct_values: DataFrame, value: str) -> DataFrame:
-    """Add ``slice``: a number that rises with the decimal ``value`` and is shared by values within about 2%."""
-    magnitude = f"signum({value}) * log2(1 + abs(double({value})))"
-    return distinct_values.selectExpr("*", f"int({magnitude} * {_SLICES_PER_DOUBLING}) AS slice")
-
-
 def running_totals(sliced: DataFrame, by: Sequence[str], order: str, **amounts: str) -> DataFrame:
-    """For each of ``amounts`` add its sum over the group's earlier rows, ``<name>_before``, and ``<name>_total``."""
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    per_slice, carried, before = {}, {}, {}
-    for name, sql in amounts.items():
-        per_slice[name] = f"sum({sql})"
-        carried[f"{name}_before"] = f"sum({name}) OVER ({_partition(by)} ORDER BY slice {earlier})"
-        carried[f"{name}_total"] = f"sum({name}) OVER ({_partition(by)})"
-        in_slice = f"sum({sql}) OVER (PARTITION BY _part ORDER BY {order} {earlier})"
-        before[f"{name}_before"] = f"coalesce({name}_before, 0) + coalesce({in_slice}, 0)"
-    return _with_summary(sliced, by, per_slice, carried).withColumns(assigned(**before)).drop("_part")
+    """Add each of ``amounts``, summed over the group's earlier rows, to the result of :func:`slice_evenly`."""
+    inside = {name: f"sum({sql}) {_over_earlier([*by, 'slice'], order)}" for name, sql in amounts.items()}
+    outside = {f"_{name}": f"sum(sum({sql})) {_over_earlier(by, 'slice')}" for name, sql in amounts.items()}
+    both = {name: f"coalesce({name}, 0) + coalesce(_{name}, 0)" for name in amounts}
+    return _across_slices(sliced, by, inside, outside).withColumns(assigned(**both)).drop(*outside)
+
 
+def previous_value(sliced: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the last non-null ``value`` on the group's earlier rows, to the result of :func:`slice_evenly`."""
+    return _nearest_value(sliced, by, order, value, name, "ASC")
 
-def previous_value(sliced: DataFrame, by: Sequence[str], order: str, value: str, name: str) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` on the group's earlier rows."""
-    return _nearest_value(sliced, by, order, value, name, "ASC", "max_by")
 
+def next_value(sliced: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the first non-null ``value`` on the group's later rows, to the result of :func:`slice_evenly`."""
+    return _nearest_value(sliced, by, order, value, name, "DESC")
 
-def next_value(sliced: DataFrame, by: Sequence[str], order: str, value: str, name: str) -> DataFrame:
-    """Add ``name``: the first non-null ``value`` on the group's later rows."""
-    return _nearest_value(sliced, by, order, value, name, "DESC", "min_by")
 
+def ranked_values(counts: DataFrame, by: Sequence[str], value: str, **amounts: str) -> DataFrame:
+    """Cumulate a table that holds each decimal ``value`` of a group once, with its number of occurrences ``n``.
 
-def ranked_values(counts: DataFrame, by: Sequence[str], order: str, **amounts: str) -> DataFrame:
-    """:func:`running_totals` of ``n`` and further ``amounts`` over a table that counts each value ``n`` times."""
-    return running_totals(slice_by_magnitude(counts, order), by, order, n="n", **amounts).drop("slice")
+    For ``n`` and each of ``amounts`` this adds ``<name>_below``, the sum over the group's smaller values, and
+    ``<name>_total``. A slice holds the values within about 2% of each other, which bounds both the number of
+    slices and the distinct values in each.
+    """
+    amounts = {"n": "n", **amounts}
+    magnitude = f"signum({value}) * log2(1 + abs(double({value})))"
+    sliced = counts.selectExpr("*", f"int({magnitude} * {_SLICES_PER_DOUBLING}) AS slice")
+    summaries, below = {}, {}
+    for name, sql in amounts.items():
+        summaries[f"{name}_below"] = f"coalesce(sum(sum({sql})) {_over_earlier(by, 'slice')}, 0)"
+        summaries[f"{name}_total"] = f"sum(sum({sql})) OVER ({_partition(by)})"
+        below[f"{name}_below"] = f"{name}_below + coalesce(sum({sql}) {_over_earlier(['_slice'], value)}, 0)"
+    # As one struct, the key lets null groups match, and the join and the window share a shuffle.
+    key = F.struct(*by, "slice").alias("_slice")
+    summary = sliced.groupBy(*by, "slice").agg(*named(**summaries)).select(key, *summaries)
+    return sliced.select("*", key).join(summary, "_slice").withColumns(assigned(**below)).drop("slice", "_slice")
 
 
 def lower_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group, the exact median of the non-null decimal ``value``; of two middle values, the lower."""
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(*named(n="count(*)"))
-    middle = ranked_values(counts, by, value).where("(n_total + 1) DIV 2 BETWEEN n_before + 1 AND n_before + n")
+    middle = ranked_values(counts, by, value).where("(n_total + 1) DIV 2 BETWEEN n_below + 1 AND n_below + n")
     return middle.select(*by, F.col(value).alias(name))
 
 
 def _nearest_value(
-    sliced: DataFrame, by: Sequence[str], order: str, value: str, name: str, direction: str, at_edge: str
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str, direction: str
 ) -> DataFrame:
-    passed = f"{direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    per_slice = {name: f"{at_edge}({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)"}
-    carried = {name: f"last({name}) IGNORE NULLS OVER ({_partition(by)} ORDER BY slice {passed})"}
-    in_slice = f"last({value}) IGNORE NULLS OVER (PARTITION BY _part ORDER BY struct({order}) {passed})"
-    summarised = _with_summary(sliced, by, per_slice, carried)
-    return summarised.withColumn(name, F.expr(f"coalesce({in_slice}, {name})")).drop("_part")
+    walk = ", ".join(f"{column} {direction}" for column in order)
+    last_met = "max_by" if direction == "ASC" else "min_by"
+    at_edge = f"{last_met}({value}, if({value} IS NULL, NULL, struct({', '.join(order)})))"
+    inside = {name: f"last({value}) IGNORE NULLS {_over_earlier([*by, 'slice'], walk)}"}
+    outside = {"_outside": f"last({at_edge}) IGNORE NULLS {_over_earlier(by, f'slice {direction}')}"}
+    return _across_slices(sliced, by, inside, outside).withColumn(name, F.coalesce(name, "_outside")).drop("_outside")
 
 
-def _with_summary(
-    sliced: DataFrame, by: Sequence[str], per_slice: dict[str, str], carried: dict[str, str]
+def _across_slices(
+    sliced: DataFrame, by: Sequence[str], inside: Mapping[str, str], outside: Mapping[str, str]
 ) -> DataFrame:
-    """Attach to each row what is carried into its slice. ``_part`` names the slice and lets null groups match."""
-    part = F.struct(*by, "slice").alias("_part")
-    summary = sliced.groupBy(*by, "slice").agg(*named(**per_slice)).select(part, *named(**carried))
-    return sliced.select("*", part).join(summary, "_part")
+    """Add the windows ``inside`` a slice, and what the aggregates ``outside`` carry into it from other slices."""
+    key = F.struct(*by, "slice")
+    summary = sliced.groupBy(*by, "slice").agg(*named(**outside))
+    # Only a group that crosses a boundary has anything to carry, so this leaves at most one row per slice.
+    carried = F.broadcast(summary.dropna(how="all", subset=list(outside)).select(key.alias("_slice"), *outside))
+    return sliced.withColumns(assigned(**inside)).join(carried, key == F.col("_slice"), "left").drop("_slice")
+
+
+def _over_earlier(by: Sequence[str], order: str) -> str:
+    return f"OVER ({_partition(by)} ORDER BY {order} {_EARLIER_ROWS})"
 
 
 def _partition(by: Sequence[str]) -> str:

@@ -24,8 +24,8 @@ def count_overlaps(terms: DataFrame) -> DataFrame:
     """
     edges = proper_terms(terms).distinct().selectExpr("*", "stack(2, start_date, 1, end_date, 0) AS (day, is_start)")
     sliced = slice_evenly(edges, ["customer_id", "day", "is_start", "subscription_id"])
-    counted = running_totals(sliced, ["customer_id"], "day, is_start", starts="is_start", ends="1 - is_start")
-    others = "sum(if(is_start = 1, -ends_before, starts_before)) - 1"
+    counted = running_totals(sliced, ["customer_id"], "day, is_start", started="is_start", ended="1 - is_start")
+    others = "sum(if(is_start = 1, -ended, started)) - 1"
     return counted.groupBy(*_TERM).agg(*named(overlapping_terms=others)).where("overlapping_terms > 0")
 
 
@@ -44,8 +44,8 @@ def renewal_links(terms: DataFrame) -> DataFrame:
         "stack(2, term.start_date, true, term.end_date, false) AS (day, is_start)",
     )
     queue = ["customer_id", "day", "is_start"]
-    queued = running_totals(slice_evenly(edges, [*queue, "subscription_id"]), queue, "subscription_id", terms="1")
-    matched = queued.groupBy("customer_id", "day", "terms_before").agg(
+    queued = running_totals(slice_evenly(edges, [*queue, "subscription_id"]), queue, "subscription_id", place="1")
+    matched = queued.groupBy("customer_id", "day", "place").agg(
         *named(
             subscription_id="max(if(is_start, subscription_id, NULL))",
             renews="max(if(is_start, NULL, subscription_id))",
@@ -75,7 +75,8 @@ def renewal_chains(terms: DataFrame) -> DataFrame:
         )
         jumped = named(chain_id="target.chain_id", renewal_no="renewal_no + target.renewal_no", done="target.done")
         finished.append(latest.where("done"))
-        latest = materialize(waiting.join(targets, "chain_id").select("subscription_id", "customer_id", *jumped), "chains")
+        pointers = waiting.join(targets, "chain_id").select("subscription_id", "customer_id", *jumped)
+        latest = materialize(pointers, "chains")
     # Terms of one chain start on different days, which bounds the window.
     length = "int(count(*) OVER (PARTITION BY chain_id)) AS chain_terms"
     return union_all(*finished, latest).drop("done").selectExpr("*", length)

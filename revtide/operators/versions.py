@@ -38,10 +38,10 @@ def mark_versions(changes: DataFrame) -> DataFrame:
     A change opens a version unless it is a delete or repeats the values of the change before it. The version
     lasts until the next change that opens one or deletes.
     """
-    by, order = ["subscription_id"], ", ".join(CHANGE_ORDER)
+    by = ["subscription_id"]
     state = f"struct({IS_DELETE} AS is_delete, {', '.join(schemas.SUBSCRIPTIONS.names)})"
-    compared = previous_value(slice_evenly(changes, [*by, *CHANGE_ORDER]), by, order, state, "state_before")
+    compared = previous_value(slice_evenly(changes, [*by, *CHANGE_ORDER]), by, CHANGE_ORDER, state, "state_before")
     opens = f"NOT {IS_DELETE} AND {state} IS DISTINCT FROM state_before"
     marked = compared.select(*changes.columns, "slice", *named(opens_version=opens))
-    ended = next_value(marked, by, order, f"if(opens_version OR {IS_DELETE}, changed_at, NULL)", "valid_to")
+    ended = next_value(marked, by, CHANGE_ORDER, f"if(opens_version OR {IS_DELETE}, changed_at, NULL)", "valid_to")
     return ended.select(*changes.columns, "opens_version", *named(valid_to="if(opens_version, valid_to, NULL)"))

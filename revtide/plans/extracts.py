@@ -30,16 +30,16 @@ def load_extracts(
 
     Earlier tables are replaced, but only once all extracts have been found. Orders may also come as ``orders.csv``.
     """
+    paths = {name: _find(spark, input_folder, name) for name in extracts}
+    if missing := [f"{input_folder}/{name}.csv" for name, path in paths.items() if path is None]:
+        raise InputError(f"missing input: {', '.join(missing)}")
     loads = [
-        partial(load_extract, spark, _find(spark, input_folder, name), schema, table_path(table_folder, name), multi_line)
+        partial(load_extract, spark, paths[name], schema, table_path(table_folder, name), multi_line)
         for name, schema in extracts.items()
     ]
     return dict(zip(extracts, side_by_side(spark, *loads), strict=True))
 
 
-def _find(spark: SparkSession, folder: str, name: str) -> str:
-    paths = [f"{folder}/{file_name}.csv" for file_name in (name, *_OTHER_FILE_NAMES.get(name, ()))]
-    for path in paths:
-        if storage.exists(spark, path):
-            return path
-    raise InputError(f"input {paths[0]} is missing")
+def _find(spark: SparkSession, folder: str, name: str) -> str | None:
+    paths = (f"{folder}/{file_name}.csv" for file_name in (name, *_OTHER_FILE_NAMES.get(name, ())))
+    return next((path for path in paths if storage.exists(spark, path)), None)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtide.months import DEFAULT_CALENDAR, MONTHS_PER_YEAR, Calendar
 from revtide.operators import cohorts, movements, ranges, staging, timeline
-from revtide.sources.tables import read_orders, read_table
+from revtide.sources.tables import read_for_parsing, read_table
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,8 @@ class RevenueModel:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> RevenueModel:
         """The model over the Parquet tables ``subscriptions`` and ``billing_orders`` in ``folder``."""
-        return cls(read_table(spark, folder, "subscriptions"), read_orders(spark, folder), calendar)
+        orders = read_for_parsing(spark, folder, "billing_orders")
+        return cls(read_table(spark, folder, "subscriptions"), orders, calendar)
 
     def unclipped(self) -> RevenueModel:
         """The model over a calendar that runs from the earliest billed month to the final churn."""
@@ -98,8 +99,9 @@ class RevenueModel:
 
     @cached_property
     def merged_movements(self) -> DataFrame:
-        """Customer movements with one row per customer and month."""
-        return movements.merge_movements(self.customer_movements)
+        """Customer movements with one row per customer and month. Only the null customer can have had two."""
+        pooled = movements.merge_movements(self.customer_movements.where("customer_id IS NULL"))
+        return timeline.identified(self.customer_movements).unionByName(pooled)
 
     @cached_property
     def waterfall(self) -> DataFrame:

@@ -6,24 +6,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtide.frames import materialize, side_by_side, union_all
+from revtide.frames import adjusted, materialize, side_by_side, union_all
 from revtide.months import DEFAULT_CALENDAR, Calendar
+from revtide.operators import staging, timeline
 from revtide.operators.skew import balanced_join
-from revtide.operators.timeline import customer_months
-from revtide.plans.model import RevenueModel
 from revtide.plans.stores import START, OrderStore, SubscriptionStore, TimelineStore
+from revtide.sources.batch_tables import KeyedTable
+
+_BILLED = "subscription_id string, n_orders bigint, n_priced bigint, mrr decimal(28, 2)"
 
 
 class CustomerMrrRefresh:
     """Orders, subscriptions and the customer MRR that follows from them, stored below ``folder``.
 
-    Each of the three tables records a batch on its own, and which customers a batch touches is read from what
-    it stored. After a stop, applying the batch again therefore does exactly the steps that are missing.
+    Each subscription's orders are also kept as sums, so a batch prices only the orders that it adds or replaces.
+
+    Every table records a batch on its own, and what a batch touches is read from what it stored. After a stop,
+    applying the batch again therefore does exactly the steps that are missing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> None:
         self._spark = spark
         self._calendar = calendar
+        self._billed = KeyedTable(spark, f"{folder}/billed_subscriptions", _BILLED, "subscription_id")
         self.orders = OrderStore(spark, folder)
         self.subscriptions = SubscriptionStore(spark, folder)
         self.timeline = TimelineStore(spark, folder)
@@ -32,10 +37,13 @@ class CustomerMrrRefresh:
         """Write the starting tables. Each ``order_id`` counts once."""
         if self.timeline.has(START):
             return
-        side_by_side(
-            self._spark, partial(self.orders.start, billing_orders), partial(self.subscriptions.start, subscriptions)
-        )
-        self.timeline.start(RevenueModel(self.subscriptions.read(), self.orders.read(), self._calendar).spans)
+
+        def start_orders() -> None:
+            self.orders.start(billing_orders)
+            self._billed.replace(START, adjusted(self._billed.read(), ["subscription_id"], _sums(self.orders.read())))
+
+        side_by_side(self._spark, start_orders, partial(self.subscriptions.start, subscriptions))
+        self.timeline.start(self._spans(self.subscriptions.read()))
 
     def apply(self, batch: str, changes: DataFrame, delivered: DataFrame) -> None:
         """Merge subscription changes and delivered orders, then recompute only the customers that they touch."""
@@ -44,23 +52,40 @@ class CustomerMrrRefresh:
         side_by_side(
             self._spark, partial(self.orders.merge, batch, delivered), partial(self.subscriptions.merge, batch, changes)
         )
-        customers = materialize(self._touched_customers(batch), "touched")
-        subscriptions = materialize(self._subscriptions_of(customers), "touched")
-        ids = subscriptions.select("subscription_id").distinct()
-        orders = balanced_join(self.orders.read(), ids, ["subscription_id"], "left_semi")
-        self.timeline.merge(batch, RevenueModel(subscriptions, orders, self._calendar).spans, customers)
+        _, customers = side_by_side(self._spark, partial(self._rebill, batch), partial(self._touched_customers, batch))
+        self.timeline.merge(batch, self._spans(self._subscriptions_of(customers)), customers)
 
     def read(self) -> DataFrame:
         """The current customer MRR table."""
-        return customer_months(self.timeline.read())
+        return timeline.customer_months(self.timeline.read())
+
+    def _rebill(self, batch: str) -> None:
+        replaced, written = self.orders.effect(batch)
+        held = self._billed.read(keys=union_all(replaced, written))
+        self._billed.append(batch, adjusted(held, ["subscription_id"], _sums(written), _sums(replaced)))
 
     def _touched_customers(self, batch: str) -> DataFrame:
         """Old and new owners of the changed subscriptions, and the owners of those that gained or lost an order."""
         rebilled = self.subscriptions.read(ids=union_all(*self.orders.effect(batch)))
-        return union_all(*self.subscriptions.effect(batch), rebilled).select("customer_id").distinct()
+        owners = union_all(*self.subscriptions.effect(batch), rebilled).select("customer_id").distinct()
+        return materialize(owners, "touched")
 
     def _subscriptions_of(self, customers: DataFrame) -> DataFrame:
         # Inside a struct, the null customer matches itself.
         owner = "struct(customer_id) AS owner"
         owned = self.subscriptions.read().selectExpr("*", owner)
-        return balanced_join(owned, customers.selectExpr(owner), ["owner"], "left_semi").drop("owner")
+        touched = balanced_join(owned, customers.selectExpr(owner), ["owner"], "left_semi")
+        return materialize(touched.drop("owner"), "touched")
+
+    def _spans(self, subscriptions: DataFrame) -> DataFrame:
+        billed = self._billed.read().where("n_orders > 0")
+        amounts = billed.selectExpr("subscription_id", "if(n_priced > 0, mrr, NULL) AS mrr")
+        terms = balanced_join(staging.clean_terms(subscriptions), amounts, ["subscription_id"])
+        return timeline.customer_spans(timeline.term_revenue(terms, self._calendar))
+
+
+def _sums(orders: DataFrame) -> DataFrame:
+    """What each order adds to the sums of its subscription."""
+    return staging.price_orders(orders).selectExpr(
+        "subscription_id", "1 AS n_orders", "int(mrr IS NOT NULL) AS n_priced", "mrr"
+    )

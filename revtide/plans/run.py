@@ -19,7 +19,7 @@ from revtide.plans.extracts import EXTRACTS, load_extracts
 from revtide.plans.model import RevenueModel
 from revtide.sources import schemas
 from revtide.sources.csv_files import read_export, write_export
-from revtide.sources.storage import scratch_folder
+from revtide.sources.storage import temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def run_model(
     ``calendar``, it is taken from the billed terms. An imbalance is logged; only with ``strict`` is it an error,
     and even then the exports are written first. A rerun replaces whatever an earlier or stopped run left.
     """
-    tables = scratch_folder(spark, "extracts")
+    tables = temporary_folder(spark, "extracts")
     # The model does not use the time of loading, so an extract need not have it.
     loaded = load_extracts(spark, input_folder, tables, EXTRACTS | {"billing_orders": schemas.ORDERS}, multi_line)
 

@@ -18,7 +18,7 @@ def billings_by_currency(spark: SparkSession, folder: str) -> DataFrame:
 def deferred_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly balance of revenue that is billed but not yet counted as MRR."""
     model = RevenueModel.read(spark, folder)
-    return billing.deferred_revenue(model.net_orders, model.billed_terms, model.calendar)
+    return billing.deferred_revenue(model.terms, model.priced_orders, model.calendar)
 
 
 def exchange_rate_repair(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,11 @@ from revtide.frames import union_all
 from revtide.operators import audits, quality
 from revtide.plans.extracts import EXTRACTS
 from revtide.plans.model import RevenueModel
-from revtide.plans.run import export_results, model_results
+from revtide.plans.run import CUSTOMER_MRR_EXPORT, RETENTION_EXPORT, WATERFALL_EXPORT, export_results, model_results
 from revtide.plans.views import register_views
 from revtide.sources import schemas
 from revtide.sources.storage import scratch_folder
-from revtide.sources.tables import read_orders, read_table, write_table
+from revtide.sources.tables import read_for_parsing, read_table, write_table
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def constraint_checks(spark: SparkSession, folder: str) -> DataFrame:
 def input_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw rows have each known kind of dirt."""
     users, subscriptions = read_table(spark, folder, "users"), read_table(spark, folder, "subscriptions")
-    return quality.input_issues(users, subscriptions, read_orders(spark, folder))
+    return quality.input_issues(users, subscriptions, read_for_parsing(spark, folder, "billing_orders"))
 
 
 def dropped_orders(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
@@ -83,7 +83,10 @@ def imbalance_trace(spark: SparkSession, folder: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether customer MRR, the waterfall and cohort retention agree in each month."""
     model = RevenueModel.read(spark, folder)
-    return audits.reconcile(model.customer_mrr, model.waterfall, model.cohort_retention, model.calendar)
+    results = model_results(model)
+    return audits.reconcile(
+        results[CUSTOMER_MRR_EXPORT], results[WATERFALL_EXPORT], results[RETENTION_EXPORT], model.calendar
+    )
 
 
 def subscription_price_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1 @@
-SELECT * EXCLUDE (is_split, entry_plans) FROM retention_cells WHERE NOT is_split
+SELECT * EXCLUDE (is_split, entry_plans, base_cents, tenths) FROM retention_cells WHERE NOT is_split

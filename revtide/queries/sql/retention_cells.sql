@@ -3,12 +3,9 @@ SELECT
     *,
     first(retained_mrr) OVER since_joining AS cohort_mrr_month0,
     first(retained_customers) OVER since_joining AS cohort_size,
-    CAST(
-        sign(retained_mrr) * (
-            CAST(200000 * abs(retained_mrr) + 100 * first(retained_mrr) OVER since_joining AS HUGEINT)
-            // CAST(200 * first(retained_mrr) OVER since_joining AS HUGEINT)
-        ) AS DECIMAL(30, 0)
-    ) * 0.1 AS mrr_retention_pct
+    CAST(100 * first(retained_mrr) OVER since_joining AS HUGEINT) AS base_cents,
+    sign(retained_mrr) * ((CAST(200000 * abs(retained_mrr) AS HUGEINT) + base_cents) // (2 * base_cents)) AS tenths,
+    try_cast(CAST(tenths AS DECIMAL(30, 0)) * 0.1 AS DECIMAL(18, 1)) AS mrr_retention_pct
 FROM (
     SELECT
         grouping(joined.plans) = 0 AS is_split,

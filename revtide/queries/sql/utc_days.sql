@@ -15,7 +15,8 @@ FROM (
         written,
         regexp_extract(
             written,
-            '^(\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::[0-5]\d(?:\.\d+)?)?(?:Z|([+-])(\d\d)(?::?(\d\d))?)?)?$',
+            '^(\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::[0-5]\d(?:\.\d+)?)?'
+                || '(?:Z|([+-])(\d\d)(?::?(\d\d))?)?)?$',
             ['ymd', 'hh', 'mm', 'sign', 'zone_hh', 'zone_mm']
         ) AS parts
     FROM (

@@ -8,12 +8,12 @@ from revtide.functions.cleaning import floor_licenses, tidy_plan
 from revtide.functions.columns import named
 from revtide.operators import breakdowns, staging
 from revtide.plans.model import RevenueModel
-from revtide.sources.tables import read_orders, read_table
+from revtide.sources.tables import read_for_parsing, read_table
 
 
 def checkout_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Currency, exchange rate and tax from the checkout JSON of every order."""
-    unpacked = staging.unpack_checkout(read_orders(spark, folder))
+    unpacked = staging.unpack_checkout(read_for_parsing(spark, folder, "billing_orders"))
     return unpacked.select("order_id", "is_object", "currency", "exchange_rate", "tax_rate")
 
 

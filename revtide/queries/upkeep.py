@@ -11,7 +11,7 @@ from revtide.plans.model import RevenueModel
 from revtide.plans.refresh import CustomerMrrRefresh
 from revtide.plans.stores import HistoryStore, OrderStore, SubscriptionStore
 from revtide.sources.storage import scratch_folder
-from revtide.sources.tables import read_change_log, read_table
+from revtide.sources.tables import read_change_log, read_for_parsing, read_table
 
 
 def model_build_resume(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def customer_mrr_refresh(spark: SparkSession, folder: str, output_folder: str |
 
 def _load_inbox(spark: SparkSession, folder: str, output_folder: str) -> OrderInbox:
     inbox = OrderInbox(spark, f"{output_folder}/inbox")
-    inbox.load(read_table(spark, folder, "order_files"))
+    inbox.load(read_for_parsing(spark, folder, "order_files"))
     return inbox
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Month ranges are small in a shuffle and expand after it, so even small partitions are worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams remember orders for good, which is more than belongs on an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

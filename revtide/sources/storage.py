@@ -62,3 +62,12 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path below the shared folder that nothing else uses."""
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new :func:`scratch_folder` that is removed again when the application ends."""
+    own_folder = scratch_folder(spark, purpose)
+    file_system, location = _locate(spark, own_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return own_folder

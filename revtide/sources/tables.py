@@ -18,16 +18,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
-def read_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``billing_orders`` for a job that goes on to parse every order's JSON.
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """:func:`read_table` for a job that goes on to parse the JSON or CSV text of every row.
 
     Parsing costs far more than reading, so a table that one task would read alone is dealt out to all cores.
     Larger tables are left as they are.
     """
-    orders = read_table(spark, folder, "billing_orders")
+    rows = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    files, size = storage.files_and_bytes(spark, table_path(folder, "billing_orders"))
-    return orders.repartition(cores) if files < cores and size < _BYTES_PER_TASK else orders
+    files, size = storage.files_and_bytes(spark, table_path(folder, name))
+    return rows.repartition(cores) if files < cores and size < _BYTES_PER_TASK else rows
 
 
 def read_change_log(spark: SparkSession, folder: str) -> DataFrame:

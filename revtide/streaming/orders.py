@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from revtide.frames import cached, side_by_side
+from revtide.frames import adjusted, cached, side_by_side
 from revtide.operators import billing, staging
 from revtide.sources import schemas
 from revtide.sources.batch_tables import BatchTable, KeyedTable
-from revtide.streaming.job import StreamJob, adjusted
+from revtide.streaming.job import StreamJob
 
 _COPY_LANES = 64
 

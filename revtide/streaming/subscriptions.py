@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from revtide.frames import side_by_side, union_all
+from revtide.frames import adjusted, side_by_side, union_all
 from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import staging
 from revtide.operators.breakdowns import active_licenses
 from revtide.plans.stores import START, SubscriptionStore
 from revtide.sources.batch_tables import BatchTable
-from revtide.streaming.job import StreamJob, adjusted
+from revtide.streaming.job import StreamJob
 
 _TERM = """
     subscription_id string, customer_id string, plan_name string, number_of_licenses int, start_date date, end_date date

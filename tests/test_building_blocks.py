@@ -90,12 +90,16 @@ def sliced(spark, many_tasks):
 
 def test_running_totals_carry_across_slices(sliced):
     frame, rows = sliced
-    expected = []
-    for group, position, _ in rows:
-        peers = [row[1] for row in rows if row[0] == group]
-        expected.append((position, sum(peer for peer in peers if peer < position), sum(peers)))
-    totals = ordered.running_totals(frame, ["g"], "position", x="position")
-    assert rows_of(totals, "position", "x_before", "x_total") == expected
+    expected = [(position, sum(row[1] for row in rows[:position] if row[0] == group)) for group, position, _ in rows]
+    totals = ordered.running_totals(frame, ["g"], "position", before="position")
+    assert rows_of(totals, "position", "before") == expected
+
+
+def test_ranked_values_know_what_lies_below_them_and_their_total(spark):
+    counts = [(Decimal(number**3) / 100, number % 4 + 1) for number in range(-150, 150)]
+    expected = [(value, sum(n for _, n in counts[:place]), 750) for place, (value, _) in enumerate(counts)]
+    ranked = ordered.ranked_values(small_table(spark, counts, "x decimal(18, 2), n bigint"), [], "x")
+    assert rows_of(ranked, "x", "n_below", "n_total") == expected
 
 
 def test_neighbours_are_found_across_slices(sliced):
@@ -105,8 +109,8 @@ def test_neighbours_are_found_across_slices(sliced):
         values = [row[2] for row in rows if row[0] == group and row[2] is not None]
         before, after = [v for v in values if v < position], [v for v in values if v > position]
         expected.append((position, max(before, default=None), min(after, default=None)))
-    looking_back = ordered.previous_value(frame, ["g"], "position", "value", "before")
-    both = ordered.next_value(looking_back, ["g"], "position", "value", "after")
+    looking_back = ordered.previous_value(frame, ["g"], ["position"], "value", "before")
+    both = ordered.next_value(looking_back, ["g"], ["position"], "value", "after")
     assert rows_of(both, "position", "before", "after") == expected
 
 
@@ -126,7 +130,8 @@ def test_salted_join_returns_the_rows_of_a_plain_join(spark, many_tasks, how):
     facts = spark.range(0, 400, numPartitions=8).selectExpr("if(id % 2 = 0, 0, nullif(id % 9, 5)) AS k", "id % 3 AS v")
     lookup = small_table(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (77, "e")], "k bigint, label string")
     salts = {row[0]: 3 for row in facts.where("k IS NULL OR k < 3").select(F.xxhash64("k")).distinct().collect()}
-    assert_same_rows(skew.salted_join(facts, lookup, ["k"], how, salts).collect(), facts.join(lookup, "k", how).collect())
+    salted = skew.salted_join(facts, lookup, ["k"], how, salts)
+    assert_same_rows(salted.collect(), facts.join(lookup, "k", how).collect())
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, many_tasks):

@@ -127,8 +127,8 @@ def test_an_imbalance_is_listed_and_fails_only_a_strict_run(spark, extracts, tmp
     assert len(read_csv_parts(tmp_path / "strict" / "mrr_movements")) == 2
 
 
-def test_a_missing_extract_is_named(spark, tmp_path):
-    with pytest.raises(InputError, match="users.csv"):
+def test_all_missing_extracts_are_named(spark, tmp_path):
+    with pytest.raises(InputError, match="users.csv.*subscriptions.csv.*billing_orders.csv"):
         run_model(spark, str(tmp_path), str(tmp_path / "out"))
 
 

@@ -129,9 +129,10 @@ def test_intervals_match_a_plain_bootstrap_for_tiny_and_large_cohorts(spark):
     assert rows_of(intervals.retention_intervals(small_table(spark, rows[::-1], columns).repartition(3))) == result
 
 
-def test_intervals_surround_the_published_retention(spark, awkward_folder):
+def test_intervals_are_given_for_the_published_retention_of_every_old_enough_cohort(spark, awkward_folder):
     cells = sql_frame(awkward_folder, "cohort_retention_dense").query("month_number == 12")
-    expected = zip(cells.cohort_month, cells.cohort_size, 100 * cells.retained_mrr / cells.cohort_mrr_month0, strict=True)
+    retention = 100 * cells.retained_mrr / cells.cohort_mrr_month0
+    expected = zip(cells.cohort_month, cells.cohort_size, retention, strict=True)
     assert_same_rows([row[:3] for row in estimates.retention_intervals(spark, awkward_folder).collect()], expected)
 
 

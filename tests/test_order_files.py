@@ -36,8 +36,9 @@ def test_splitting_agrees_with_the_csv_module_on_random_text(spark):
 
 
 def test_each_record_gets_the_first_status_that_applies(spark):
-    lines = ["a,s,d,-1.5,", "", "b,s,d,,m", "c,s,d,1", "d,s,d,x,m,", 'e,s,d,"12,50",m', "f,s,d, 1,m", 'g,s,d,x,"cut\noff']
-    parsed = parse_order_files(files(spark, good="\r\n".join([HEADER, *lines]), short="order_id\n1,2", none="", one=HEADER))
+    lines = ["a,s,d,-1.5,", "", "b,s,d,,m", "c,s,d,1", "d,s,d,x,m,", 'e,s,d,"12,50",m', "f,s,d, 1,m"]
+    text = "\r\n".join([HEADER, *lines, 'g,s,d,x,"cut\noff'])
+    parsed = parse_order_files(files(spark, good=text, short="order_id\n1,2", none="", one=HEADER))
     assert rows_of(parsed, "file_name", "record_no", "status", "order_id", "gross_amount") == [
         ("good", 1, "ok", "a", Decimal("-1.50")),
         ("good", 2, "ok", "b", None),
@@ -51,7 +52,8 @@ def test_each_record_gets_the_first_status_that_applies(spark):
 
 
 def test_columns_bind_by_each_files_own_header(spark):
-    text = '\ufeff\n"checkout_metadata",channel,gross_amount,order_date,subscription_id,order_id\n"{""a"":\n1}",x,2, d ,,5"\n'
+    header = '"checkout_metadata",channel,gross_amount,order_date,subscription_id,order_id'
+    text = f"\ufeff\n{header}\n" + '"{""a"":\n1}",x,2, d ,,5"\n'
     parsed = parse_order_files(files(spark, reordered=text, only_a_mark="\ufeff"))
     assert rows_of(parsed, *HEADER.split(",")) == [('5"', None, " d ", 2, '{"a":\n1}')]
 

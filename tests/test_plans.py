@@ -39,7 +39,7 @@ def test_waterfall_reads_only_the_columns_that_it_needs(model):
     ]
 
 
-@pytest.mark.parametrize("layer", ["customer_mrr", "merged_movements", "customer_cohorts", "cohort_activity"])
+@pytest.mark.parametrize("layer", ["customer_mrr", "customer_movements", "customer_cohorts", "cohort_activity"])
 def test_customers_are_shuffled_once_and_only_after_their_terms_are_added_up(model, layer):
     keys = shuffle_keys(executed_plan(getattr(model, layer)))
     assert keys == ["customer_id", "customer_id, month", "subscription_id", "subscription_id"]

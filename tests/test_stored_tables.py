@@ -92,8 +92,8 @@ def test_the_latest_version_of_an_order_wins_in_any_batch_order(spark, tmp_path,
         "a": delivered(spark, "a.csv", order("kept", "s", "5", loaded_at=earlier), order("fixed", "s", "3")),
         "b": delivered(spark, "b.csv", order("fixed", "s", "4"), order("fixed", "s", None), order(None, "s", "2")),
     }
-    for name in sequence:
-        store.merge(name, batches[name])
+    for number, name in enumerate(sequence):
+        store.merge(f"batch{number}", batches[name])
     assert rows_of(store.read(), "order_id", "gross_amount") == [("fixed", None), ("kept", 1), ("tied", 2)]
     assert rows_of(store.quarantine.read(), "gross_amount") == [(1,), (2,)]
 
