@@ -30,9 +30,11 @@ def month_of(day: str) -> Column:
 
 def month_label(index: str) -> Column:
     """``yyyy-MM`` label of a month index."""
-    return F.expr(f"concat(lpad(string(({index}) DIV 12), 4, '0'), '-', lpad(string(({index}) % 12 + 1), 2, '0'))")
+    # An open end written as 9999-12-31 west of Greenwich falls into a year of five digits.
+    year = f"lpad(string(({index}) DIV 12), if({index} < 120000, 4, 5), '0')"
+    return F.expr(f"concat({year}, '-', lpad(string(({index}) % 12 + 1), 2, '0'))")
 
 
 def month_index(label: str) -> Column:
     """Month index of a ``yyyy-MM`` label."""
-    return F.expr(f"int(substring({label}, 1, 4)) * 12 + int(substring({label}, 6, 2)) - 1")
+    return F.expr(f"int(substring_index({label}, '-', 1)) * 12 + int(right({label}, 2)) - 1")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
 from decimal import Decimal
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,22 +23,26 @@ from revtide.operators.timeline import plan_list, with_cohort
 
 MIN_PHASE_MONTHS = 3
 
-# MRR that moves by less than this many percent a month is level.
-_LEVEL_PCT = 0.5
-# A renewal cliff loses customers' MRR this many times as fast as the phase before it did.
-_CLIFF_FACTOR = 1.5
+# Percent a month: MRR that moves by less is level, and MRR that grows by more doubles within a year.
+_LEVEL_PCT, _RAPID_PCT = 0.5, 6.0
+# In a renewal cliff, MRR is lost this many times as fast as before, and as at an ordinary rate of loss.
+_CLIFF_FACTOR, _ORDINARY_LOSS_PCT = 1.5, 1.0
 _PHASE_COLUMNS = """
     phase_no int, kind string, first_month int, last_month int, opening_mrr decimal(28, 2), closing_mrr decimal(28, 2),
     monthly_growth_pct double, monthly_loss_pct double, holds_peak boolean
 """
 
 
-@dataclass(frozen=True)
-class Phase:
-    """A run of months with a steady pace of growth and of losses.
+class Pace(NamedTuple):
+    """Monthly growth and loss in percent of mean MRR, and whether the months open at or reach the highest MRR."""
 
-    Rates are per month, of the phase's mean MRR. ``holds_peak`` says that it opens at or reaches the highest MRR.
-    """
+    growth: float
+    loss: float
+    holds_peak: bool
+
+
+class Phase(NamedTuple):
+    """A run of months of one kind, with its :class:`Pace`."""
 
     phase_no: int
     kind: str
@@ -54,9 +58,10 @@ class Phase:
 def growth_phases(spans: DataFrame, users: DataFrame, calendar: Calendar, top: int = 3) -> DataFrame:
     """The phases of the history, each with the ``top`` segments behind it in every ``dimension``.
 
-    ``kind`` is ``growth``, ``peak``, ``plateau``, ``decline`` or ``renewal_cliff``. Segments are ranked by the MRR
-    that they lost in a cliff, and otherwise by their change in the phase's direction; ``share_pct`` is their part
-    of that figure. The calendar's first month holds all earlier sales, so it only opens the first phase.
+    ``kind`` is ``rapid_growth``, ``growth``, ``peak``, ``plateau``, ``decline`` or ``renewal_cliff``: a jump in losses,
+    even one that new sales make up for. Segments are ranked by the MRR that they lost in a cliff, and otherwise by
+    their change in the phase's direction; ``share_pct`` is their part of that figure. The calendar's first month
+    holds all earlier sales, so it only opens the first phase.
     """
     history = materialize(segment_history(spans, users, calendar), "history")
     totals = history.where("dimension = 'country'").groupBy("month").agg(*named(mrr="sum(mrr)", lost="sum(lost)"))
@@ -64,7 +69,7 @@ def growth_phases(spans: DataFrame, users: DataFrame, calendar: Calendar, top: i
     phases = find_phases(calendar.first, [row.mrr for row in months], [row.lost for row in months])
 
     # Every phase with its months and the month before them: little more than one row per calendar month.
-    described = small_table(spans.sparkSession, map(astuple, phases), _PHASE_COLUMNS)
+    described = small_table(spans.sparkSession, phases, _PHASE_COLUMNS)
     phase_months = F.broadcast(described.selectExpr("*", "explode(sequence(first_month - 1, last_month)) AS month"))
     contributions = named(
         mrr_change=total("CASE month WHEN last_month THEN mrr WHEN first_month - 1 THEN -mrr ELSE 0 END"),
@@ -112,16 +117,25 @@ def find_phases(first_month: int, mrr: Sequence[Decimal], lost: Sequence[Decimal
     if len(mrr) < 2 or not any(mrr):
         return []
     level = np.array(mrr, dtype=float)
-    change, losses = np.diff(level), np.array(lost[1:], dtype=float)
-    phases: list[Phase] = []
-    for start, stop in pairwise(change_points(np.column_stack([change, losses]))):
-        size = float(np.abs(level[start : stop + 1]).mean()) or 1.0
-        growth, loss = (100 * float(series[start:stop].mean()) / size for series in (change, losses))
-        holds_peak = max(mrr[start : stop + 1]) == max(mrr)
-        kind = _kind(growth, loss, holds_peak, phases[-1] if phases else None)
-        months = first_month + start + 1, first_month + stop
-        phases.append(Phase(len(phases) + 1, kind, *months, mrr[start], mrr[stop], growth, loss, holds_peak))
-    return phases
+    signals = np.column_stack([np.diff(level), np.array(lost[1:], dtype=float)])
+
+    def pace(start: int, stop: int) -> Pace:
+        growth, loss = 100 * signals[start:stop].mean(axis=0) / (np.abs(level[start : stop + 1]).mean() or 1.0)
+        return Pace(float(growth), float(loss), max(mrr[start : stop + 1]) == max(mrr))
+
+    # Neighbouring pieces of the same kind form one phase.
+    starts, kinds, usual = [], [], None
+    for start, stop in pairwise(change_points(signals)):
+        kind = _kind(pace(start, stop), usual)
+        if kind != "renewal_cliff":
+            usual = pace(start, stop)
+        if not kinds or kind != kinds[-1]:
+            starts.append(start)
+            kinds.append(kind)
+    return [
+        Phase(number, kind, first_month + start + 1, first_month + stop, mrr[start], mrr[stop], *pace(start, stop))
+        for number, (kind, (start, stop)) in enumerate(zip(kinds, pairwise([*starts, len(signals)]), strict=True), 1)
+    ]
 
 
 def change_points(signals: np.ndarray) -> list[int]:
@@ -148,10 +162,12 @@ def change_points(signals: np.ndarray) -> list[int]:
     return best[length][1]
 
 
-def _kind(growth: float, loss: float, holds_peak: bool, before: Phase | None) -> str:
-    losses_jump = before is not None and loss >= _CLIFF_FACTOR * max(before.monthly_loss_pct, _LEVEL_PCT)
-    if losses_jump and growth < loss:
+def _kind(pace: Pace, usual: Pace | None) -> str:
+    """The kind of a piece of history, given the ``usual`` pace of the last piece that was no cliff."""
+    if usual and pace.growth < usual.growth and pace.loss >= _CLIFF_FACTOR * max(usual.loss, _ORDINARY_LOSS_PCT):
         return "renewal_cliff"
-    if abs(growth) < _LEVEL_PCT:
-        return "peak" if holds_peak else "plateau"
-    return "growth" if growth > 0 else "decline"
+    if abs(pace.growth) < _LEVEL_PCT:
+        return "peak" if pace.holds_peak else "plateau"
+    if pace.growth < 0:
+        return "decline"
+    return "rapid_growth" if pace.growth >= _RAPID_PCT else "growth"

@@ -14,7 +14,7 @@ MONTHS_PER_YEAR = 12
 
 def to_index(label: str) -> int:
     """Month index of a ``yyyy-MM`` label."""
-    match = re.fullmatch(r"(\d{4})-(0[1-9]|1[0-2])", label)
+    match = re.fullmatch(r"(\d{4,5})-(0[1-9]|1[0-2])", label)
     if match is None:
         raise ValueError(f"expected a month as yyyy-MM, got {label!r}")
     return int(match[1]) * MONTHS_PER_YEAR + int(match[2]) - 1

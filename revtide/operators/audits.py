@@ -12,10 +12,11 @@ from revtide.functions.money import as_total, total, total_or_zero
 from revtide.months import MONTHS_PER_YEAR, Calendar
 from revtide.operators.movements import transitions
 from revtide.operators.ordered import lower_median
-from revtide.operators.ranges import labelled, months_inside, on_calendar
+from revtide.operators.ranges import clip, labelled, monthly_sums, months_inside, on_calendar
 from revtide.operators.skew import balanced_join
-from revtide.operators.staging import TERM_COLUMNS, unpack_checkout
+from revtide.operators.staging import TERM_COLUMNS, clean_terms, price_orders, unpack_checkout
 from revtide.operators.timeline import SPAN_MONTHS, identified
+from revtide.sources import schemas
 
 
 def dropped_orders(orders: DataFrame, terms: DataFrame, calendar: Calendar) -> DataFrame:
@@ -63,6 +64,39 @@ def term_length_audit(billed_terms: DataFrame) -> DataFrame:
     return billed_terms.groupBy(*named(term_months=length)).agg(*figures)
 
 
+def doubtful_mrr(subscriptions: DataFrame, orders: DataFrame, calendar: Calendar) -> DataFrame:
+    """Bridge each month's reported MRR to what is left without repeated rows and without months past a term's year.
+
+    The parts are taken off in the order of their columns, so they add up. A redelivered order repeats all values
+    of another with an id, apart from the time of loading; a repeated term repeats a subscriptions row exactly.
+    """
+    distinct_orders = orders.groupBy(*schemas.ORDERS.names).agg(*named(deliveries="count(*)"))
+    billed = (
+        price_orders(distinct_orders)
+        .groupBy("subscription_id")
+        .agg(*named(delivered=total("mrr * deliveries"), once=total("mrr * if(order_id IS NULL, deliveries, 1)")))
+    )
+    terms = clean_terms(subscriptions.groupBy(*schemas.SUBSCRIPTIONS.names).agg(*named(copies="count(*)")))
+    years = f"""stack(2,
+        first_month, least(last_month, first_month + {MONTHS_PER_YEAR - 1}), true,
+        first_month + {MONTHS_PER_YEAR}, last_month, false
+    ) AS (first_month, last_month, is_first_year)"""
+    parts = (
+        balanced_join(terms, billed, ["subscription_id"])
+        .where("first_month <= last_month")
+        .selectExpr("delivered", "once", "copies", years)
+    )
+    monthly = monthly_sums(
+        clip(parts, calendar),
+        reported_mrr="delivered * copies",
+        redelivered_order_mrr="(delivered - once) * copies",
+        repeated_term_mrr="once * (copies - 1)",
+        past_month_12_mrr="if(is_first_year, 0, once)",
+        remaining_mrr="if(is_first_year, once, 0)",
+    )
+    return labelled(on_calendar(monthly, calendar))
+
+
 def imbalance_trace(spans: DataFrame, calendar: Calendar) -> DataFrame:
     """The changes of a customer's MRR that fit no movement and so keep the waterfall from balancing."""
     finding = named(

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from revtide.frames import materialize
 from revtide.functions.cleaning import COUNTRY_ALIASES, canonical_country
 from revtide.functions.columns import named
 from revtide.functions.dates import month_label
@@ -53,12 +54,10 @@ def mrr_by_plan_and_currency(terms: DataFrame, priced_orders: DataFrame, calenda
     ``breakdown`` says what a row is grouped by, which tells a subtotal from a null plan or currency.
     """
     billed = clip(bill_terms(terms, upper_currency(priced_orders), ["currency"]), calendar)
+    measured = ["subscription_id", "customer_id", *RANGE, "mrr"]
     group = ["breakdown", "plan_name", "currency"]
-    grouped = billed.selectExpr(
-        "subscription_id",
-        "customer_id",
-        *RANGE,
-        "mrr",
+    grouped = materialize(billed.select(*measured, "plan_name", "currency"), "terms").selectExpr(
+        *measured,
         """stack(4,
             'plan_currency', plan_name, currency,
             'plan', plan_name, NULL,

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 
 from revtide.frames import materialize, union_all
 from revtide.functions.columns import named
+from revtide.functions.dates import month_of
+from revtide.functions.money import percent
+from revtide.months import Calendar
 from revtide.operators.ordered import running_totals, slice_evenly
+from revtide.operators.ranges import labelled, on_calendar
 
 _TERM = ("subscription_id", "customer_id", "start_date", "end_date")
 
@@ -29,20 +33,31 @@ def count_overlaps(terms: DataFrame) -> DataFrame:
     return counted.groupBy(*_TERM).agg(*named(overlapping_terms=others)).where("overlapping_terms > 0")
 
 
+def renewal_edges(terms: DataFrame) -> DataFrame:
+    """Two rows per subscription: the ``day`` of its start and of its end. Of conflicting rows, the earliest counts."""
+    earliest = named(term="min(struct(start_date, end_date, customer_id))")
+    edges = "stack(2, term.start_date, true, term.end_date, false) AS (day, is_start)"
+    subscriptions = proper_terms(terms).groupBy("subscription_id").agg(*earliest)
+    return subscriptions.selectExpr("subscription_id", "term.customer_id", edges)
+
+
+def term_renewals(terms: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per month, the terms that end in it and how many of them are renewed, as in :func:`renewal_links`."""
+    days = renewal_edges(terms).groupBy("customer_id", "day")
+    monthly = (
+        days.agg(*named(ending="count_if(NOT is_start)", starting="count_if(is_start)"))
+        .groupBy(month_of("day").alias("month"))
+        .agg(*named(terms_due="sum(ending)", terms_renewed="sum(least(ending, starting))"))
+    )
+    return labelled(on_calendar(monthly, calendar).withColumn("renewal_pct", percent("terms_renewed", "terms_due")))
+
+
 def renewal_links(terms: DataFrame) -> DataFrame:
-    """One row per subscription, with ``renews``: the subscription that ended on the day it starts, if any.
+    """One row per subscription, with ``renews``: its customer's subscription that ends on the day it starts, if any.
 
     Where several terms of a customer end and start on one day, they are matched in the order of their ids.
-    Of a subscription's conflicting rows, the earliest counts.
     """
-    earliest = proper_terms(terms).groupBy("subscription_id").agg(
-        *named(term="min(struct(start_date, end_date, customer_id))")
-    )
-    edges = earliest.selectExpr(
-        "subscription_id",
-        "term.customer_id",
-        "stack(2, term.start_date, true, term.end_date, false) AS (day, is_start)",
-    )
+    edges = renewal_edges(terms)
     queue = ["customer_id", "day", "is_start"]
     queued = running_totals(slice_evenly(edges, [*queue, "subscription_id"]), queue, "subscription_id", place="1")
     matched = queued.groupBy("customer_id", "day", "place").agg(

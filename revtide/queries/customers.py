@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revtide.months import DEFAULT_CALENDAR
 from revtide.operators import customers, staging, terms
 from revtide.plans.model import RevenueModel
 from revtide.sources.tables import read_table
@@ -46,3 +47,8 @@ def overlapping_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 def renewal_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Every term linked back through its renewals to the original sale."""
     return terms.renewal_chains(staging.clean_terms(read_table(spark, folder, "subscriptions")))
+
+
+def term_renewals(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of the terms ending in each month that their customer renews on the day."""
+    return terms.term_renewals(staging.clean_terms(read_table(spark, folder, "subscriptions")), DEFAULT_CALENDAR)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.frames import union_all
+from revtide.months import DEFAULT_CALENDAR
 from revtide.operators import audits, quality
 from revtide.plans.extracts import EXTRACTS
 from revtide.plans.model import RevenueModel
@@ -74,6 +75,12 @@ def term_length_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.term_length_audit(RevenueModel.read(spark, folder).billed_terms)
 
 
+def doubtful_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's MRR rests on redelivered orders, repeated terms and months past the twelfth."""
+    subscriptions, orders = read_table(spark, folder, "subscriptions"), read_table(spark, folder, "billing_orders")
+    return audits.doubtful_mrr(subscriptions, orders, DEFAULT_CALENDAR)
+
+
 def imbalance_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The customers behind each month's waterfall imbalance."""
     model = RevenueModel.read(spark, folder)

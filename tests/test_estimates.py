@@ -191,18 +191,19 @@ def test_segments_explain_most_of_the_variance_and_are_repeatable(spark, larger_
 
 def test_phases_are_found_where_they_were_planted():
     source = random.Random(0)
-    # Months, monthly change and monthly loss of growth, peak, decline and renewal cliff.
-    planted = [(14, 600, 20), (6, 0, 30), (15, -100, 35), (6, -650, 700)]
+    # Months, monthly change and monthly loss. The cliff deepens halfway, and is still one phase.
+    planted = [(14, 600, 20), (6, 200, 25), (6, 0, 30), (15, -100, 35), (3, -400, 450), (3, -650, 700)]
     mrr, lost = [Decimal(100)], [Decimal(0)]
     for months, change, loss in planted:
         for _ in range(months):
             mrr.append(mrr[-1] + change + source.randint(-25, 25))
             lost.append(Decimal(loss + source.randint(-15, 15)))
     assert [(phase.kind, phase.first_month, phase.last_month) for phase in phases.find_phases(0, mrr, lost)] == [
-        ("growth", 1, 14),
-        ("peak", 15, 20),
-        ("decline", 21, 35),
-        ("renewal_cliff", 36, 41),
+        ("rapid_growth", 1, 14),
+        ("growth", 15, 20),
+        ("peak", 21, 26),
+        ("decline", 27, 41),
+        ("renewal_cliff", 42, 47),
     ]
 
 
@@ -219,7 +220,7 @@ def test_a_renewal_cliff_is_traced_to_its_plan_and_country(spark, tmp_path):
     found = estimates.growth_phase_detection(spark, folder)
     outline = rows_of(found.select("first_month", "last_month", "kind", "opening_mrr", "closing_mrr").distinct())
     assert [phase[:3] for phase in outline] == [
-        ("2023-02", "2024-12", "growth"),
+        ("2023-02", "2024-12", "rapid_growth"),
         ("2025-01", "2025-12", "peak"),
         ("2026-01", "2026-06", "renewal_cliff"),
     ]

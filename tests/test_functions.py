@@ -51,7 +51,7 @@ def test_other_text_gives_no_day(spark):
 
 
 def test_month_labels_and_indexes_convert_both_ways(spark):
-    indexes = {label: to_index(label) for label in ("0001-01", "2023-12", "2024-01", "9999-12")}
+    indexes = {label: to_index(label) for label in ("0001-01", "2023-12", "2024-01", "9999-12", "10000-01")}
     labels = {index: to_label(index) for index in indexes.values()}
     assert list(labels.values()) == list(indexes)
     assert evaluate(spark, month_index("x"), indexes) == indexes
