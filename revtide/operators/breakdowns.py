@@ -79,19 +79,18 @@ def mrr_by_plan_and_currency(terms: DataFrame, priced_orders: DataFrame, calenda
 
 def renewals_due(billed_terms: DataFrame, month: int) -> DataFrame:
     """When the MRR that runs in ``month`` comes up for renewal, per plan and cumulated over time."""
-    due = (
+    figures = named(
+        n_subscriptions="count(DISTINCT subscription_id)",
+        n_customers="count(DISTINCT customer_id)",
+        mrr_due=total_or_zero("mrr"),
+    )
+    return (
         billed_terms.where(f"{month} BETWEEN first_month AND last_month")
-        .groupBy(month_label("last_month + 1").alias("due_month"), "plan_name")
-        .agg(
-            *named(
-                n_subscriptions="count(DISTINCT subscription_id)",
-                n_customers="count(DISTINCT customer_id)",
-                mrr_due=total_or_zero("mrr"),
-            )
-        )
+        .groupBy(*named(due_month="last_month + 1"), "plan_name")
+        .agg(*figures)
+        .withColumn("cumulative_mrr_due", as_total("sum(mrr_due) OVER (PARTITION BY plan_name ORDER BY due_month)"))
+        .withColumn("due_month", month_label("due_month"))
     )
-    cumulated = as_total("sum(mrr_due) OVER (PARTITION BY plan_name ORDER BY due_month)")
-    return due.withColumn("cumulative_mrr_due", cumulated)
 
 
 def plan_migrations(spans: DataFrame, calendar: Calendar) -> DataFrame:

@@ -16,11 +16,13 @@ _MAX_HOT_KEYS = 100
 def balanced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spreads the hot keys of ``facts``.
 
-    Unless ``facts`` is small enough for any one task, its key columns are read once right away to find them.
-    Hot keys only decide where rows are joined: the result is that of a plain join.
+    To find them, the key columns are read once right away, unless ``facts`` is small enough for any one task or
+    ``lookup`` is small enough for Spark to broadcast it. Hot keys only decide where rows are joined: the result is
+    that of a plain join.
     """
-    is_small = facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_INPUT_BYTES
-    return salted_join(facts, lookup, on, how, {} if is_small else hot_keys(facts, on))
+    broadcast_limit = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+    is_harmless = _planned_bytes(facts) <= _SMALL_INPUT_BYTES or _planned_bytes(lookup) <= broadcast_limit
+    return salted_join(facts, lookup, on, how, {} if is_harmless else hot_keys(facts, on))
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
@@ -53,3 +55,8 @@ def salted_join(
     dealt = facts.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark itself plans joins by. It comes from file sizes and costs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

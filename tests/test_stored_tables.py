@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -39,12 +40,24 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def session_without_shared_folder(master):
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    context = session.sparkContext
+    context.getCheckpointDir.return_value = None
+    context.setCheckpointDir.side_effect = lambda folder: context.getCheckpointDir.configure_mock(return_value=folder)
+    return session
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
-    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.scratch_folder(session, "anything")
+        storage.scratch_folder(session_without_shared_folder(master), "anything")
+
+
+def test_a_local_session_without_a_shared_folder_gets_one():
+    session = session_without_shared_folder("local[2]")
+    assert Path(storage.shared_root(session)).is_dir()
+    assert storage.shared_root(session) == storage.shared_root(session)
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
