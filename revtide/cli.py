@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(command=_query)
     query.add_argument("name", choices=catalog(), metavar="name", help="see 'revtide list'")
     query.add_argument("tables", help="folder of the raw Parquet tables")
+    query.add_argument("--months", type=_calendar, help="such as 2023-01:2026-06")
     query.add_argument("--output", help="folder for whatever the query stores")
     query.add_argument("--csv", help="export the whole result as CSV/<name> instead of showing its first rows")
 
@@ -111,9 +112,12 @@ def _build(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     query = catalog()[arguments.name]
-    options = {"output_folder": arguments.output} if arguments.output else {}
-    if options and "output_folder" not in inspect.signature(query).parameters:
-        raise RevtideError(f"{arguments.name} stores nothing; use --csv to keep its result")
+    options = {}
+    for flag, parameter in (("output", "output_folder"), ("months", "calendar")):
+        if value := getattr(arguments, flag):
+            if parameter not in inspect.signature(query).parameters:
+                raise RevtideError(f"--{flag} does not apply to {arguments.name}")
+            options[parameter] = value
     result = query(create_session(arguments.master), arguments.tables, **options)
     if arguments.csv:
         write_export(result, f"{arguments.csv}/{arguments.name}")

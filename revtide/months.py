@@ -30,8 +30,8 @@ def to_label(index: int) -> str:
 class Calendar:
     """The consecutive months that reports cover, both ends included."""
 
-    first_month: str = "2023-01"
-    last_month: str = "2026-06"
+    first_month: str
+    last_month: str
 
     def __post_init__(self) -> None:
         if self.first > self.last:
@@ -50,4 +50,5 @@ class Calendar:
         return [to_label(index) for index in range(self.first, self.last + 1)]
 
 
-DEFAULT_CALENDAR = Calendar()
+# The months that are reported unless a caller asks for others.
+DEFAULT_CALENDAR = Calendar("2023-01", "2026-06")

@@ -146,6 +146,8 @@ def matrix(cohort_retention: DataFrame, month_numbers: Sequence[int], **metrics:
         for number in month_numbers
         for name, column in metrics.items()
     }
+    if not cells:
+        return cohort_retention.select("cohort_month").distinct()
     return cohort_retention.groupBy("cohort_month").agg(*named(**cells))
 
 

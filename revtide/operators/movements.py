@@ -22,6 +22,8 @@ MOVEMENTS = {
     "lost": "mrr_start > 0 AND mrr_end = 0",
 }
 MOVEMENT_COLUMNS = tuple(f"{movement}_mrr" for movement in MOVEMENTS)
+
+# A month balances if it is off by no more than a cent.
 BALANCE_TOLERANCE = Decimal("0.01")
 
 # What a transition adds to the waterfall in each of its months.

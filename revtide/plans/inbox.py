@@ -5,14 +5,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from revtide.functions.columns import assigned
 from revtide.sources import schemas
 from revtide.sources.batch_tables import BatchTable
 from revtide.sources.order_files import parse_order_files
 
-_RECORD = "file_name string, received_at timestamp_ntz, record_no int, status string, raw_text string"
+_SCHEMA = f"""
+    file_name string, received_at timestamp_ntz, record_no int, status string, raw_text string,
+    {schemas.ddl(schemas.ORDERS)}, destination string
+"""
 
 
 class OrderInbox:
@@ -23,19 +25,15 @@ class OrderInbox:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = StructType(StructType.fromDDL(_RECORD).fields + schemas.ORDERS.fields).add("destination", "string")
-        self._records = BatchTable(spark, folder, schema, partition_by="destination")
+        self._records = BatchTable(spark, folder, _SCHEMA, partition_by="destination")
 
     def load(self, files: DataFrame) -> None:
         """Load the rows of ``order_files`` whose name has not been loaded before."""
         unseen = files.join(self._records.read().select("file_name").distinct(), "file_name", "left_anti")
-        records = parse_order_files(unseen).withColumns(
-            {
-                "destination": F.expr("if(status = 'ok', 'orders', 'quarantine')"),
-                "raw_text": F.expr("if(status = 'ok', NULL, raw_text)"),
-            }
+        routing = assigned(
+            destination="if(status = 'ok', 'orders', 'quarantine')", raw_text="if(status = 'ok', NULL, raw_text)"
         )
-        self._records.append(uuid.uuid4().hex, records)
+        self._records.append(uuid.uuid4().hex, parse_order_files(unseen).withColumns(routing))
 
     def records(self) -> DataFrame:
         """Every record with its status, and its order if it was accepted."""

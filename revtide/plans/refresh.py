@@ -14,6 +14,7 @@ from revtide.plans.stores import START, OrderStore, SubscriptionStore, TimelineS
 from revtide.sources.batch_tables import KeyedTable
 
 _BILLED = "subscription_id string, n_orders bigint, n_priced bigint, mrr decimal(28, 2)"
+_PARTIAL = ".partial"
 
 
 class CustomerMrrRefresh:
@@ -22,7 +23,8 @@ class CustomerMrrRefresh:
     Each subscription's orders are also kept as sums, so a batch prices only the orders that it adds or replaces.
 
     Every table records a batch on its own, and what a batch touches is read from what it stored. After a stop,
-    applying the batch again therefore does exactly the steps that are missing.
+    applying the batch again therefore does exactly the steps that are missing. If another batch comes first, what
+    the stopped one had merged is carried through to customer MRR before it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> None:
@@ -35,7 +37,7 @@ class CustomerMrrRefresh:
 
     def start(self, subscriptions: DataFrame, billing_orders: DataFrame) -> None:
         """Write the starting tables. Each ``order_id`` counts once."""
-        if self.timeline.has(START):
+        if self.timeline.table.has(START):
             return
 
         def start_orders() -> None:
@@ -47,18 +49,28 @@ class CustomerMrrRefresh:
 
     def apply(self, batch: str, changes: DataFrame, delivered: DataFrame) -> None:
         """Merge subscription changes and delivered orders, then recompute only the customers that they touch."""
-        if self.timeline.has(batch):
+        if self.timeline.table.has(batch):
             return
+        for stopped in self._unfinished() - {batch}:
+            self._recompute(stopped, f"{stopped}{_PARTIAL}")
         side_by_side(
             self._spark, partial(self.orders.merge, batch, delivered), partial(self.subscriptions.merge, batch, changes)
         )
-        _, customers = side_by_side(self._spark, partial(self._rebill, batch), partial(self._touched_customers, batch))
-        self.timeline.merge(batch, self._spans(self._subscriptions_of(customers)), customers)
+        self._recompute(batch, batch)
 
     def read(self) -> DataFrame:
         """The current customer MRR table."""
         return timeline.customer_months(self.timeline.read())
 
+    def _unfinished(self) -> set[str]:
+        """The batches that reached the orders or the subscriptions, but not customer MRR."""
+        finished = {batch.removesuffix(_PARTIAL) for batch in self.timeline.table.appended()}
+        return (self.orders.table.appended() | self.subscriptions.table.appended()) - finished
+
+    def _recompute(self, batch: str, stored_as: str) -> None:
+        _, customers = side_by_side(self._spark, partial(self._rebill, batch), partial(self._touched_customers, batch))
+        self.timeline.merge(stored_as, self._spans(self._subscriptions_of(customers)), customers)
+
     def _rebill(self, batch: str) -> None:
         replaced, written = self.orders.effect(batch)
         held = self._billed.read(keys=union_all(replaced, written))
@@ -66,7 +78,7 @@ class CustomerMrrRefresh:
 
     def _touched_customers(self, batch: str) -> DataFrame:
         """Old and new owners of the changed subscriptions, and the owners of those that gained or lost an order."""
-        rebilled = self.subscriptions.read(ids=union_all(*self.orders.effect(batch)))
+        rebilled = self.subscriptions.read(keys=union_all(*self.orders.effect(batch)))
         owners = union_all(*self.subscriptions.effect(batch), rebilled).select("customer_id").distinct()
         return materialize(owners, "touched")
 

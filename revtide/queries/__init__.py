@@ -1,7 +1,7 @@
-"""Ready-made reports and jobs over a folder of raw Parquet tables, with the default calendar.
+"""Ready-made reports and jobs over a folder of raw Parquet tables.
 
-Each takes a session and that folder and returns a DataFrame. Those that store something also take an
-``output_folder``; without one they work in a new folder below ``spark.checkpoint.dir``.
+Each takes a session and that folder and returns a DataFrame. Those that report by month also take a ``calendar``.
+Those that store something take an ``output_folder``; without one they use a new folder below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations

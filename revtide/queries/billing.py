@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import billing
 from revtide.plans.model import RevenueModel
 from revtide.plans.month_close import MonthCloses
@@ -15,10 +16,10 @@ def billings_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     return billing.monthly_billings(RevenueModel.read(spark, folder).net_orders)
 
 
-def deferred_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def deferred_revenue(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The monthly balance of revenue that is billed but not yet counted as MRR."""
-    model = RevenueModel.read(spark, folder)
-    return billing.deferred_revenue(model.terms, model.priced_orders, model.calendar)
+    model = RevenueModel.read(spark, folder, calendar)
+    return billing.deferred_revenue(model.terms, model.priced_orders, calendar)
 
 
 def exchange_rate_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,9 +27,11 @@ def exchange_rate_repair(spark: SparkSession, folder: str) -> DataFrame:
     return billing.repair_exchange_rates(RevenueModel.read(spark, folder).net_orders)
 
 
-def month_close_snapshots(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def month_close_snapshots(
+    spark: SparkSession, folder: str, output_folder: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """MRR as it was known at every month end and how late orders restated it, stored by close month."""
     path = f"{output_folder or scratch_folder(spark, 'closes')}/month_closes"
-    closes = MonthCloses(RevenueModel.read(spark, folder), path)
+    closes = MonthCloses(RevenueModel.read(spark, folder, calendar), path)
     closes.backfill()
     return closes.read()

@@ -4,38 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtide.months import DEFAULT_CALENDAR
+from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import customers, staging, terms
 from revtide.plans.model import RevenueModel
 from revtide.sources.tables import read_table
 
 
-def customer_spells(spark: SparkSession, folder: str) -> DataFrame:
+def customer_spells(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each customer's unbroken paying spells, with their revenue and the gaps between them."""
-    model = RevenueModel.read(spark, folder)
-    return customers.spell_report(model.spans, model.calendar)
+    return customers.spell_report(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+def customer_summary(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each customer's cohort, lifetime revenue, peak and current MRR, and revenue rank."""
-    model = RevenueModel.read(spark, folder)
-    return customers.customer_summary(model.spans, model.calendar)
+    return customers.customer_summary(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def top_movers(spark: SparkSession, folder: str) -> DataFrame:
+def top_movers(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The ten customers with the largest new, expansion, contraction and lost MRR in every month."""
-    model = RevenueModel.read(spark, folder)
-    return customers.top_movers(model.spans, model.calendar)
+    return customers.top_movers(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_concentration(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """How much of each month's MRR depends on the largest customers."""
-    return customers.revenue_concentration(RevenueModel.read(spark, folder).spans)
+    return customers.revenue_concentration(RevenueModel.read(spark, folder, calendar).spans)
 
 
-def signup_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def signup_conversion(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """How many users of each signup month subscribed and paid, and how long they took to start."""
-    model = RevenueModel.read(spark, folder)
+    model = RevenueModel.read(spark, folder, calendar)
     return customers.signup_conversion(read_table(spark, folder, "users"), model.terms, model.spans)
 
 
@@ -49,6 +46,6 @@ def renewal_chains(spark: SparkSession, folder: str) -> DataFrame:
     return terms.renewal_chains(staging.clean_terms(read_table(spark, folder, "subscriptions")))
 
 
-def term_renewals(spark: SparkSession, folder: str) -> DataFrame:
+def term_renewals(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The share of the terms ending in each month that their customer renews on the day."""
-    return terms.term_renewals(staging.clean_terms(read_table(spark, folder, "subscriptions")), DEFAULT_CALENDAR)
+    return terms.term_renewals(staging.clean_terms(read_table(spark, folder, "subscriptions")), calendar)

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from revtide.learning import churn_risk, customer_value, forecast, intervals, phases, segments
+from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import cohorts, sketches
 from revtide.plans.model import RevenueModel
 from revtide.sources.storage import scratch_folder
@@ -15,57 +16,59 @@ from revtide.sources.tables import read_table, write_table
 log = logging.getLogger(__name__)
 
 
-def approx_paying_customers(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def approx_paying_customers(
+    spark: SparkSession, folder: str, output_folder: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Approximate distinct paying customers per country and month, quarter and year, from stored sketches."""
-    monthly = sketches.customer_sketches(RevenueModel.read(spark, folder).spans, read_table(spark, folder, "users"))
+    model = RevenueModel.read(spark, folder, calendar)
+    monthly = sketches.customer_sketches(model.spans, read_table(spark, folder, "users"))
     path = f"{output_folder or scratch_folder(spark, 'sketches')}/customer_sketches"
     return sketches.distinct_customers(write_table(monthly, path))
 
 
-def approx_mrr_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_mrr_quantiles(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Approximate quartiles and upper percentiles of MRR per paying customer in every month."""
-    return sketches.mrr_quantiles(RevenueModel.read(spark, folder).spans)
+    return sketches.mrr_quantiles(RevenueModel.read(spark, folder, calendar).spans)
 
 
-def expected_customer_value(spark: SparkSession, folder: str) -> DataFrame:
+def expected_customer_value(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Expected discounted future revenue of a paying customer, by size and month of the yearly cycle."""
-    model = RevenueModel.read(spark, folder)
-    return customer_value.expected_value(model.spans, model.calendar)
+    return customer_value.expected_value(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def retention_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def retention_intervals(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """A 90% interval around each cohort's first-renewal MRR retention, to tell real differences from noise."""
-    model = RevenueModel.read(spark, folder)
-    return intervals.retention_intervals(cohorts.renewal_outcomes(model.spans, model.calendar))
+    model = RevenueModel.read(spark, folder, calendar)
+    return intervals.retention_intervals(cohorts.renewal_outcomes(model.spans, calendar))
 
 
-def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+def churn_risk_model(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each customer's risk of being gone in a year, tested on the last reported year."""
-    model = RevenueModel.read(spark, folder)
-    as_of = model.calendar.last - churn_risk.HORIZON
+    model = RevenueModel.read(spark, folder, calendar)
+    as_of = calendar.last - churn_risk.HORIZON
     scores = churn_risk.score(model.billed_terms, read_table(spark, folder, "users"), as_of)
     log.info("churn risk on the held-out year: %s", churn_risk.evaluate(scores))
     return scores
 
 
-def mrr_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def mrr_forecast(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each country's MRR six months ahead, tested on the last six reported months."""
-    model = RevenueModel.read(spark, folder)
-    as_of = model.calendar.last - forecast.HORIZON
-    forecasts = forecast.forecast(model.billed_terms, read_table(spark, folder, "users"), model.calendar, as_of)
+    model = RevenueModel.read(spark, folder, calendar)
+    as_of = calendar.last - forecast.HORIZON
+    forecasts = forecast.forecast(model.billed_terms, read_table(spark, folder, "users"), calendar, as_of)
     log.info("absolute error of the forecast: %.2f; of unchanged MRR: %.2f", *forecast.absolute_errors(forecasts))
     return forecasts
 
 
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+def customer_segments(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Customers in five learned segments by size, tenure and growth."""
-    segmented = segments.segment_customers(RevenueModel.read(spark, folder).spans)
+    segmented = segments.segment_customers(RevenueModel.read(spark, folder, calendar).spans)
     for segment in sorted(segments.describe_segments(segmented).collect()):
         log.info("customer segment: %s", segment.asDict())
     return segmented
 
 
-def growth_phase_detection(spark: SparkSession, folder: str) -> DataFrame:
+def growth_phase_detection(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The phases of the revenue history, with the cohorts, plans and countries behind each."""
-    model = RevenueModel.read(spark, folder)
-    return phases.growth_phases(model.spans, read_table(spark, folder, "users"), model.calendar)
+    model = RevenueModel.read(spark, folder, calendar)
+    return phases.growth_phases(model.spans, read_table(spark, folder, "users"), calendar)

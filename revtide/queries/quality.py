@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.frames import union_all
-from revtide.months import DEFAULT_CALENDAR
+from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import audits, quality
 from revtide.plans.extracts import EXTRACTS
 from revtide.plans.model import RevenueModel
@@ -22,15 +22,17 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.row_counts({name: read_table(spark, folder, name) for name in schemas.TABLES})
 
 
-def model_views_sql(spark: SparkSession, folder: str) -> DataFrame:
+def model_views_sql(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Register the inputs and the model for SQL users, and count the rows that each name shows."""
-    names = register_views(RevenueModel.read(spark, folder), read_table(spark, folder, "users"))
+    names = register_views(RevenueModel.read(spark, folder, calendar), read_table(spark, folder, "users"))
     return quality.row_counts({name: spark.table(name) for name in names})
 
 
-def csv_export_roundtrip(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def csv_export_roundtrip(
+    spark: SparkSession, folder: str, output_folder: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Write the three CSV exports, read them back, and count the rows that did not come through unchanged."""
-    results = model_results(RevenueModel.read(spark, folder))
+    results = model_results(RevenueModel.read(spark, folder, calendar))
     exported = export_results(results, output_folder or scratch_folder(spark, "exports"))
     return union_all(
         *(
@@ -51,18 +53,20 @@ def input_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.input_issues(users, subscriptions, read_for_parsing(spark, folder, "billing_orders"))
 
 
-def dropped_orders(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def dropped_orders(
+    spark: SparkSession, folder: str, output_folder: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The orders that fail to reach MRR and why. Their whole raw rows are stored in a quarantine."""
-    model = RevenueModel.read(spark, folder)
+    model = RevenueModel.read(spark, folder, calendar)
     path = f"{output_folder or scratch_folder(spark, 'quarantine')}/dropped_orders"
-    quarantine = write_table(audits.dropped_orders(model.orders, model.terms, model.calendar), path)
+    quarantine = write_table(audits.dropped_orders(model.orders, model.terms, calendar), path)
     return quarantine.select("order_id", "subscription_id", "gross_amount", "reason")
 
 
-def unbilled_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+def unbilled_subscriptions(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The subscriptions that have no order and so are missing from every revenue figure."""
     model = RevenueModel(read_table(spark, folder, "subscriptions"), read_table(spark, folder, "billing_orders"))
-    return audits.unbilled_terms(model.terms, model.orders, model.calendar)
+    return audits.unbilled_terms(model.terms, model.orders, calendar)
 
 
 def double_billing(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,24 +79,23 @@ def term_length_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.term_length_audit(RevenueModel.read(spark, folder).billed_terms)
 
 
-def doubtful_mrr(spark: SparkSession, folder: str) -> DataFrame:
+def doubtful_mrr(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """How much of each month's MRR rests on redelivered orders, repeated terms and months past the twelfth."""
     subscriptions, orders = read_table(spark, folder, "subscriptions"), read_table(spark, folder, "billing_orders")
-    return audits.doubtful_mrr(subscriptions, orders, DEFAULT_CALENDAR)
+    return audits.doubtful_mrr(subscriptions, orders, calendar)
 
 
-def imbalance_trace(spark: SparkSession, folder: str) -> DataFrame:
+def imbalance_trace(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The customers behind each month's waterfall imbalance."""
-    model = RevenueModel.read(spark, folder)
-    return audits.imbalance_trace(model.spans, model.calendar)
+    return audits.imbalance_trace(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def mart_reconciliation(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Whether customer MRR, the waterfall and cohort retention agree in each month."""
-    model = RevenueModel.read(spark, folder)
+    model = RevenueModel.read(spark, folder, calendar)
     results = model_results(model)
     return audits.reconcile(
-        results[CUSTOMER_MRR_EXPORT], results[WATERFALL_EXPORT], results[RETENTION_EXPORT], model.calendar
+        results[CUSTOMER_MRR_EXPORT], results[WATERFALL_EXPORT], results[RETENTION_EXPORT], calendar
     )
 
 

@@ -4,102 +4,98 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import churn, cohorts
 from revtide.plans.model import RevenueModel
 from revtide.plans.run import RETENTION_EXPORT
 from revtide.sources.storage import scratch_folder
 
 
-def cohort_assignment(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_assignment(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The first month in which each customer brought MRR."""
-    return RevenueModel.read(spark, folder).customer_cohorts
+    return RevenueModel.read(spark, folder, calendar).customer_cohorts
 
 
-def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_activity(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each customer's months with the cohort and the months since joining: the drill-down behind retention."""
-    return RevenueModel.read(spark, folder).cohort_activity
+    return RevenueModel.read(spark, folder, calendar).cohort_activity
 
 
-def cohort_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_baseline(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each cohort's MRR and size in its own month, which retention is measured against."""
-    return cohorts.baselines(RevenueModel.read(spark, folder).spans)
+    return cohorts.baselines(RevenueModel.read(spark, folder, calendar).spans)
 
 
-def cohort_retention(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, folder: str, output_folder: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Customers and MRR that each cohort retains month by month, exported as CSV."""
-    rows = RevenueModel.read(spark, folder).cohort_retention
+    rows = RevenueModel.read(spark, folder, calendar).cohort_retention
     return RETENTION_EXPORT.write(rows, output_folder or scratch_folder(spark, "exports")).rows
 
 
-def cohort_retention_dense(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention_dense(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Cohort retention with zero rows, so that wholly churned cohorts stay visible."""
-    model = RevenueModel.read(spark, folder)
-    return cohorts.fill_retention(model.cohort_retention, model.calendar)
+    return cohorts.fill_retention(RevenueModel.read(spark, folder, calendar).cohort_retention, calendar)
 
 
-def cohort_retention_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention_by_plan(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Cohort retention split by the plans that customers started on."""
-    return cohorts.retention(RevenueModel.read(spark, folder).spans, ["entry_plans"])
+    return cohorts.retention(RevenueModel.read(spark, folder, calendar).spans, ["entry_plans"])
 
 
-def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def retention_matrix(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The retention heat map: one row per cohort, with retained MRR and percentage from the first renewal on."""
-    model = RevenueModel.read(spark, folder)
-    month_numbers = range(cohorts.FIRST_RENEWAL, len(model.calendar.labels))
+    model = RevenueModel.read(spark, folder, calendar)
+    month_numbers = range(cohorts.FIRST_RENEWAL, len(calendar.labels))
     return cohorts.matrix(model.cohort_retention, month_numbers, mrr="retained_mrr", pct="mrr_retention_pct")
 
 
-def retention_milestones(spark: SparkSession, folder: str) -> DataFrame:
+def retention_milestones(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Mean, median and range of MRR retention across cohorts at each yearly renewal."""
-    return cohorts.milestones(RevenueModel.read(spark, folder).cohort_retention)
+    return cohorts.milestones(RevenueModel.read(spark, folder, calendar).cohort_retention)
 
 
-def cohort_bands(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_bands(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Which cohorts expanded, held or fell at the first renewal."""
-    return cohorts.bands(RevenueModel.read(spark, folder).cohort_retention)
+    return cohorts.bands(RevenueModel.read(spark, folder, calendar).cohort_retention)
 
 
-def renewal_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def renewal_comparison(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each cohort's MRR retention at the first and at the second renewal."""
-    return cohorts.compare_renewals(RevenueModel.read(spark, folder).cohort_retention)
+    return cohorts.compare_renewals(RevenueModel.read(spark, folder, calendar).cohort_retention)
 
 
-def renewal_rate(spark: SparkSession, folder: str) -> DataFrame:
+def renewal_rate(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The share of each cohort's customers who still pay at the first renewal."""
-    model = RevenueModel.read(spark, folder)
-    return cohorts.renewal_rate(model.spans, model.calendar)
+    return cohorts.renewal_rate(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def cohort_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_gaps(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Customers and MRR acquired in each month, with the months in which nobody was."""
-    return cohorts.acquisition_months(cohorts.baselines(RevenueModel.read(spark, folder).spans))
+    return cohorts.acquisition_months(cohorts.baselines(RevenueModel.read(spark, folder, calendar).spans))
 
 
-def churn_events(spark: SparkSession, folder: str) -> DataFrame:
+def churn_events(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Every lost customer with the revenue and plans lost, and when they came back."""
-    model = RevenueModel.read(spark, folder)
-    return churn.churn_events(model.spans, model.calendar)
+    return churn.churn_events(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def churn_rates(spark: SparkSession, folder: str) -> DataFrame:
+def churn_rates(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Monthly customer and revenue churn, paying customers and their average MRR."""
-    model = RevenueModel.read(spark, folder)
-    return churn.churn_rates(model.spans, model.calendar)
+    return churn.churn_rates(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def reactivation_split(spark: SparkSession, folder: str) -> DataFrame:
+def reactivation_split(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each month's new MRR from first-time customers and from customers who came back."""
-    model = RevenueModel.read(spark, folder)
-    return churn.reactivation_split(model.spans, model.calendar)
+    return churn.reactivation_split(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def net_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+def net_revenue_retention(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Year-on-year net and gross revenue retention of every month."""
-    model = RevenueModel.read(spark, folder)
-    return churn.revenue_retention(model.spans, model.calendar)
+    return churn.revenue_retention(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+def survival_curve(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The share of customers who have not yet stopped paying at each month of age."""
-    model = RevenueModel.read(spark, folder)
-    return churn.survival_curve(model.spans, model.calendar)
+    return churn.survival_curve(RevenueModel.read(spark, folder, calendar).spans, calendar)

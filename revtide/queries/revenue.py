@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revtide.frames import materialize
+from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import breakdowns, movements, overview, ranges, timeline
 from revtide.plans.model import RevenueModel
 from revtide.plans.run import CUSTOMER_MRR_EXPORT, WATERFALL_EXPORT, check_balance
@@ -12,38 +13,42 @@ from revtide.sources.storage import scratch_folder
 from revtide.sources.tables import read_table
 
 
-def customer_mrr(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def customer_mrr(
+    spark: SparkSession, folder: str, output_folder: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """MRR and plans per customer and month, exported as CSV."""
-    rows = RevenueModel.read(spark, folder).customer_mrr
+    rows = RevenueModel.read(spark, folder, calendar).customer_mrr
     return CUSTOMER_MRR_EXPORT.write(rows, output_folder or scratch_folder(spark, "exports")).rows
 
 
-def prior_month_mrr(spark: SparkSession, folder: str) -> DataFrame:
+def prior_month_mrr(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each customer month's MRR beside that of the calendar month before, which is 0 if there was none."""
-    model = RevenueModel.read(spark, folder)
-    months = ranges.each_month(movements.transitions(model.spans, model.calendar).where("phase <> 'exit'"))
+    model = RevenueModel.read(spark, folder, calendar)
+    months = ranges.each_month(movements.transitions(model.spans, calendar).where("phase <> 'exit'"))
     return ranges.labelled(months.selectExpr("customer_id", "month", "mrr_end AS mrr", "mrr_start AS prior_mrr"))
 
 
-def customer_movements(spark: SparkSession, folder: str) -> DataFrame:
+def customer_movements(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each customer's months as new, expansion, contraction or lost, with a churn row where a run of months ends."""
-    return RevenueModel.read(spark, folder).customer_movements
+    return RevenueModel.read(spark, folder, calendar).customer_movements
 
 
-def movements_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def movements_dedup(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The movements with one row per customer and month: the drill-down behind the waterfall."""
-    return RevenueModel.read(spark, folder).merged_movements
+    return RevenueModel.read(spark, folder, calendar).merged_movements
 
 
-def mrr_waterfall(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def mrr_waterfall(
+    spark: SparkSession, folder: str, output_folder: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Opening, new, expansion, contraction, lost and closing MRR of every month, exported as CSV."""
-    rows = RevenueModel.read(spark, folder).waterfall
+    rows = RevenueModel.read(spark, folder, calendar).waterfall
     return WATERFALL_EXPORT.write(rows, output_folder or scratch_folder(spark, "exports")).rows
 
 
-def waterfall_balance(spark: SparkSession, folder: str) -> DataFrame:
+def waterfall_balance(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Whether opening plus net new MRR equals closing MRR in each month. Imbalances are logged, not raised."""
-    waterfall = materialize(RevenueModel.read(spark, folder).waterfall, "waterfall")
+    waterfall = materialize(RevenueModel.read(spark, folder, calendar).waterfall, "waterfall")
     check_balance(waterfall)
     return movements.balance(waterfall)
 
@@ -59,58 +64,56 @@ def dynamic_calendar_waterfall(spark: SparkSession, folder: str) -> DataFrame:
     return RevenueModel.read(spark, folder).unclipped().waterfall
 
 
-def waterfall_highlights(spark: SparkSession, folder: str) -> DataFrame:
+def waterfall_highlights(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The peak, best acquisition and worst loss months, and the first churn and first expansion."""
-    return overview.highlights(RevenueModel.read(spark, folder).waterfall)
+    return overview.highlights(RevenueModel.read(spark, folder, calendar).waterfall)
 
 
-def period_summary(spark: SparkSession, folder: str) -> DataFrame:
+def period_summary(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The waterfall rolled up over business phases and calendar years."""
-    model = RevenueModel.read(spark, folder)
-    return overview.period_summary(model.waterfall, overview.BUSINESS_PHASES | overview.calendar_years(model.calendar))
+    model = RevenueModel.read(spark, folder, calendar)
+    return overview.period_summary(model.waterfall, overview.BUSINESS_PHASES | overview.calendar_years(calendar))
 
 
-def waterfall_series(spark: SparkSession, folder: str) -> DataFrame:
+def waterfall_series(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """MRR, customers and the four movements in long form, for charts."""
-    return overview.series(RevenueModel.read(spark, folder).waterfall)
+    return overview.series(RevenueModel.read(spark, folder, calendar).waterfall)
 
 
-def mrr_by_country(spark: SparkSession, folder: str) -> DataFrame:
+def mrr_by_country(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Monthly MRR and paying customers of each country."""
-    return breakdowns.mrr_by_country(RevenueModel.read(spark, folder).spans, read_table(spark, folder, "users"))
+    model = RevenueModel.read(spark, folder, calendar)
+    return breakdowns.mrr_by_country(model.spans, read_table(spark, folder, "users"))
 
 
-def waterfall_by_country(spark: SparkSession, folder: str) -> DataFrame:
+def waterfall_by_country(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The waterfall of each country."""
-    model = RevenueModel.read(spark, folder)
-    return breakdowns.waterfall_by_country(model.spans, read_table(spark, folder, "users"), model.calendar)
+    model = RevenueModel.read(spark, folder, calendar)
+    return breakdowns.waterfall_by_country(model.spans, read_table(spark, folder, "users"), calendar)
 
 
-def waterfall_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def waterfall_by_cohort(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The waterfall of each cohort, which shows who is behind growth or a renewal cliff."""
-    model = RevenueModel.read(spark, folder)
-    return breakdowns.waterfall_by_cohort(model.spans, model.calendar)
+    return breakdowns.waterfall_by_cohort(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def mrr_by_plan_and_currency(spark: SparkSession, folder: str) -> DataFrame:
+def mrr_by_plan_and_currency(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Monthly MRR, subscriptions and customers by plan and billing currency, with subtotals."""
-    model = RevenueModel.read(spark, folder)
-    return breakdowns.mrr_by_plan_and_currency(model.terms, model.priced_orders, model.calendar)
+    model = RevenueModel.read(spark, folder, calendar)
+    return breakdowns.mrr_by_plan_and_currency(model.terms, model.priced_orders, calendar)
 
 
-def plan_migrations(spark: SparkSession, folder: str) -> DataFrame:
+def plan_migrations(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Customers who change plans in each month, and the MRR that this adds or removes."""
-    model = RevenueModel.read(spark, folder)
-    return breakdowns.plan_migrations(model.spans, model.calendar)
+    return breakdowns.plan_migrations(RevenueModel.read(spark, folder, calendar).spans, calendar)
 
 
-def expansion_drivers(spark: SparkSession, folder: str) -> DataFrame:
+def expansion_drivers(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Whether each month's expansion and contraction came with more, fewer or the same licences."""
-    model = RevenueModel.read(spark, folder)
-    return breakdowns.expansion_drivers(model.spans, model.billed_terms, model.calendar)
+    model = RevenueModel.read(spark, folder, calendar)
+    return breakdowns.expansion_drivers(model.spans, model.billed_terms, calendar)
 
 
-def renewals_due(spark: SparkSession, folder: str) -> DataFrame:
+def renewals_due(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """When the MRR of the last reported month comes up for renewal, by plan."""
-    model = RevenueModel.read(spark, folder)
-    return breakdowns.renewals_due(model.billed_terms, model.calendar.last)
+    return breakdowns.renewals_due(RevenueModel.read(spark, folder, calendar).billed_terms, calendar.last)

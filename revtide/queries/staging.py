@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtide.functions.cleaning import floor_licenses, tidy_plan
 from revtide.functions.columns import named
+from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import breakdowns, staging
 from revtide.plans.model import RevenueModel
 from revtide.sources.tables import read_for_parsing, read_table
@@ -50,9 +51,9 @@ def priced_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     return RevenueModel.read(spark, folder).priced_subscriptions
 
 
-def subscription_months(spark: SparkSession, folder: str) -> DataFrame:
+def subscription_months(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each priced subscription once for every reported month of its term."""
-    return RevenueModel.read(spark, folder).subscription_months
+    return RevenueModel.read(spark, folder, calendar).subscription_months
 
 
 def country_normalise(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.plans.batches import in_batches
 from revtide.plans.inbox import OrderInbox
 from revtide.plans.layers import LayeredBuild
@@ -14,11 +15,13 @@ from revtide.sources.storage import scratch_folder
 from revtide.sources.tables import read_change_log, read_for_parsing, read_table
 
 
-def model_build_resume(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def model_build_resume(
+    spark: SparkSession, folder: str, output_folder: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Store the staging layer in one run, finish the build in a second, and report what each run built."""
     output_folder = output_folder or scratch_folder(spark, "layers")
-    LayeredBuild(RevenueModel.read(spark, folder), output_folder).run(through="staging")
-    resumed = LayeredBuild(RevenueModel.read(spark, folder), output_folder)
+    LayeredBuild(RevenueModel.read(spark, folder, calendar), output_folder).run(through="staging")
+    resumed = LayeredBuild(RevenueModel.read(spark, folder, calendar), output_folder)
     resumed.run()
     return resumed.report()
 
@@ -55,10 +58,12 @@ def subscription_history(spark: SparkSession, folder: str, output_folder: str |
     return store.read()
 
 
-def customer_mrr_refresh(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+def customer_mrr_refresh(
+    spark: SparkSession, folder: str, output_folder: str | None = None, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Bring customer MRR up to date with delivered orders and subscription changes, without a full rebuild."""
     output_folder = output_folder or scratch_folder(spark, "refresh")
-    refresh = CustomerMrrRefresh(spark, f"{output_folder}/refresh")
+    refresh = CustomerMrrRefresh(spark, f"{output_folder}/refresh", calendar)
     refresh.start(read_table(spark, folder, "subscriptions"), read_table(spark, folder, "billing_orders"))
     changes, orders = _change_batches(spark, folder), _order_batches(spark, folder, output_folder)
     for change_batch, order_batch in zip(changes, orders, strict=True):

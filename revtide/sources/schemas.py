@@ -10,6 +10,11 @@ _TEXT = StringType()
 _INSTANT = TimestampNTZType()
 
 
+def ddl(schema: StructType) -> str:
+    """A schema as text, so that further columns can be written after it."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
 def _fields(**columns: DataType) -> list[StructField]:
     return [StructField(name, data_type) for name, data_type in columns.items()]
 

@@ -170,5 +170,6 @@ def test_command_line_runs_the_job_and_reports_failure_by_status(spark, extracts
 def test_command_line_lists_and_exports_queries(spark, awkward_folder, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "row_counts" in capsys.readouterr().out
-    assert main(["query", "row_counts", awkward_folder, "--csv", str(tmp_path)]) == 0
-    assert ["users", "125"] in read_csv_parts(tmp_path / "row_counts")
+    assert main(["query", "churn_rates", awkward_folder, "--months", "2024-12:2025-01", "--csv", str(tmp_path)]) == 0
+    assert sorted(row[0] for row in read_csv_parts(tmp_path / "churn_rates")) == ["2024-12", "2025-01"]
+    assert main(["query", "row_counts", awkward_folder, "--months", "2024-12:2025-01"]) == 1

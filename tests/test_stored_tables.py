@@ -64,7 +64,7 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     numbers = BatchTable(spark, str(tmp_path), "id bigint")
     assert rows_of(numbers.read()) == []
     numbers.append("a", spark.range(1))
-    with stop_while_writing("-b"):
+    with stop_while_writing("-delta-b"):
         numbers.append("b", spark.range(1, 3))
     assert rows_of(numbers.read()) == [(0,)]
     for _ in range(2):
@@ -173,6 +173,20 @@ def test_refresh_recomputes_only_touched_customers_and_survives_a_stop(spark, tm
     assert rows_of(replaced, "customer_id") == [("A",), ("B",), ("C",)]
 
 
+def test_refresh_loses_nothing_when_a_stopped_batch_is_overtaken(spark, tmp_path):
+    refresh = CustomerMrrRefresh(spark, str(tmp_path))
+    terms = [subscription(f"s{owner}", owner, "2024-01-01", "2024-02-01") for owner in "AB"]
+    refresh.start(table(spark, "subscriptions", terms), table(spark, "billing_orders", []))
+    stopped = changes(spark, change(1, 1, "delete", "sB")), delivered(spark, "a.csv", order("oA", "sA", "120"))
+    with stop_while_writing("/subscriptions/"):
+        refresh.apply("a", *stopped)
+
+    refresh.apply("b", changes(spark), delivered(spark, "b.csv", order("oB", "sB", "240")))
+    assert rows_of(refresh.read(), "customer_id", "mrr") == [("A", 10), ("B", 20)]
+    refresh.apply("a", *stopped)
+    assert rows_of(refresh.read(), "customer_id", "mrr") == [("A", 10)]
+
+
 def test_a_stopped_build_keeps_complete_layers_and_rebuilds_the_rest(spark, tmp_path):
     model = worked_example.model(spark)
     with stop_while_writing("/intermediate/"):
