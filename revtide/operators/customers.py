@@ -8,11 +8,11 @@ from revtide.frames import materialize
 from revtide.functions.columns import assigned, named
 from revtide.functions.dates import month_label, month_of, utc_day
 from revtide.functions.money import as_total, percent, total, total_or_zero
+from revtide.joins import balanced_join
 from revtide.months import Calendar
 from revtide.operators.movements import transitions
 from revtide.operators.ordered import ranked_values
 from revtide.operators.ranges import each_month, labelled
-from revtide.operators.skew import balanced_join
 from revtide.operators.timeline import BY_CUSTOMER_IN_TIME, SPAN_MONTHS, identified, paying
 
 

@@ -11,8 +11,8 @@ from revtide.functions.cleaning import floor_licenses, tidy_plan
 from revtide.functions.columns import assigned, named
 from revtide.functions.dates import month_index, month_label, month_of, utc_day
 from revtide.functions.money import monthly_share, net_in_eur, net_of_tax, total
+from revtide.joins import balanced_join
 from revtide.months import MONTHS_PER_YEAR
-from revtide.operators.skew import balanced_join
 
 NET_ORDER_COLUMNS = (
     "order_id",

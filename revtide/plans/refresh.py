@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from revtide.frames import adjusted, materialize, side_by_side, union_all
+from revtide.joins import balanced_join, sieve
 from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import staging, timeline
-from revtide.operators.skew import balanced_join
 from revtide.plans.stores import START, OrderStore, SubscriptionStore, TimelineStore
 from revtide.sources.batch_tables import KeyedTable
 
@@ -45,7 +45,7 @@ class CustomerMrrRefresh:
             self._billed.replace(START, adjusted(self._billed.read(), ["subscription_id"], _sums(self.orders.read())))
 
         side_by_side(self._spark, start_orders, partial(self.subscriptions.start, subscriptions))
-        self.timeline.start(self._spans(self.subscriptions.read()))
+        self.timeline.start(self._spans(self.subscriptions.read(), self._billed.read()))
 
     def apply(self, batch: str, changes: DataFrame, delivered: DataFrame) -> None:
         """Merge subscription changes and delivered orders, then recompute only the customers that they touch."""
@@ -69,7 +69,9 @@ class CustomerMrrRefresh:
 
     def _recompute(self, batch: str, stored_as: str) -> None:
         _, customers = side_by_side(self._spark, partial(self._rebill, batch), partial(self._touched_customers, batch))
-        self.timeline.merge(stored_as, self._spans(self._subscriptions_of(customers)), customers)
+        subscriptions = self._subscriptions_of(customers)
+        billed = sieve(self._billed.read(), subscriptions, "subscription_id")
+        self.timeline.merge(stored_as, self._spans(subscriptions, billed), customers)
 
     def _rebill(self, batch: str) -> None:
         replaced, written = self.orders.effect(batch)
@@ -85,13 +87,12 @@ class CustomerMrrRefresh:
     def _subscriptions_of(self, customers: DataFrame) -> DataFrame:
         # Inside a struct, the null customer matches itself.
         owner = "struct(customer_id) AS owner"
-        owned = self.subscriptions.read().selectExpr("*", owner)
+        owned = sieve(self.subscriptions.read(), customers, "customer_id").selectExpr("*", owner)
         touched = balanced_join(owned, customers.selectExpr(owner), ["owner"], "left_semi")
         return materialize(touched.drop("owner"), "touched")
 
-    def _spans(self, subscriptions: DataFrame) -> DataFrame:
-        billed = self._billed.read().where("n_orders > 0")
-        amounts = billed.selectExpr("subscription_id", "if(n_priced > 0, mrr, NULL) AS mrr")
+    def _spans(self, subscriptions: DataFrame, billed: DataFrame) -> DataFrame:
+        amounts = billed.where("n_orders > 0").selectExpr("subscription_id", "if(n_priced > 0, mrr, NULL) AS mrr")
         terms = balanced_join(staging.clean_terms(subscriptions), amounts, ["subscription_id"])
         return timeline.customer_spans(timeline.term_revenue(terms, self._calendar))
 

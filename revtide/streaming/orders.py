@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from revtide.frames import adjusted, cached, side_by_side
+from revtide.joins import sieve
 from revtide.operators import billing, staging
 from revtide.sources import schemas
 from revtide.sources.batch_tables import BatchTable, KeyedTable
@@ -35,7 +36,7 @@ class NetOrderStream(StreamJob):
         return self._follow(orders, every)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        with cached(staging.link_orders(rows, self._subscriptions)) as linked:
+        with cached(staging.link_orders(rows, sieve(self._subscriptions, rows, "subscription_id"))) as linked:
             self.orphans.append(batch, linked.where("NOT is_linked"))
             self._staged.append(batch, staging.price_orders(linked.where("is_linked")))
 
@@ -100,7 +101,8 @@ class DailyBillingStream(StreamJob):
         return self._follow(orders, every)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        daily = billing.daily_billings(staging.drop_orphans(staging.price_orders(rows), self._subscriptions))
+        subscriptions = sieve(self._subscriptions, rows, "subscription_id")
+        daily = billing.daily_billings(staging.drop_orphans(staging.price_orders(rows), subscriptions))
         added = daily.selectExpr("struct(order_date, currency) AS day", "n_orders", "net_eur", "late_orders")
         with cached(added):
             self._totals.append(batch, adjusted(self._totals.read(keys=added), ["day"], added))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from revtide.frames import adjusted, side_by_side, union_all
+from revtide.joins import sieve
 from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import staging
 from revtide.operators.breakdowns import active_licenses
@@ -48,10 +49,11 @@ class PricedSubscriptionStream(StreamJob):
             partial(self._terms.append, batch, staging.clean_terms(rows.where("NOT is_order"))),
             partial(self._orders.append, batch, staging.price_orders(rows.where("is_order"))),
         )
+        new_terms, new_orders = self._terms.read_batch(batch), self._orders.read_batch(batch)
         # Every pair is made by the later of its two rows, and by the order if they came together.
         pairs = union_all(
-            staging.pair_orders(self._terms.read(), self._orders.read_batch(batch)),
-            staging.pair_orders(self._terms.read_batch(batch), self._orders.read(before=batch)),
+            staging.pair_orders(sieve(self._terms.read(), new_orders, "subscription_id"), new_orders),
+            staging.pair_orders(new_terms, sieve(self._orders.read(before=batch), new_terms, "subscription_id")),
         )
         self._pairs.append(batch, staging.publish_pairs(pairs, "order_id"))
 

@@ -1,4 +1,4 @@
-"""Month ranges, sliced windows and salted joins, against brute force."""
+"""Month ranges, sliced windows and uneven joins, against brute force."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from revtide import Calendar
+from revtide import Calendar, joins
 from revtide.frames import small_table
-from revtide.operators import ordered, ranges, skew, staging, terms
+from revtide.operators import ordered, ranges, staging, terms
 from tests.support import assert_same_rows, executed_plan, rows_of, setting, subscription, table
 
 DECADE = Calendar("2020-01", "2031-12")
@@ -130,14 +130,14 @@ def test_salted_join_returns_the_rows_of_a_plain_join(spark, many_tasks, how):
     facts = spark.range(0, 400, numPartitions=8).selectExpr("if(id % 2 = 0, 0, nullif(id % 9, 5)) AS k", "id % 3 AS v")
     lookup = small_table(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (77, "e")], "k bigint, label string")
     salts = {row[0]: 3 for row in facts.where("k IS NULL OR k < 3").select(F.xxhash64("k")).distinct().collect()}
-    salted = skew.salted_join(facts, lookup, ["k"], how, salts)
+    salted = joins.salted_join(facts, lookup, ["k"], how, salts)
     assert_same_rows(salted.collect(), facts.join(lookup, "k", how).collect())
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, many_tasks):
     n_rows = 3_000_000
     facts = spark.range(0, n_rows, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 50000) AS k")
-    joined = skew.balanced_join(facts, spark.range(50_000).selectExpr("id AS k"), ["k"])
+    joined = joins.balanced_join(facts, spark.range(50_000).selectExpr("id AS k"), ["k"])
     rows_per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == n_rows
     assert max(rows_per_task) < n_rows / 4
@@ -145,7 +145,18 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, many_tas
 
 def test_even_keys_are_not_salted(spark):
     facts = spark.range(3_000_000).selectExpr("id AS k")
-    assert "_salt" not in executed_plan(skew.balanced_join(facts, facts, ["k"]))
+    assert "_salt" not in executed_plan(joins.balanced_join(facts, facts, ["k"]))
+
+
+def test_a_batch_is_matched_exactly_after_the_sieve_has_dropped_nearly_all_other_rows(spark, many_tasks):
+    n_rows, n_keys = 3_000_000, 500_000
+    stored = spark.range(n_rows).selectExpr("nullif(id, 0) AS k")
+    batch = spark.range(n_keys).selectExpr("nullif(id, 0) AS k")
+    assert n_keys < joins.sieve(stored, batch, "k").count() < n_keys + n_rows / 100
+
+    extent = "count(*)", "min(coalesce(k, 0))", "max(k)"
+    assert joins.with_keys(stored, batch, "k").selectExpr(*extent).first() == (n_keys, 0, n_keys - 1)
+    assert joins.without_keys(stored, batch, "k").selectExpr(*extent).first() == (n_rows - n_keys, n_keys, n_rows - 1)
 
 
 def test_long_chains_and_crowded_days_of_one_customer(spark, many_tasks):

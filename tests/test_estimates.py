@@ -28,19 +28,30 @@ def sql_frame(folder, name):
     return pd.DataFrame(rows, columns=columns)
 
 
+@pytest.fixture(scope="module", params=["larger_folder", "awkward_folder"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def has_signal(folder, larger_folder):
+    """Whether there is anything to learn: in the awkward tables, what happens to a customer is random."""
+    return folder == larger_folder
+
+
 @pytest.fixture(scope="module")
-def paying(larger_folder):
-    return sql_frame(larger_folder, "paying_months")
+def paying(folder):
+    return sql_frame(folder, "paying_months")
 
 
 @pytest.fixture(scope="module")
-def model(spark, larger_folder):
-    return RevenueModel.read(spark, larger_folder)
+def model(spark, folder):
+    return RevenueModel.read(spark, folder)
 
 
 @pytest.fixture(scope="module")
-def users(spark, larger_folder):
-    return read_table(spark, larger_folder, "users")
+def users(spark, folder):
+    return read_table(spark, folder, "users")
 
 
 @pytest.mark.parametrize("query", ESTIMATES, ids=lambda query: query.__name__)
@@ -52,23 +63,23 @@ def test_estimates_cope_with_no_customer_and_with_one(spark, empty_folder, tmp_p
     assert all(np.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
 
-def test_distinct_customers_are_within_five_percent(spark, larger_folder, paying):
-    countries = sql_frame(larger_folder, "country_normalise").set_index("user_id").country.dropna().to_dict()
+def test_distinct_customers_are_within_five_percent(spark, folder, paying):
+    countries = sql_frame(folder, "country_normalise").set_index("user_id").country.dropna().to_dict()
     members = defaultdict(list)
     for customer, month in zip(paying.customer_id, paying.calendar_month, strict=True):
         quarter = f"{month[:4]}-Q{(int(month[5:]) + 2) // 3}"
         for period in (("month", month), ("quarter", quarter), ("year", month[:4])):
             members[(countries.get(customer, "Unknown"), *period)].append(customer)
 
-    rows = estimates.approx_paying_customers(spark, larger_folder).collect()
+    rows = estimates.approx_paying_customers(spark, folder).collect()
     assert {row[:3]: row.customer_months for row in rows} == {key: len(found) for key, found in members.items()}
     for row in rows:
         assert row.approx_customers == pytest.approx(len(set(members[row[:3]])), rel=0.05, abs=2)
 
 
-def test_quantiles_are_within_half_a_percent_in_rank(spark, larger_folder, paying):
+def test_quantiles_are_within_half_a_percent_in_rank(spark, folder, paying):
     months = dict(list(paying.groupby("calendar_month").mrr))
-    rows = rows_of(estimates.approx_mrr_quantiles(spark, larger_folder))
+    rows = rows_of(estimates.approx_mrr_quantiles(spark, folder))
     assert [row[:2] for row in rows] == [(month, share) for month in months for share in (25, 50, 75, 90, 99)]
     for month, percentile, customers, estimate in rows:
         assert customers == len(months[month])
@@ -76,9 +87,7 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, larger_folder, payin
         assert (months[month] <= estimate).sum() >= (percentile / 100 - 0.005) * customers - 1
 
 
-@pytest.mark.parametrize("data", ["sample_folder", "awkward_folder"])
-def test_expected_value_equals_value_iteration(spark, request, data):
-    folder = request.getfixturevalue(data)
+def test_expected_value_equals_value_iteration(spark, folder):
     months = [row for row in sql_frame(folder, "cohort_activity").itertuples() if row.mrr > 0]
     state = {
         (row.customer_id, row.month_number): (1 + sum(row.mrr >= at for at in (25, 100, 500)), row.month_number % 12)
@@ -136,8 +145,8 @@ def test_intervals_are_given_for_the_published_retention_of_every_old_enough_coh
     assert_same_rows([row[:3] for row in estimates.retention_intervals(spark, awkward_folder).collect()], expected)
 
 
-def test_churn_risk_ranks_the_held_out_year_without_seeing_it(spark, larger_folder, model, users, paying):
-    scored = estimates.churn_risk_model(spark, larger_folder)
+def test_churn_risk_ranks_the_held_out_year_without_seeing_it(spark, folder, model, users, paying, has_signal):
+    scored = estimates.churn_risk_model(spark, folder)
     scores = pd.DataFrame(rows_of(scored), columns=scored.columns)
     then, later = (paying[paying.calendar_month == month] for month in ("2025-06", "2026-06"))
     expected = zip(then.customer_id, then.mrr, ~then.customer_id.isin(later.customer_id), strict=True)
@@ -146,8 +155,9 @@ def test_churn_risk_ranks_the_held_out_year_without_seeing_it(spark, larger_fold
     churned = scores.churned.sum()
     rank_sum = scores.churn_probability.rank()[scores.churned].sum()
     area = (rank_sum - churned * (churned + 1) / 2) / (churned * (len(scores) - churned))
-    assert area >= 0.6
-    assert abs(scores.churn_probability.mean() - scores.churned.mean()) <= 0.08
+    if has_signal:
+        assert area >= 0.6
+        assert abs(scores.churn_probability.mean() - scores.churned.mean()) <= 0.08
     assert churn_risk.evaluate(scored).area_under_roc == pytest.approx(area)
 
     with setting(spark, "spark.sql.shuffle.partitions", 3):
@@ -155,10 +165,10 @@ def test_churn_risk_ranks_the_held_out_year_without_seeing_it(spark, larger_fold
     assert rows_of(blind, "customer_id", "churn_probability") == rows_of(scored, "customer_id", "churn_probability")
 
 
-def test_forecast_beats_unchanged_mrr_without_seeing_later_terms(spark, larger_folder, model, users):
-    predicted = estimates.mrr_forecast(spark, larger_folder)
+def test_forecast_beats_unchanged_mrr_without_seeing_later_terms(spark, folder, model, users, has_signal):
+    predicted = estimates.mrr_forecast(spark, folder)
     rows = rows_of(predicted)
-    mrr = {row[:2]: row[2] or 0 for row in run_sql(larger_folder, statement("mrr_by_country"))[1]}
+    mrr = {row[:2]: row[2] or 0 for row in run_sql(folder, statement("mrr_by_country"))[1]}
     assert [row[:4] for row in rows] == sorted(
         (country, f"2026-0{month}", mrr.get((country, f"2026-0{month}"), 0), known)
         for (country, known_month), known in mrr.items()
@@ -166,7 +176,8 @@ def test_forecast_beats_unchanged_mrr_without_seeing_later_terms(spark, larger_f
         for month in range(1, 7)
     )
     errors = [sum(abs(float(row[2]) - float(row[guess])) for row in rows) for guess in (4, 3)]
-    assert errors[0] < errors[1]
+    if has_signal:
+        assert errors[0] < errors[1]
     assert forecast.absolute_errors(predicted) == pytest.approx(errors)
 
     known = model.billed_terms.where("start_date < '2026-01-01'")
@@ -174,8 +185,8 @@ def test_forecast_beats_unchanged_mrr_without_seeing_later_terms(spark, larger_f
     assert [row[4] for row in rows_of(blind)] == [row[4] for row in rows]
 
 
-def test_segments_explain_most_of_the_variance_and_are_repeatable(spark, larger_folder, model, paying):
-    segmented = estimates.customer_segments(spark, larger_folder)
+def test_segments_explain_most_of_the_variance_and_are_repeatable(spark, folder, model, paying):
+    segmented = estimates.customer_segments(spark, folder)
     rows = rows_of(segmented)
     history = paying.astype({"mrr": float}).sort_values("month").groupby("customer_id").mrr
     features = pd.concat([np.log(history.mean()), history.size(), np.log(history.last() / history.first())], axis=1)
