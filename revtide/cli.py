@@ -20,6 +20,8 @@ from revtide.sources.csv_files import write_export
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 50
+_EXTRACTS_HELP = "folder of users.csv, subscriptions.csv and billing_orders.csv or orders.csv"
+_MONTHS_HELP = "first and last month to report, such as 2023-01:2026-06"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -42,30 +44,30 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="load the CSV extracts, export the three results and check the balance")
     run.set_defaults(command=_run)
-    _add_extract_arguments(run)
+    run.add_argument("extracts", help=_EXTRACTS_HELP)
     run.add_argument("output", help="folder for the exports")
     calendars = run.add_mutually_exclusive_group()
-    calendars.add_argument("--months", type=_calendar, default=DEFAULT_CALENDAR, help="such as 2023-01:2026-06")
+    calendars.add_argument("--months", type=_calendar, default=DEFAULT_CALENDAR, help=_MONTHS_HELP)
     calendars.add_argument("--all-months", action="store_true", help="take the calendar from the subscriptions")
     run.add_argument("--strict", action="store_true", help="fail if a month does not balance")
 
     load = commands.add_parser("load", help="store the CSV extracts as typed Parquet tables")
     load.set_defaults(command=_load)
-    _add_extract_arguments(load)
+    load.add_argument("extracts", help=_EXTRACTS_HELP)
     load.add_argument("tables", help="folder for the tables")
 
     build = commands.add_parser("build", help="store the model's layers as tables, resuming a stopped build")
     build.set_defaults(command=_build)
     build.add_argument("tables", help="folder of the raw Parquet tables")
     build.add_argument("output", help="folder of the build")
-    build.add_argument("--months", type=_calendar, default=DEFAULT_CALENDAR, help="such as 2023-01:2026-06")
+    build.add_argument("--months", type=_calendar, default=DEFAULT_CALENDAR, help=_MONTHS_HELP)
     build.add_argument("--through", choices=LAYERS, default=LAYERS[-1], help="the last layer to build")
 
     query = commands.add_parser("query", help="run one of the ready-made queries")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=catalog(), metavar="name", help="see 'revtide list'")
     query.add_argument("tables", help="folder of the raw Parquet tables")
-    query.add_argument("--months", type=_calendar, help="such as 2023-01:2026-06")
+    query.add_argument("--months", type=_calendar, help=_MONTHS_HELP)
     query.add_argument("--output", help="folder for whatever the query stores")
     query.add_argument("--csv", help="export the whole result as CSV/<name> instead of showing its first rows")
 
@@ -73,16 +75,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_extract_arguments(command: argparse.ArgumentParser) -> None:
-    command.add_argument("extracts", help="folder of users.csv, subscriptions.csv and billing_orders.csv or orders.csv")
-    command.add_argument(
-        "--no-line-breaks",
-        dest="multi_line",
-        action="store_false",
-        help="no field holds a line break, so large files can be read in parallel",
-    )
-
-
 def _calendar(months: str) -> Calendar:
     first, _, last = months.partition(":")
     try:
@@ -94,13 +86,11 @@ def _calendar(months: str) -> Calendar:
 def _run(arguments: argparse.Namespace) -> None:
     calendar = None if arguments.all_months else arguments.months
     spark = create_session(arguments.master)
-    report = run_model(spark, arguments.extracts, arguments.output, calendar, arguments.strict, arguments.multi_line)
-    report.show(truncate=False)
+    run_model(spark, arguments.extracts, arguments.output, calendar, arguments.strict).show(truncate=False)
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    spark = create_session(arguments.master)
-    load_extracts(spark, arguments.extracts, arguments.tables, multi_line=arguments.multi_line)
+    load_extracts(create_session(arguments.master), arguments.extracts, arguments.tables)
 
 
 def _build(arguments: argparse.Namespace) -> None:

@@ -12,10 +12,10 @@ from revtide.functions.money import as_total, total, total_or_zero
 from revtide.joins import balanced_join
 from revtide.months import MONTHS_PER_YEAR, Calendar
 from revtide.operators.movements import transitions
-from revtide.operators.ordered import lower_median
 from revtide.operators.ranges import clip, labelled, monthly_sums, months_inside, on_calendar
 from revtide.operators.staging import TERM_COLUMNS, clean_terms, price_orders, unpack_checkout
 from revtide.operators.timeline import SPAN_MONTHS, identified
+from revtide.ordered import lower_median
 from revtide.sources import schemas
 
 

@@ -11,9 +11,9 @@ from revtide.functions.money import as_total, percent, total, total_or_zero
 from revtide.joins import balanced_join
 from revtide.months import Calendar
 from revtide.operators.movements import transitions
-from revtide.operators.ordered import ranked_values
 from revtide.operators.ranges import each_month, labelled
 from revtide.operators.timeline import BY_CUSTOMER_IN_TIME, SPAN_MONTHS, identified, paying
+from revtide.ordered import ranked_values
 
 
 def spells(spans: DataFrame) -> DataFrame:

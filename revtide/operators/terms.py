@@ -9,8 +9,8 @@ from revtide.functions.columns import named
 from revtide.functions.dates import month_of
 from revtide.functions.money import percent
 from revtide.months import Calendar
-from revtide.operators.ordered import running_totals, slice_evenly
 from revtide.operators.ranges import labelled, on_calendar
+from revtide.ordered import running_totals, slice_evenly
 
 _TERM = ("subscription_id", "customer_id", "start_date", "end_date")
 

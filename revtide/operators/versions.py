@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from revtide.functions.columns import named
-from revtide.operators.ordered import next_value, previous_value, slice_evenly
+from revtide.ordered import next_value, previous_value, slice_evenly
 from revtide.sources import schemas
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -42,6 +42,6 @@ def mark_versions(changes: DataFrame) -> DataFrame:
     state = f"struct({IS_DELETE} AS is_delete, {', '.join(schemas.SUBSCRIPTIONS.names)})"
     compared = previous_value(slice_evenly(changes, [*by, *CHANGE_ORDER]), by, CHANGE_ORDER, state, "state_before")
     opens = f"NOT {IS_DELETE} AND {state} IS DISTINCT FROM state_before"
-    marked = compared.select(*changes.columns, "slice", *named(opens_version=opens))
+    marked = compared.select("*", *named(opens_version=opens))
     ended = next_value(marked, by, CHANGE_ORDER, f"if(opens_version OR {IS_DELETE}, changed_at, NULL)", "valid_to")
     return ended.select(*changes.columns, "opens_version", *named(valid_to="if(opens_version, valid_to, NULL)"))

@@ -2,6 +2,9 @@
 
 A window puts a whole group into one task. Here a group is first cut into consecutive *slices* of its sort
 order. Windows then run inside each slice, and what lies before or after it comes from one summary row per slice.
+
+*Sliced* rows have the columns ``slice``, which rises with the sort order, and ``task``, the number of the task
+that is to work on the slice. There are about as many slices as tasks.
 """
 
 from __future__ import annotations
@@ -19,29 +22,30 @@ _SLICES_PER_DOUBLING = 32
 
 
 def slice_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``slice``: a number that rises with ``order`` and is shared by about one task's worth of rows.
+    """Cut rows into slices of about one task's worth each.
 
     ``order`` must begin with the columns that name a group. The result is stored, because Spark may choose other
     boundaries whenever it plans the partitioning anew.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "slices")
+    ranges = rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    return materialize(ranges, "slices").selectExpr("*", "slice AS task")
 
 
 def running_totals(sliced: DataFrame, by: Sequence[str], order: str, **amounts: str) -> DataFrame:
-    """Add each of ``amounts``, summed over the group's earlier rows, to the result of :func:`slice_evenly`."""
-    inside = {name: f"sum({sql}) {_over_earlier([*by, 'slice'], order)}" for name, sql in amounts.items()}
+    """Add each of ``amounts``, summed over the group's earlier rows, to sliced rows."""
+    inside = {name: f"sum({sql}) {_over_earlier([*by, 'slice', 'task'], order)}" for name, sql in amounts.items()}
     outside = {f"_{name}": f"sum(sum({sql})) {_over_earlier(by, 'slice')}" for name, sql in amounts.items()}
     both = {name: f"coalesce({name}, 0) + coalesce(_{name}, 0)" for name in amounts}
     return _across_slices(sliced, by, inside, outside).withColumns(assigned(**both)).drop(*outside)
 
 
 def previous_value(sliced: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``, the last non-null ``value`` on the group's earlier rows, to the result of :func:`slice_evenly`."""
+    """Add ``name``, the last non-null ``value`` on the group's earlier rows, to sliced rows."""
     return _nearest_value(sliced, by, order, value, name, "ASC")
 
 
 def next_value(sliced: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``, the first non-null ``value`` on the group's later rows, to the result of :func:`slice_evenly`."""
+    """Add ``name``, the first non-null ``value`` on the group's later rows, to sliced rows."""
     return _nearest_value(sliced, by, order, value, name, "DESC")
 
 
@@ -79,7 +83,7 @@ def _nearest_value(
     walk = ", ".join(f"{column} {direction}" for column in order)
     last_met = "max_by" if direction == "ASC" else "min_by"
     at_edge = f"{last_met}({value}, if({value} IS NULL, NULL, struct({', '.join(order)})))"
-    inside = {name: f"last({value}) IGNORE NULLS {_over_earlier([*by, 'slice'], walk)}"}
+    inside = {name: f"last({value}) IGNORE NULLS {_over_earlier([*by, 'slice', 'task'], walk)}"}
     outside = {"_outside": f"last({at_edge}) IGNORE NULLS {_over_earlier(by, f'slice {direction}')}"}
     return _across_slices(sliced, by, inside, outside).withColumn(name, F.coalesce(name, "_outside")).drop("_outside")
 
@@ -92,7 +96,9 @@ def _across_slices(
     summary = sliced.groupBy(*by, "slice").agg(*named(**outside))
     # Only a group that crosses a boundary has anything to carry, so this leaves at most one row per slice.
     carried = F.broadcast(summary.dropna(how="all", subset=list(outside)).select(key.alias("_slice"), *outside))
-    return sliced.withColumns(assigned(**inside)).join(carried, key == F.col("_slice"), "left").drop("_slice")
+    # Hashing so few slices would give some tasks several and others none.
+    placed = sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), "task")
+    return placed.withColumns(assigned(**inside)).join(carried, key == F.col("_slice"), "left").drop("_slice")
 
 
 def _over_earlier(by: Sequence[str], order: str) -> str:

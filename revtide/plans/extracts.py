@@ -20,11 +20,7 @@ _OTHER_FILE_NAMES = {"billing_orders": ["orders"]}
 
 
 def load_extracts(
-    spark: SparkSession,
-    input_folder: str,
-    table_folder: str,
-    extracts: Mapping[str, StructType] = EXTRACTS,
-    multi_line: bool = True,
+    spark: SparkSession, input_folder: str, table_folder: str, extracts: Mapping[str, StructType] = EXTRACTS
 ) -> dict[str, int]:
     """Store each ``<name>.csv`` of ``input_folder`` as ``<name>.parquet`` in ``table_folder``; return the row counts.
 
@@ -34,7 +30,7 @@ def load_extracts(
     if missing := [f"{input_folder}/{name}.csv" for name, path in paths.items() if path is None]:
         raise InputError(f"missing input: {', '.join(missing)}")
     loads = [
-        partial(load_extract, spark, paths[name], schema, table_path(table_folder, name), multi_line)
+        partial(load_extract, spark, paths[name], schema, table_path(table_folder, name))
         for name, schema in extracts.items()
     ]
     return dict(zip(extracts, side_by_side(spark, *loads), strict=True))

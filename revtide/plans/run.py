@@ -55,7 +55,6 @@ def run_model(
     output_folder: str,
     calendar: Calendar | None = DEFAULT_CALENDAR,
     strict: bool = False,
-    multi_line: bool = True,
 ) -> DataFrame:
     """Turn the CSV extracts of ``input_folder`` into the three CSV exports in ``output_folder``.
 
@@ -65,7 +64,7 @@ def run_model(
     """
     tables = temporary_folder(spark, "extracts")
     # The model does not use the time of loading, so an extract need not have it.
-    loaded = load_extracts(spark, input_folder, tables, EXTRACTS | {"billing_orders": schemas.ORDERS}, multi_line)
+    loaded = load_extracts(spark, input_folder, tables, EXTRACTS | {"billing_orders": schemas.ORDERS})
 
     model = RevenueModel.read(spark, tables, calendar) if calendar else RevenueModel.read(spark, tables).unclipped()
     exported = export_results(model_results(model), output_folder)

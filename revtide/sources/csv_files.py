@@ -14,6 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from revtide.errors import ExportError, InputError
 from revtide.functions.columns import named
+from revtide.sources import storage
+from revtide.sources.csv_records import IS_FILLED, read_lines, read_records
 
 log = logging.getLogger(__name__)
 
@@ -21,37 +23,27 @@ _SPARK_ERRORS = (Py4JJavaError, PySparkException)
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the field.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Reading in pieces takes about this many times the work of reading file by file.
+_COST_OF_PIECES = 4
 
 
-def read_extract(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named ``columns`` of a CSV file, or of a folder of parts with one header, as text. Empty fields are null.
 
-    Column order, extra columns and CRLF line ends do not matter. A file whose fields may hold line breaks cannot
-    be split between tasks, so deliver large extracts in parts, or set ``multi_line`` to False if there are none.
+    Column order, extra columns and CRLF line ends do not matter, and quoted fields may hold line breaks.
     """
-    first_line = spark.read.text(path, lineSep="\n").where("value NOT IN ('', '\\r')").first()
+    first_line = read_lines(spark, path).where(IS_FILLED).first()
     if first_line is None:
         raise InputError(f"input {path} has no header")
-    header = next(csv.reader([first_line.value.removesuffix("\r")]))
+    header = next(csv.reader([first_line.value]))
     if missing := [name for name in columns if name not in header]:
         raise InputError(f"input {path} lacks the column {', '.join(missing)}")
-
-    # Spark checks every part against the header, provided that the header's names can serve as a schema.
-    is_checkable = all(header) and len({name.lower() for name in header}) == len(header)
-    names = header if is_checkable else [f"_{position}" for position in range(len(header))]
-    rows = spark.read.csv(
-        path,
-        schema=StructType([StructField(name, StringType()) for name in names]),
-        enforceSchema=not is_checkable,
-        multiLine=multi_line,
-        lineSep="\r\n" if first_line.value.endswith("\r") else "\n",
-        mode="FAILFAST",
-        **_DIALECT,
-    )
+    read = _read_by_pieces if _has_oversized_file(spark, path) else _read_by_files
+    rows = read(spark, path, first_line.value, header)
     return rows.select(*(rows[header.index(name)].alias(name) for name in columns))
 
 
-def load_extract(spark: SparkSession, path: str, schema: StructType, table: str, multi_line: bool = True) -> int:
+def load_extract(spark: SparkSession, path: str, schema: StructType, table: str) -> int:
     """Store an extract as the Parquet ``table`` with the types of ``schema``, and return the number of rows.
 
     Every row is kept. A value that does not fit its column's type is stored as null, with a warning.
@@ -60,7 +52,7 @@ def load_extract(spark: SparkSession, path: str, schema: StructType, table: str,
     misfits = {name: F.count(name) - F.count(value) for name, value in typed.items()}
     seen = Observation()
     try:
-        text = read_extract(spark, path, schema.names, multi_line).observe(seen, *named(_rows="count(*)", **misfits))
+        text = read_extract(spark, path, schema.names).observe(seen, *named(_rows="count(*)", **misfits))
         text.select(*named(**typed)).write.parquet(table, mode="overwrite")
     except (*_SPARK_ERRORS, csv.Error) as error:
         raise InputError(f"input {path} is missing or cannot be read") from error
@@ -92,3 +84,36 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """Read an export back exactly as it was written: an empty field is null, and ``""`` is empty text."""
     # Spark only tells the two apart if its stand-in for null is something other than empty text.
     return spark.read.csv(path, schema, multiLine=True, lineSep="\n", nullValue="\0", mode="FAILFAST", **_DIALECT)
+
+
+def _has_oversized_file(spark: SparkSession, path: str) -> bool:
+    """Whether one file is more than a task's worth, and would take its task longer than reading all in pieces."""
+    task_bytes = spark._jconf.filesMaxPartitionBytes()
+    _, all_bytes = storage.files_and_bytes(spark, path)
+    if all_bytes <= task_bytes:
+        return False
+    largest = spark.read.load(path, format="binaryFile").agg(F.max("length")).first()[0]
+    return largest > max(task_bytes, _COST_OF_PIECES * all_bytes / spark.sparkContext.defaultParallelism)
+
+
+def _read_by_files(spark: SparkSession, path: str, header_line: str, header: Sequence[str]) -> DataFrame:
+    # Spark checks every part against the header, provided that the header's names can serve as a schema.
+    is_checkable = all(header) and len({name.lower() for name in header}) == len(header)
+    names = header if is_checkable else [f"_{position}" for position in range(len(header))]
+    return spark.read.csv(
+        path,
+        schema=StructType([StructField(name, StringType()) for name in names]),
+        enforceSchema=not is_checkable,
+        multiLine=True,
+        lineSep="\r\n" if header_line.endswith("\r") else "\n",
+        mode="FAILFAST",
+        **_DIALECT,
+    )
+
+
+def _read_by_pieces(spark: SparkSession, path: str, header_line: str, header: Sequence[str]) -> DataFrame:
+    is_expected = F.assert_true(F.col("record") == header_line.removesuffix("\r"), "the parts' headers differ")
+    is_data = F.when(F.col("is_header"), is_expected.isNotNull()).otherwise(True)
+    schema = ", ".join(f"_{position} string" for position in range(len(header)))
+    fields = F.from_csv("record", schema, {**_DIALECT, "mode": "FAILFAST"})
+    return read_records(spark, path).where(is_data).select(fields.alias("fields")).select("fields.*")

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtide.sources import schemas, storage
 
-_BYTES_PER_TASK = 128 * 1024 * 1024
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -27,7 +25,7 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     rows = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
     files, size = storage.files_and_bytes(spark, table_path(folder, name))
-    return rows.repartition(cores) if files < cores and size < _BYTES_PER_TASK else rows
+    return rows.repartition(cores) if files < cores and size < spark._jconf.filesMaxPartitionBytes() else rows
 
 
 def read_change_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from revtide import Calendar, joins
+from revtide import Calendar, joins, ordered
 from revtide.frames import small_table
-from revtide.operators import ordered, ranges, staging, terms
+from revtide.operators import ranges, staging, terms
 from tests.support import assert_same_rows, executed_plan, rows_of, setting, subscription, table
 
 DECADE = Calendar("2020-01", "2031-12")

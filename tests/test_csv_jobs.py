@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import logging
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from revtide.frames import small_table
 from revtide.plans.extracts import EXTRACTS, load_extracts
 from revtide.sources import schemas
 from revtide.sources.csv_files import load_extract, read_export, read_extract, write_export
+from revtide.sources.csv_records import read_lines, read_records
 from revtide.sources.tables import read_table
 from tests import worked_example
 from tests.awkward import NAMES, awkward_tables
@@ -39,6 +41,13 @@ def read_csv_parts(folder):
     return rows
 
 
+@pytest.fixture(params=["128m", "2k"])
+def task_size(spark, request):
+    """With the small size, the test files are large enough to be read in pieces."""
+    with setting(spark, "spark.sql.files.maxPartitionBytes", request.param):
+        yield
+
+
 @pytest.fixture
 def extracts(tmp_path):
     folder = tmp_path / "in"
@@ -50,7 +59,7 @@ def extracts(tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_extracts_load_unchanged_except_that_empty_text_is_null(spark, tmp_path, line_end):
+def test_extracts_load_unchanged_except_that_empty_text_is_null(spark, tmp_path, line_end, task_size):
     tables = awkward_tables(seed=2)
     for name, schema in EXTRACTS.items():
         write_csv(tmp_path / f"{name}.csv", schema.names, tables[name], line_end)
@@ -62,18 +71,30 @@ def test_extracts_load_unchanged_except_that_empty_text_is_null(spark, tmp_path,
         assert_same_rows(read_table(spark, str(tmp_path / "tables"), name).collect(), expected)
 
 
-def test_byte_order_marks_blank_lines_and_unnamed_columns_do_no_harm(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('\ufeffb,,x,x,a\n\n1,2,3,4,"5"\n', encoding="utf-8")
-    assert rows_of(read_extract(spark, str(tmp_path / "a.csv"), ["a", "b"])) == [("5", "1")]
+def test_byte_order_marks_blank_lines_and_unnamed_columns_do_no_harm(spark, tmp_path, task_size):
+    (tmp_path / "a.csv").write_text("\ufeffb,,x,x,a\n" + '\n1,2,3,4,"5\n\n6"\n' * 500, encoding="utf-8")
+    assert rows_of(read_extract(spark, str(tmp_path / "a.csv"), ["a", "b"])) == [("5\n\n6", "1")] * 500
 
 
-def test_a_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
-    rows = [(str(number), f'"{number}", again') for number in range(2000)]
-    write_csv(tmp_path / "a.csv", ["a", "b"], rows)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 8000):
-        extract = read_extract(spark, str(tmp_path / "a.csv"), ["a", "b"], multi_line=False)
-        assert extract.selectExpr("spark_partition_id()").distinct().count() > 4
-        assert_same_rows(extract.collect(), rows)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_are_put_together_across_the_tasks_that_read_a_file(spark, tmp_path, line_end):
+    source = random.Random(0)
+    pieces = ["a", "é", ",", '"', "\n", "\r\n", "\r"]
+    rows = [["".join(source.choices(pieces, k=source.randrange(9))) for _ in "ab"] for _ in range(600)]
+    rows.insert(300, ["one field over many tasks", "line\n" * 1000])
+    write_csv(tmp_path / "a.csv", ["a", "b"], rows, line_end)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):
+        assert read_lines(spark, str(tmp_path / "a.csv")).selectExpr("spark_partition_id()").distinct().count() > 10
+        records = read_records(spark, str(tmp_path / "a.csv")).collect()
+    expected = [("b", "extra", "a", True), *((b, "extra", a, False) for a, b in rows)]
+    assert_same_rows([(*next(csv.reader([text])), is_header) for text, is_header in records], expected)
+
+
+@pytest.mark.parametrize("broken", ['1,5" disk', '1,"cut off'])
+def test_a_stray_quote_fails_the_reading_instead_of_swallowing_records(spark, tmp_path, broken):
+    (tmp_path / "a.csv").write_text(f'a,b\n{broken}\n2,"fine"\n')
+    with pytest.raises(Exception, match="stray quote in .*a.csv"):
+        read_records(spark, str(tmp_path / "a.csv")).collect()
 
 
 def test_a_value_of_the_wrong_type_is_loaded_as_null_with_a_warning(spark, tmp_path, caplog):
@@ -146,9 +167,9 @@ def test_an_unreadable_extract_is_named(spark, extracts, tmp_path, content, comp
         run_model(spark, str(extracts), str(tmp_path / "out"))
 
 
-def test_parts_with_different_headers_are_refused(spark, tmp_path):
+def test_parts_with_different_headers_are_refused(spark, tmp_path, task_size):
     (tmp_path / "in").mkdir()
-    write_csv(tmp_path / "in" / "1.csv", schemas.ORDERS.names, [order("o1", "s1", "1")])
+    write_csv(tmp_path / "in" / "1.csv", schemas.ORDERS.names, [order("o1", "s1", "1")] * 100)
     write_csv(tmp_path / "in" / "2.csv", schemas.ORDERS.names[::-1], [order("o2", "s1", "1")[4::-1]])
     with pytest.raises(InputError):
         load_extract(spark, str(tmp_path / "in"), schemas.ORDERS, str(tmp_path / "table"))
