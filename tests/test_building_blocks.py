@@ -143,6 +143,19 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, many_tas
     assert max(rows_per_task) < n_rows / 4
 
 
+def test_a_salted_join_is_whole_after_its_shuffle_output_is_lost_halfway(spark, many_tasks):
+    facts = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 0, id % 50) AS k").repartition(8)
+    salts = {facts.where("k = 0").select(F.xxhash64("k")).first()[0]: 8}
+    ids = joins.salted_join(facts, spark.range(50).selectExpr("id AS k"), ["k"], "inner", salts).select("id").rdd
+
+    context = spark.sparkContext
+    before_the_loss = context.runJob(ids, list, range(4))
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    after_the_loss = context.runJob(ids, list, range(4, 8))
+    assert sorted(row.id for row in before_the_loss + after_the_loss) == list(range(4000))
+
+
 def test_even_keys_are_not_salted(spark):
     facts = spark.range(3_000_000).selectExpr("id AS k")
     assert "_salt" not in executed_plan(joins.balanced_join(facts, facts, ["k"]))
