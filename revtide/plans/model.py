@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtide.months import DEFAULT_CALENDAR, MONTHS_PER_YEAR, Calendar
 from revtide.operators import cohorts, movements, ranges, staging, timeline
-from revtide.sources.tables import read_for_parsing, read_table
+from revtide.sources.tables import read_for_parsing
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +30,8 @@ class RevenueModel:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> RevenueModel:
         """The model over the Parquet tables ``subscriptions`` and ``billing_orders`` in ``folder``."""
-        orders = read_for_parsing(spark, folder, "billing_orders")
-        return cls(read_table(spark, folder, "subscriptions"), orders, calendar)
+        subscriptions, orders = (read_for_parsing(spark, folder, name) for name in ("subscriptions", "billing_orders"))
+        return cls(subscriptions, orders, calendar)
 
     def unclipped(self) -> RevenueModel:
         """The model over a calendar that runs from the earliest billed month to the final churn."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import customers, staging, terms
 from revtide.plans.model import RevenueModel
-from revtide.sources.tables import read_table
+from revtide.sources.tables import read_for_parsing, read_table
 
 
 def customer_spells(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -38,14 +38,18 @@ def signup_conversion(spark: SparkSession, folder: str, calendar: Calendar = DEF
 
 def overlapping_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """The terms that run at the same time as other terms of their customer."""
-    return terms.count_overlaps(staging.clean_terms(read_table(spark, folder, "subscriptions")))
+    return terms.count_overlaps(_read_terms(spark, folder))
 
 
 def renewal_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Every term linked back through its renewals to the original sale."""
-    return terms.renewal_chains(staging.clean_terms(read_table(spark, folder, "subscriptions")))
+    return terms.renewal_chains(_read_terms(spark, folder))
 
 
 def term_renewals(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The share of the terms ending in each month that their customer renews on the day."""
-    return terms.term_renewals(staging.clean_terms(read_table(spark, folder, "subscriptions")), calendar)
+    return terms.term_renewals(_read_terms(spark, folder), calendar)
+
+
+def _read_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.clean_terms(read_for_parsing(spark, folder, "subscriptions"))

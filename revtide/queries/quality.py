@@ -65,7 +65,7 @@ def dropped_orders(
 
 def unbilled_subscriptions(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The subscriptions that have no order and so are missing from every revenue figure."""
-    model = RevenueModel(read_table(spark, folder, "subscriptions"), read_table(spark, folder, "billing_orders"))
+    model = RevenueModel.read(spark, folder, calendar)
     return audits.unbilled_terms(model.terms, model.orders, calendar)
 
 
@@ -92,11 +92,8 @@ def imbalance_trace(spark: SparkSession, folder: str, calendar: Calendar = DEFAU
 
 def mart_reconciliation(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Whether customer MRR, the waterfall and cohort retention agree in each month."""
-    model = RevenueModel.read(spark, folder, calendar)
-    results = model_results(model)
-    return audits.reconcile(
-        results[CUSTOMER_MRR_EXPORT], results[WATERFALL_EXPORT], results[RETENTION_EXPORT], calendar
-    )
+    rows = model_results(RevenueModel.read(spark, folder, calendar))
+    return audits.reconcile(rows[CUSTOMER_MRR_EXPORT], rows[WATERFALL_EXPORT], rows[RETENTION_EXPORT], calendar)
 
 
 def subscription_price_outliers(spark: SparkSession, folder: str) -> DataFrame:

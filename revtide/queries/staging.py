@@ -42,7 +42,7 @@ def licence_floor(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_window(spark: SparkSession, folder: str) -> DataFrame:
     """Every subscription's dates and the first and last month in which it brings MRR."""
-    terms = staging.clean_terms(read_table(spark, folder, "subscriptions"))
+    terms = staging.clean_terms(read_for_parsing(spark, folder, "subscriptions"))
     return terms.select("subscription_id", "start_date", "end_date", *staging.active_window())
 
 

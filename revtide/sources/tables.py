@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """:func:`read_table` for a job that goes on to parse the JSON or CSV text of every row.
+    """:func:`read_table` for a job that goes on to parse the dates, JSON or CSV text of every row.
 
     Parsing costs far more than reading, so a table that one task would read alone is dealt out to all cores.
     Larger tables are left as they are.
@@ -25,7 +25,9 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     rows = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
     files, size = storage.files_and_bytes(spark, table_path(folder, name))
-    return rows.repartition(cores) if files < cores and size < spark._jconf.filesMaxPartitionBytes() else rows
+    if files >= cores or size >= spark._jconf.filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(cores, "_metadata.row_index")
 
 
 def read_change_log(spark: SparkSession, folder: str) -> DataFrame:
