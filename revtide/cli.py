@@ -16,6 +16,7 @@ from revtide.plans.run import run_model
 from revtide.queries import catalog
 from revtide.session import create_session
 from revtide.sources.csv_files import write_export
+from revtide.streaming.launch import JOBS, Launcher
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +72,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="folder for whatever the query stores")
     query.add_argument("--csv", help="export the whole result as CSV/<name> instead of showing its first rows")
 
+    stream = commands.add_parser("stream", help="bring a streaming job's tables up to date with arriving files")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("tables", help="folder of the raw Parquet tables")
+    stream.add_argument("arrivals", help="folder with a subfolder of arriving Parquet files for each raw table")
+    stream.add_argument("output", help="folder for the jobs' tables and checkpoints")
+    stream.add_argument("--months", type=_calendar, default=DEFAULT_CALENDAR, help=_MONTHS_HELP)
+    stream.add_argument("--every", help="keep running and take a batch this often, such as '5 minutes'")
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
 
@@ -115,6 +125,12 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show(_SHOWN_ROWS)
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    folders = arguments.tables, arguments.arrivals, arguments.output
+    launcher = Launcher(create_session(arguments.master), *folders, arguments.months, arguments.every)
+    getattr(launcher, arguments.job)().awaitTermination()
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in catalog().items():
         print(f"{name:28} {inspect.getdoc(query)}")

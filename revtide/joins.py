@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtide.functions.columns import named
+from revtide.sizing import broadcast_bytes, planned_bytes, shuffle_tasks
 
 _SMALL_INPUT_BYTES = 16 * 1024 * 1024
 _PROBE_FRACTION = 0.01
@@ -29,7 +30,7 @@ def balanced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: s
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """Estimate the heaviest keys: the hash of each, with the number of tasks that it should be spread over."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     heaviest = (
         rows.select(F.xxhash64(*key).alias("hash"))
         .sample(fraction=_PROBE_FRACTION, seed=0)
@@ -65,7 +66,7 @@ def sieve(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     The batch is reduced to a bitmap of key hashes, which has a fixed greatest size and so can always be broadcast.
     The larger the batch, the more rows get through for the exact join that follows.
     """
-    return table if _planned_bytes(table) <= _SMALL_INPUT_BYTES else _bitmap_join(table, batch, key, "left_semi")
+    return table if planned_bytes(table) <= _SMALL_INPUT_BYTES else _bitmap_join(table, batch, key, "left_semi")
 
 
 def with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -94,10 +95,4 @@ def _bitmap_join(table: DataFrame, batch: DataFrame, key: str, how: str) -> Data
 
 def _is_harmless(large: DataFrame, lookup: DataFrame) -> bool:
     """Whether a plain join will do: the large side fits any one task, or Spark will broadcast the other."""
-    broadcast_limit = large.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _planned_bytes(large) <= _SMALL_INPUT_BYTES or _planned_bytes(lookup) <= broadcast_limit
-
-
-def _planned_bytes(rows: DataFrame) -> int:
-    """The size that Spark itself plans joins by. It comes from file sizes and costs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return planned_bytes(large) <= _SMALL_INPUT_BYTES or planned_bytes(lookup) <= broadcast_bytes(large.sparkSession)

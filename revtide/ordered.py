@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from revtide.frames import materialize
 from revtide.functions.columns import assigned, named
+from revtide.sizing import shuffle_tasks
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SLICES_PER_DOUBLING = 32
@@ -97,7 +98,7 @@ def _across_slices(
     # Only a group that crosses a boundary has anything to carry, so this leaves at most one row per slice.
     carried = F.broadcast(summary.dropna(how="all", subset=list(outside)).select(key.alias("_slice"), *outside))
     # Hashing so few slices would give some tasks several and others none.
-    placed = sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), "task")
+    placed = sliced.repartitionById(shuffle_tasks(sliced.sparkSession), "task")
     return placed.withColumns(assigned(**inside)).join(carried, key == F.col("_slice"), "left").drop("_slice")
 
 

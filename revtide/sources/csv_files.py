@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from revtide.errors import ExportError, InputError
 from revtide.functions.columns import named
+from revtide.sizing import task_bytes
 from revtide.sources import storage
 from revtide.sources.csv_records import IS_FILLED, read_lines, read_records
 
@@ -88,12 +89,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def _has_oversized_file(spark: SparkSession, path: str) -> bool:
     """Whether one file is more than a task's worth, and would take its task longer than reading all in pieces."""
-    task_bytes = spark._jconf.filesMaxPartitionBytes()
     _, all_bytes = storage.files_and_bytes(spark, path)
-    if all_bytes <= task_bytes:
+    if all_bytes <= task_bytes(spark):
         return False
     largest = spark.read.load(path, format="binaryFile").agg(F.max("length")).first()[0]
-    return largest > max(task_bytes, _COST_OF_PIECES * all_bytes / spark.sparkContext.defaultParallelism)
+    return largest > max(task_bytes(spark), _COST_OF_PIECES * all_bytes / spark.sparkContext.defaultParallelism)
 
 
 def _read_by_files(spark: SparkSession, path: str, header_line: str, header: Sequence[str]) -> DataFrame:

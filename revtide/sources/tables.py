@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revtide.sizing import task_bytes
 from revtide.sources import schemas, storage
 
 
@@ -25,7 +26,7 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     rows = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
     files, size = storage.files_and_bytes(spark, table_path(folder, name))
-    if files >= cores or size >= spark._jconf.filesMaxPartitionBytes():
+    if files >= cores or size >= task_bytes(spark):
         return rows
     return rows.repartition(cores, "_metadata.row_index")
 
