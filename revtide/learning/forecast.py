@@ -33,16 +33,17 @@ class Factors:
     trend_multiple: float = 1.0
 
 
-def outlooks(billed_terms: DataFrame, users: DataFrame, calendar: Calendar, as_of: int, horizon: int) -> DataFrame:
-    """Per country, ``origin`` month up to ``as_of`` and months ``ahead``: what was known, and the ``actual`` MRR."""
+def outlooks(billed_terms: DataFrame, users: DataFrame, history: Calendar, horizon: int) -> DataFrame:
+    """Per country, ``origin`` month of the history and months ``ahead``: what was known, and the ``actual`` MRR."""
+    reach = history.ending(horizon)
     # Adding up by range first leaves a bounded number of rows per customer for the join with the users.
-    per_customer = clip(billed_terms, calendar).groupBy("customer_id", *RANGE).agg(*named(mrr=total("mrr")))
+    per_customer = clip(billed_terms, reach).groupBy("customer_id", *RANGE).agg(*named(mrr=total("mrr")))
     per_country = with_country(per_customer, users).groupBy("country", *RANGE).agg(*named(mrr=total("mrr")))
 
     def level(begun_by: str, running_in: str) -> str:
         return f"if(first_month <= {begun_by} AND last_month >= {running_in}, mrr, NULL)"
 
-    looked_back = f"greatest(origin - {_TREND_MONTHS}, {calendar.first})"
+    looked_back = f"greatest(origin - {_TREND_MONTHS}, {history.first})"
     steps = range(1, horizon + 1)
     levels = {"latest": level("origin", "origin"), "earlier": level(looked_back, looked_back)}
     for ahead in steps:
@@ -50,7 +51,7 @@ def outlooks(billed_terms: DataFrame, users: DataFrame, calendar: Calendar, as_o
         levels[f"actual_{ahead}"] = level(f"origin + {ahead}", f"origin + {ahead}")
     per_step = ", ".join(f"{ahead}, contracted_{ahead}, actual_{ahead}" for ahead in steps)
     return (
-        per_country.selectExpr("*", f"explode(sequence({calendar.first}, {as_of})) AS origin")
+        per_country.selectExpr("*", f"explode(sequence({history.first}, {history.last})) AS origin")
         .groupBy("country", "origin")
         .agg(
             *named(is_present="any(origin BETWEEN first_month AND last_month)"),
@@ -73,7 +74,7 @@ def outlooks(billed_terms: DataFrame, users: DataFrame, calendar: Calendar, as_o
     )
 
 
-def fit(history: DataFrame) -> Factors:
+def fit(past: DataFrame) -> Factors:
     """Weighted least squares over past :func:`outlooks` of all countries, shrunk towards the plain trend.
 
     A country's errors grow with the square root of its MRR, so rows are weighted by the inverse of their MRR.
@@ -81,31 +82,27 @@ def fit(history: DataFrame) -> Factors:
     miss, weight = "(double(actual - latest) - trend)", "(abs(double(latest)) + 1)"
     features = ("expiring", "trend")
     products = [f"coalesce(sum({a} * {b} / {weight}), 0)" for a in features for b in (*features, miss)]
-    equations = np.reshape(history.selectExpr(*products).first(), (len(features), -1))
+    equations = np.reshape(past.selectExpr(*products).first(), (len(features), -1))
     gram, moments = equations[:, :-1], equations[:, -1]
     corrections = np.linalg.solve(gram + np.diag(_SHRINKAGE * np.diag(gram) + 1), moments)
     # Rounding removes the last digits, which depend on the order in which Spark added the rows.
     return Factors(*(round(1 + float(correction), 6) for correction in corrections))
 
 
-def forecast(
-    billed_terms: DataFrame, users: DataFrame, calendar: Calendar, as_of: int, horizon: int = HORIZON
-) -> DataFrame:
-    """``forecast_mrr`` per country for the ``horizon`` months after ``as_of``, from what was known by then.
+def forecast(billed_terms: DataFrame, users: DataFrame, history: Calendar, horizon: int = HORIZON) -> DataFrame:
+    """``forecast_mrr`` per country for the ``horizon`` months after ``history``, from what was known by its end.
 
     ``actual_mrr`` is what all terms show for the month. It is only there to judge the forecast by.
     """
-    if not calendar.first <= as_of <= calendar.last - horizon:
-        raise ValueError("the calendar must hold the month of the forecast and all months that it is for")
-    replayed = materialize(outlooks(billed_terms, users, calendar, as_of, horizon), "outlooks")
-    factors = fit(replayed.where(f"origin - {_TREND_MONTHS} >= {calendar.first} AND origin + ahead <= {as_of}"))
+    replayed = materialize(outlooks(billed_terms, users, history, horizon), "outlooks")
+    factors = fit(replayed.where(f"origin - {_TREND_MONTHS} >= {history.first} AND origin + ahead <= {history.last}"))
     figures = named(
         calendar_month=month_label("origin + ahead"),
         actual_mrr="actual",
         last_known_mrr="latest",
         forecast_mrr=f"double(contracted) + {factors.replaced_share}D * expiring + {factors.trend_multiple}D * trend",
     )
-    return replayed.where(f"origin = {as_of}").select("country", *figures)
+    return replayed.where(f"origin = {history.last}").select("country", *figures)
 
 
 def absolute_errors(forecasts: DataFrame) -> tuple[float, float]:

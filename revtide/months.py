@@ -49,6 +49,10 @@ class Calendar:
     def labels(self) -> list[str]:
         return [to_label(index) for index in range(self.first, self.last + 1)]
 
+    def ending(self, months_later: int) -> Calendar:
+        """The calendar with its end moved; a negative number shortens it."""
+        return Calendar(self.first_month, to_label(self.last + months_later))
+
 
 # The months that are reported unless a caller asks for others.
 DEFAULT_CALENDAR = Calendar("2023-01", "2026-06")

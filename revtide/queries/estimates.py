@@ -51,15 +51,28 @@ def churn_risk_model(spark: SparkSession, folder: str, calendar: Calendar = DEFA
     return scores
 
 
+def revenue_at_risk(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """For those who pay in the last reported month, the risk of being gone in a year and the MRR this puts at stake."""
+    model = RevenueModel.read(spark, folder, calendar)
+    scores = churn_risk.score(model.billed_terms, read_table(spark, folder, "users"), calendar.last)
+    return scores.selectExpr("customer_id", "mrr", "churn_probability", "mrr * churn_probability AS mrr_at_risk")
+
+
 def mrr_forecast(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each country's MRR six months ahead, tested on the last six reported months."""
     model = RevenueModel.read(spark, folder, calendar)
-    as_of = calendar.last - forecast.HORIZON
-    forecasts = forecast.forecast(model.billed_terms, read_table(spark, folder, "users"), calendar, as_of)
+    history = calendar.ending(-forecast.HORIZON)
+    forecasts = forecast.forecast(model.billed_terms, read_table(spark, folder, "users"), history)
     log.info("absolute error of the forecast: %.2f; of unchanged MRR: %.2f", *forecast.absolute_errors(forecasts))
     return forecasts
 
 
+def mrr_outlook(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Each country's forecast MRR for the six months after the last reported one."""
+    model = RevenueModel.read(spark, folder, calendar)
+    return forecast.forecast(model.billed_terms, read_table(spark, folder, "users"), calendar).drop("actual_mrr")
+
+
 def customer_segments(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Customers in five learned segments by size, tenure and growth."""
     segmented = segments.segment_customers(RevenueModel.read(spark, folder, calendar).spans)

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from revtide import RevenueModel
+from revtide import Calendar, RevenueModel
 from revtide.frames import small_table
 from revtide.learning import churn_risk, forecast, intervals, phases, segments
 from revtide.months import to_index, to_label
@@ -58,6 +58,7 @@ def users(spark, folder):
 def test_estimates_cope_with_no_customer_and_with_one(spark, empty_folder, tmp_path, query):
     assert query(spark, empty_folder).collect() == []
     terms, orders = [subscription("s", "A", "2025-06-01", "2026-03-01")], [order("o", "s", "120")]
+    terms.append(subscription("s", "A", "2026-06-01", "2026-07-01"))
     rows = query(spark, write_tables(tmp_path, subscriptions=terms, billing_orders=orders)).collect()
     assert rows
     assert all(np.isfinite(value) for row in rows for value in row if isinstance(value, float))
@@ -181,10 +182,19 @@ def test_forecast_beats_unchanged_mrr_without_seeing_later_terms(spark, folder,
     assert forecast.absolute_errors(predicted) == pytest.approx(errors)
 
     known = model.billed_terms.where("start_date < '2026-01-01'")
-    blind = forecast.forecast(known, users, model.calendar, to_index("2025-12"))
+    blind = forecast.forecast(known, users, Calendar("2023-01", "2025-12"))
     assert [row[4] for row in rows_of(blind)] == [row[4] for row in rows]
 
 
+def test_estimates_for_the_future_are_those_that_were_tested_on_the_past(spark, awkward_folder):
+    outlook = estimates.mrr_outlook(spark, awkward_folder, Calendar("2023-01", "2025-12"))
+    assert rows_of(outlook) == rows_of(estimates.mrr_forecast(spark, awkward_folder).drop("actual_mrr"))
+
+    at_risk = estimates.revenue_at_risk(spark, awkward_folder, Calendar("2023-01", "2025-06"))
+    tested = rows_of(estimates.churn_risk_model(spark, awkward_folder).drop("churned"))
+    assert_same_rows(at_risk.collect(), [(customer, mrr, risk, float(mrr) * risk) for customer, mrr, risk in tested])
+
+
 def test_segments_explain_most_of_the_variance_and_are_repeatable(spark, folder, model, paying):
     segmented = estimates.customer_segments(spark, folder)
     rows = rows_of(segmented)
