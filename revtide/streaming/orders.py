@@ -10,11 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from revtide.frames import adjusted, cached, side_by_side
 from revtide.joins import sieve
 from revtide.operators import billing, staging
+from revtide.session import defaults
 from revtide.sources import schemas
 from revtide.sources.batch_tables import BatchTable, KeyedTable
 from revtide.streaming.job import StreamJob
 
 _COPY_LANES = 64
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the state's rows would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class NetOrderStream(StreamJob):
@@ -47,8 +55,8 @@ class NetOrderStream(StreamJob):
 class OrderDedupStream(StreamJob):
     """Lets each version of an order through once. A redelivery is dropped; a correction differs, and passes.
 
-    A copy may come months later, so the state is kept for good. It holds a digest per version, not the order;
-    use Spark's RocksDB state store for it. Rows without an ``order_id`` all go to ``quarantine``.
+    A copy may come months later, so the state is kept for good. It holds a digest per version, not the order, and
+    lies in RocksDB unless the session names another store. Rows without an ``order_id`` all go to ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -69,7 +77,9 @@ class OrderDedupStream(StreamJob):
             f"pmod(hash(_metadata.file_path, _metadata.row_index), {_COPY_LANES}) AS lane",
         )
         # Copies are first thinned out lane by lane, so that a flood of them does not meet in one task.
-        return self._follow(keyed.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"]), every)
+        first_seen = keyed.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
+        with defaults(orders.sparkSession, _STATE_ON_DISK):
+            return self._follow(first_seen, every)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         with cached(rows):
