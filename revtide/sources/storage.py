@@ -6,6 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,6 +38,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below a path, and their total size."""
     file_system, location = _locate(spark, path)
@@ -71,3 +81,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return own_folder
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new :func:`scratch_folder` that is removed again at the end of a block."""
+    own_folder = temporary_folder(spark, purpose)
+    try:
+        yield own_folder
+    finally:
+        file_system, location = _locate(spark, own_folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
