@@ -2,9 +2,13 @@
 
 A text's *margin* is its log-likelihood under the toxic model less that under the ordinary one, per word. Most n-grams
 are too rare, or too evenly spread, to say anything about the class, and two separate models would drown the few that
-do in their noise. So the models share their counts: at every order, a class departs from the pooled count of an n-gram
-only if a likelihood-ratio test (Dunning, 1993) on the texts that hold it says so. Both discount and back off over the
-same n-grams, and a rare expression is judged by the shorter ones in it.
+do in their noise. So both models are made from pooled counts ``c``, which below the highest order are Kneser-Ney's
+continuation counts, and both back off with the same count ``b``, the discount ``d`` for each word seen after ``h``::
+
+    P(w | h, class) = ((c(h w) - d) * leaning(h w, class) + b(h) * P(w | shorter h, class)) / total(h, class)
+
+The *leaning* is how much more the class uses an n-gram than both together do. An n-gram has its own only if a
+likelihood-ratio test (Dunning, 1993) supports it. A rare expression takes that of the shorter one that it ends in.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,24 +26,27 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revtide.functions.columns import named
 from revtide.llm.arrays import changes, extend_hashes, group_hashes, owners, part_sums, portions
 from revtide.llm.examples import labelled_sample
 from revtide.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
-from revtide.llm.tables import workspace
+from revtide.llm.tables import Store, workspace
 from revtide.llm.texts import PORTION_BYTES, binary_array, flat_bytes, split_words, text_weights, with_text_columns
 
 MAX_TRAINING_TEXTS = 20_000
-MAX_TRAINING_BYTES = 16 * 1024 * 1024
+MAX_TRAINING_BYTES = 20 * 1024 * 1024
 ORDER = 2
 DISCOUNT = 0.75
-# The G statistic from which an n-gram keeps counts of its own in each class; chance reaches it about once in 15,000.
-MIN_EVIDENCE = 16.0
+# The G statistic from which an n-gram has a leaning of its own.
+MIN_EVIDENCE = 7.0
 
+# The test is against odds this many times the usual ones, so that a class's mix of topics and languages fails it.
+_NOTABLE_ODDS = 3.0
+# Every text is scored as if it had this many more words, all unknown, so that the shortest do not sway.
+_NEUTRAL_WORDS = 5
 _CALIBRATION_FOLDS = 5
-_CALIBRATION_PENALTY = 1e-4
+_CALIBRATION_PENALTY = 1e-6
 _START = 1
-_TALLIES = ("ordinary_uses", "toxic_uses", "ordinary_texts", "toxic_texts")
-_NGRAMS = f"n int, key bigint, history bigint, suffix bigint, {', '.join(f'{name} int' for name in _TALLIES)}"
 
 
 class _Order(NamedTuple):
@@ -61,7 +69,7 @@ class ToxicityModel:
         """Every row of ``documents`` with ``toxicity_margin`` and ``toxicity``, which replace columns of those names.
 
         ``toxicity`` is the probability, from 0 to 1, that the whole ``text`` is toxic, and depends on nothing else.
-        A null or wordless text has the margin of a text of unknown words.
+        A null or wordless text is scored like one of unknown words.
         """
         orders, calibration = self.orders, self.calibration
 
@@ -99,7 +107,7 @@ def fit_toxicity(
     with workspace(spark, "toxicity") as store:
         sample = store(labelled_sample(documents, marked, 2, max_texts, max_bytes))
         is_counted = F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) != 0
-        orders = _smooth(_count_ngrams(sample.where(is_counted), order), order, discount, min_evidence)
+        orders = _smooth(_count_ngrams(sample.where(is_counted), order, store), discount, min_evidence)
         never_toxic = OrdinalModel(weights=np.zeros(1), thresholds=np.full(1, np.inf))
         model = ToxicityModel(spark.sparkContext.broadcast([*map(tuple, orders)]), never_toxic)
         tried = model.score(sample.where(~is_counted)).select("toxicity_margin", "label", "weight").toArrow()
@@ -110,110 +118,108 @@ def fit_toxicity(
     return replace(model, calibration=fit_ordinal(_as_rows(margins), 1, classes, 2, importance, _CALIBRATION_PENALTY))
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Each text's number of words, and for every n up to ``order`` the history and the n-gram that end at each word.
+def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each text's number of words, and the hashes of the ``width`` words that end at each word, as columns.
 
     Words are in lower case and end at white space and at ASCII punctuation.
     """
     data, lengths = flat_bytes(pc.utf8_lower(texts))
     blanks = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
     words = split_words(binary_array(data.tobytes().translate(blanks), lengths).view(pa.string()))
-    tokens, is_first = words.vocabulary_hashes()[words.codes], changes(owners(words.lengths))
-    found = [(np.zeros_like(tokens), tokens)]
-    for _ in range(order - 1):
-        histories = np.where(is_first, _START, np.roll(found[-1][1], 1))
-        found.append((histories, extend_hashes(histories, tokens)))
-    return words.lengths, found
+    columns, is_first = [words.vocabulary_hashes()[words.codes]], changes(owners(words.lengths))
+    while len(columns) < width:
+        columns.insert(0, np.where(is_first, _START, np.roll(columns[0], 1)))
+    return words.lengths, columns
 
 
-def _count_ngrams(examples: DataFrame, order: int) -> pa.Table:
-    """Every n-gram of the examples, with how often each class uses it and in how many texts."""
+def _count_ngrams(examples: DataFrame, order: int, store: Store) -> list[pa.Table]:
+    """For each n up to ``order``, the n-grams' words with the numbers of ``ordinary`` and ``toxic`` texts using them.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A text counts only if it is the first of its class with the n-gram after some word. So a passage that many texts
+    copy is one piece of evidence, and so is a line that one text repeats.
+    """
+    names = [f"word_{place}" for place in range(order + 1)]
+
+    def to_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(text_weights(batch["text"]), PORTION_BYTES):
-                yield from _tally(batch[portion], order)
-
-    tallied = examples.select("text", "label").mapInArrow(count, _NGRAMS)
-    sums = [F.sum(name).cast("int").alias(name) for name in _TALLIES]
-    return tallied.groupBy("n", "key", "history", "suffix").agg(*sums).toArrow()
-
-
-def _tally(examples: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:
-    lengths, found = _ngrams(examples["text"], order)
-    texts = owners(lengths)
-    is_toxic = examples["label"].to_numpy()[texts] == 1
-    suffixes = np.zeros(len(texts), np.uint64)
-    for n, (histories, keys) in enumerate(found, 1):
-        groups = group_hashes(keys)
-        is_new = np.empty(len(keys), bool)
-        is_new[groups.order] = changes(keys[groups.order], texts[groups.order])
-        counted = (~is_toxic, is_toxic, is_new & ~is_toxic, is_new & is_toxic)
-        firsts = groups.order[groups.starts]
-        hashes = {"key": keys, "history": histories, "suffix": suffixes}
-        yield pa.record_batch(
-            {"n": np.full(len(firsts), n, np.int32)}
-            | {name: values[firsts].view(np.int64) for name, values in hashes.items()}
-            | {name: groups.reduce(np.add, hit).astype(np.int32) for name, hit in zip(_TALLIES, counted, strict=True)}
-        )
-        suffixes = keys
-
-
-def _smooth(tallies: pa.Table, order: int, discount: float, min_evidence: float) -> list[_Order]:
+                lengths, words = _windows(batch["text"][portion], len(names))
+                sources = batch[portion].drop_columns("text").take(owners(lengths))
+                columns = [*sources.columns, *(hashes.view(np.int64) for hashes in words)]
+                yield pa.record_batch(columns, [*sources.column_names, *names])
+
+    schema = ", ".join(["draw bigint", "label int", *(f"{name} bigint" for name in names)])
+    windows = examples.select("text", "draw", "label").mapInArrow(to_windows, schema)
+    first_uses = store(windows.groupBy(*names, "label").agg(*named(draw="min(draw)")))
+    by_class = named(ordinary="int(count_if(label = 0))", toxic="int(count_if(label = 1))")
+    counts = []
+    for n in range(1, order + 1):
+        uses = first_uses.select(*names[-n:], "label", "draw").repartition(*names[-n:]).distinct()
+        counts.append(uses.groupBy(*names[-n:]).agg(*by_class).toArrow())
+    return counts
+
+
+def _smooth(counts: list[pa.Table], discount: float, min_evidence: float) -> list[_Order]:
     """Interpolated Kneser-Ney for both classes, from single words upwards."""
     orders, probabilities, leanings = [], None, None
-    for n in range(1, order + 1):
-        rows = tallies.filter(pc.field("n") == n)
-        rows = rows.take(np.argsort(_hashes(rows, "key")))
-        keys, histories = _hashes(rows, "key"), group_hashes(_hashes(rows, "history"))
-        uses, texts = np.split(np.stack([rows[name].to_numpy() for name in _TALLIES]).astype(np.float32), 2)
+    for n, rows in enumerate(counts, 1):
+        ngrams = group_hashes(_hash_words(rows, 0, n))
+        histories = group_hashes(_hash_words(rows, 0, n - 1)[ngrams.order])
+        texts = np.stack([rows[name].to_numpy()[ngrams.order] for name in ("ordinary", "toxic")], dtype=np.float32)
 
         if orders:
-            suffixes = np.searchsorted(orders[-1].ngrams, _hashes(rows, "suffix"))
+            suffixes = np.searchsorted(orders[-1].ngrams, _hash_words(rows, 1, n)[ngrams.order])
             lower, inherited = probabilities[:, suffixes], leanings[:, suffixes]
         else:
-            lower, inherited = np.float32(1 / (len(keys) + 1)), np.ones_like(uses)
+            lower, inherited = np.float32(1 / (len(rows) + 1)), np.ones_like(texts)
         leanings = _leanings(texts, inherited, min_evidence)
 
-        pooled = uses.sum(axis=0)
-        if n < order:
-            longer = _hashes(tallies.filter(pc.field("n") == n + 1), "suffix")
-            pooled = np.bincount(np.searchsorted(keys, np.sort(longer)), minlength=len(keys)).astype(np.float32)
-        counts, codes = pooled * leanings, histories.codes()
-        discounts = discount * leanings
-        totals, freed = (np.stack([histories.reduce(np.add, row) for row in values]) for values in (counts, discounts))
-        probabilities = (counts - discounts + freed[:, codes] * lower) / totals[:, codes]
-        orders.append(_Order(keys, _log_ratio(probabilities), histories.keys, _log_ratio(freed / totals)))
+        pooled = texts.sum(axis=0)
+        if n < len(counts):
+            pooled = np.bincount(group_hashes(_hash_words(counts[n], 1, n + 1)).codes()).astype(np.float32)
+        kept, codes = (pooled - discount) * leanings, histories.codes()
+        backoff = histories.reduce(np.add, np.full_like(pooled, discount))
+        totals = np.stack([histories.reduce(np.add, own) for own in kept]) + backoff
+        probabilities = (kept + backoff[codes] * lower) / totals[:, codes]
+        orders.append(_Order(ngrams.keys, _log_ratio(probabilities), histories.keys, _log_ratio(backoff / totals)))
     return orders
 
 
 def _leanings(texts: np.ndarray, inherited: np.ndarray, min_evidence: float) -> np.ndarray:
-    """By what factor each class uses an n-gram more than both do. Without evidence it is that of the shorter n-gram."""
     shares = (texts.sum(axis=1, keepdims=True) + 1) / (texts.sum() + 2)
-    expected = shares * inherited
-    evidence = 2 * (texts * np.log(np.maximum(texts, 1) / (texts.sum(axis=0) * expected))).sum(axis=0)
-    return np.where(evidence >= min_evidence, (texts + expected) / (texts.sum(axis=0) + 1) / shares, inherited)
+    expected, n_texts = shares * inherited, texts.sum(axis=0)
+    observed = (texts + expected) / (n_texts + 1)
+    usual_odds = expected[1] / expected[0]
+    odds = np.clip(observed[1] / observed[0], usual_odds / _NOTABLE_ODDS, usual_odds * _NOTABLE_ODDS)
+    unremarkable = np.stack([n_texts, n_texts * odds]) / (1 + odds)
+    evidence = 2 * (texts * np.log(np.maximum(texts, 1) / unremarkable)).sum(axis=0)
+    return np.where(evidence >= min_evidence, observed / shares, inherited)
 
 
 def _margins(orders: list[_Order], texts: pa.Array) -> np.ndarray:
-    lengths, found = _ngrams(texts, len(orders))
-    ratios = np.zeros(lengths.sum())
-    for order, (histories, keys) in zip(orders, found, strict=True):
-        backed_off = ratios + _look_up(order.histories, order.backoff_ratios, histories, 0)
-        ratios = _look_up(order.ngrams, order.ratios, keys, backed_off)
-    return np.where(lengths > 0, part_sums(ratios, lengths) / np.maximum(lengths, 1), orders[0].backoff_ratios.sum())
+    lengths, words = _windows(texts, len(orders))
+    ratios = neutral = float(orders[0].backoff_ratios.sum())
+    for n, order in enumerate(orders, 1):
+        histories = reduce(extend_hashes, words[-n:-1], np.zeros_like(words[-1]))
+        if n > 1:
+            ratios = ratios + _look_up(order.histories, order.backoff_ratios, histories, 0)
+        ratios = _look_up(order.ngrams, order.ratios, extend_hashes(histories, words[-1]), ratios)
+    return (part_sums(ratios, lengths) + _NEUTRAL_WORDS * neutral) / (lengths + _NEUTRAL_WORDS)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-    if not len(keys):
-        return otherwise
-    groups = group_hashes(wanted)
-    places = (np.searchsorted(keys, groups.keys, "right") - 1)[groups.codes()]
-    return np.where(keys[places] == wanted, values[places], otherwise)
-
-
-def _hashes(rows: pa.Table, name: str) -> np.ndarray:
-    return rows[name].to_numpy().view(np.uint64)
+    found = np.full(len(wanted), otherwise, np.float64)
+    if len(keys):
+        groups = group_hashes(wanted)
+        places = np.searchsorted(keys, groups.keys, "right") - 1
+        known = np.where(keys[places] == groups.keys, values[places], np.nan)[groups.codes()]
+        np.copyto(found, known, where=~np.isnan(known))
+    return found
+
+
+def _hash_words(rows: pa.Table, first: int, end: int) -> np.ndarray:
+    words = (column.to_numpy().view(np.uint64) for column in rows.columns[first:end])
+    return reduce(extend_hashes, words, np.zeros(len(rows), np.uint64))
 
 
 def _log_ratio(by_class: np.ndarray) -> np.ndarray:
