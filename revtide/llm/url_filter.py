@@ -118,11 +118,12 @@ def _apply_rules(urls: DataFrame, rules: DataFrame, store: Store) -> DataFrame:
     ranked = usable.select(_ascii_lower(F.col("host")).alias("domain"), "path", "verdict").selectExpr(
         "domain", "struct(length(domain || path) AS size, verdict, domain || path AS rule, path) AS candidate"
     )
+    deepest = usable.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     domains = (
         urls.select("host")
         .distinct()
         .selectExpr("host", r"split(host, r'\.') AS labels")
-        .selectExpr("host", "labels", "explode(sequence(1, size(labels))) AS depth")
+        .selectExpr("host", "labels", f"explode(sequence(1, least(size(labels), {deepest}))) AS depth")
         .selectExpr("host", "array_join(slice(labels, -depth, depth), '.') AS domain")
     )
     by_host = balanced_join(store(domains), ranked, ["domain"]).groupBy("host")
