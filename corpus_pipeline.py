@@ -29,7 +29,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats 50 bytes or more of an earlier document, and drop documents of which nothing is left."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return remove_repeats(docs).withColumn("n_chars", F.expr("bigint(coalesce(length(text), n_chars))"))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

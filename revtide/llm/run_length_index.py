@@ -133,7 +133,7 @@ def byte_words(data: np.ndarray) -> np.ndarray:
 
 
 def overlapping_cuts(lengths: np.ndarray, step: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths of cuts through consecutive texts, such that any ``overlap + 1`` bytes of a text are in one."""
+    """Starts and lengths of cuts through consecutive texts. Any ``overlap + 1`` bytes of a text are in one cut."""
     n_cuts = np.maximum(-((overlap - lengths) // step), 1)
     texts, skipped = owners(n_cuts), ranges(0, n_cuts) * step
     return offsets(lengths)[texts] + skipped, np.minimum(lengths[texts] - skipped, step + overlap)
