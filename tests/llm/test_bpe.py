@@ -46,7 +46,7 @@ def test_any_texts_encode_as_in_the_library_and_decode_to_themselves(tokenizer,
 
 def test_every_character_is_of_the_same_kind_as_in_the_library(tokenizer, library):
     points = [point for point in [*range(0x33500), *range(0xE0000, 0xE0200), sys.maxunicode] if point >> 11 != 0x1B]
-    texts = ["".join(f"{chr(point)}'s" for point in points[start : start + 500]) for start in range(0, len(points), 500)]
+    texts = ["".join(f"{chr(point)}'s" for point in points[start::500]) for start in range(500)]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == expected_ids(library, texts)
 
 

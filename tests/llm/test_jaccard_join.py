@@ -32,7 +32,8 @@ def brute_force(rows, width, threshold):
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "vocabulary", "slice_shingles"), [(3, 0.9, 2000, 250_000), (5, 0.8, 50, 1000), (1, 0.5, 30, 4000)]
+    ("width", "threshold", "vocabulary", "slice_shingles"),
+    [(3, 0.9, 2000, 250_000), (5, 0.8, 50, 1000), (1, 0.5, 30, 4000)],
 )
 def test_links_and_components_are_those_of_all_pairs(spark, width, threshold, vocabulary, slice_shingles):
     rows = tangled_corpus(width, vocabulary=vocabulary)

@@ -33,7 +33,8 @@ def brute_force(rows, is_held_out, order, prior_weight):
     for doc_id, text in rows:
         found = ngrams(text)
         scores = (sum(math.log10(probability(ngram[-n:])) for ngram in found) for n in (1, order))
-        yield doc_id, is_held_out(doc_id), len(found), sum(ngram[-1:] in counts for ngram in found), len(training), *scores
+        n_known = sum(ngram[-1:] in counts for ngram in found)
+        yield doc_id, is_held_out(doc_id), len(found), n_known, len(training), *scores
 
 
 @pytest.mark.parametrize(("order", "vocabulary"), [(1, 2000), (2, 100), (3, 2000), (4, 6)])

@@ -23,7 +23,7 @@ def brute_force(queries, candidates, k):
         return [(vec_id, vector) for vec_id, vector in whole if sum(x * x for x in vector) < 2**60]
 
     for query_id, query in usable(queries):
-        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in usable(candidates) if vec_id != query_id]
+        scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in usable(candidates) if vec_id != query_id]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 

@@ -49,7 +49,8 @@ def test_links_decide_where_no_rule_does(spark):
     }
     rows = [(n, f"http://{host}/", html) for n, (host, html) in enumerate(links.items())]
     rules = [("allow", "GOOD.test", "/"), ("allow", "bad.test", ""), ("block", "bad.test", ""), (None, "test", "/")]
-    judged = judge_urls(pages(spark, [*rows, rows[4], (None, None, links["fan.test"])]), small_table(spark, rules, RULES))
+    rows += [rows[4], (None, None, links["fan.test"])]
+    judged = judge_urls(pages(spark, rows), small_table(spark, rules, RULES))
     assert rows_of(judged, "page_id", "verdict", "trust", "distrust") == [
         (None, "allow", 0, 0),
         (0, "allow", pytest.approx(1), pytest.approx(0.425 * 0.85, abs=1e-3)),
