@@ -31,12 +31,6 @@ def ends_unclosed(fields: str) -> Column:
     return F.expr(f"element_at({fields}, -1)").rlike(rf'^"{_QUOTED}\z')
 
 
-def is_strictly_quoted(line: str) -> Column:
-    """Whether a line has quotes only around whole fields or doubled inside them. Its last field may stay open."""
-    field = rf'(?:"{_QUOTED}"|[^",]*+)'
-    return F.expr(line).rlike(rf'^(?:{field},)*+(?:{field}\r?|"{_QUOTED})\z')
-
-
 def field_values(fields: str) -> Column:
     """The values of raw fields. Quotes only count where they open the field."""
     return F.transform(F.expr(fields), _unquote)

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import csv
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from revtide.errors import ExportError, InputError
 from revtide.functions.columns import named
-from revtide.sizing import task_bytes
-from revtide.sources import storage
-from revtide.sources.csv_records import IS_FILLED, read_lines, read_records
+from revtide.functions.csv_text import split_fields
+from revtide.sources.csv_records import CsvRecords
 
 log = logging.getLogger(__name__)
 
@@ -24,39 +24,49 @@ _SPARK_ERRORS = (Py4JJavaError, PySparkException)
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the field.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-# Reading in pieces takes about this many times the work of reading file by file.
-_COST_OF_PIECES = 4
 
 
 def read_extract(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named ``columns`` of a CSV file, or of a folder of parts with one header, as text. Empty fields are null.
 
-    Column order, extra columns and CRLF line ends do not matter, and quoted fields may hold line breaks.
+    Column order, extra columns and line ends do not matter, and quoted fields may hold line breaks. The files are
+    checked right away: a missing column, differing headers or a quote that is never closed raise an ``InputError``.
+    A record with too few fields is filled up with nulls. One with too many fails the job that reads it.
     """
-    first_line = read_lines(spark, path).where(IS_FILLED).first()
-    if first_line is None:
-        raise InputError(f"input {path} has no header")
-    header = next(csv.reader([first_line.value]))
+    with _reading(path):
+        records = CsvRecords.of(spark, path)
+        header = next(csv.reader([records.header]))
     if missing := [name for name in columns if name not in header]:
         raise InputError(f"input {path} lacks the column {', '.join(missing)}")
-    read = _read_by_pieces if _has_oversized_file(spark, path) else _read_by_files
-    rows = read(spark, path, first_line.value, header)
-    return rows.select(*(rows[header.index(name)].alias(name) for name in columns))
+
+    schema = ", ".join(f"_{position} string" for position in range(len(header)))
+    fields = F.from_csv("record", f"{schema}, misfit string", {**_DIALECT, "columnNameOfCorruptRecord": "misfit"})
+    has_surplus = F.col("misfit").isNotNull() & (F.size(split_fields("misfit")) > len(header))
+    return (
+        records.read()
+        # A generator keeps the check from being pushed below the parsing, which would then run twice.
+        .select(F.inline(F.array(fields)))
+        .where(F.assert_true(~has_surplus, "a record has more fields than the header").isNull())
+        .select(*(F.col(f"_{header.index(name)}").alias(name) for name in columns))
+    )
 
 
 def load_extract(spark: SparkSession, path: str, schema: StructType, table: str) -> int:
-    """Store an extract as the Parquet ``table`` with the types of ``schema``, and return the number of rows.
+    """:func:`read_extract` followed by :func:`store_extract`."""
+    return store_extract(read_extract(spark, path, schema.names), path, schema, table)
+
+
+def store_extract(text: DataFrame, path: str, schema: StructType, table: str) -> int:
+    """Store what was read from ``path`` as the Parquet ``table`` with the types of ``schema``; returns the row count.
 
     Every row is kept. A value that does not fit its column's type is stored as null, with a warning.
     """
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     misfits = {name: F.count(name) - F.count(value) for name, value in typed.items()}
     seen = Observation()
-    try:
-        text = read_extract(spark, path, schema.names).observe(seen, *named(_rows="count(*)", **misfits))
-        text.select(*named(**typed)).write.parquet(table, mode="overwrite")
-    except (*_SPARK_ERRORS, csv.Error) as error:
-        raise InputError(f"input {path} is missing or cannot be read") from error
+    with _reading(path):
+        observed = text.observe(seen, *named(_rows="count(*)", **misfits))
+        observed.select(*named(**typed)).write.parquet(table, mode="overwrite")
     counts = seen.get
     for name in schema.names:
         if counts[name]:
@@ -87,33 +97,9 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.csv(path, schema, multiLine=True, lineSep="\n", nullValue="\0", mode="FAILFAST", **_DIALECT)
 
 
-def _has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """Whether one file is more than a task's worth, and would take its task longer than reading all in pieces."""
-    _, all_bytes = storage.files_and_bytes(spark, path)
-    if all_bytes <= task_bytes(spark):
-        return False
-    largest = spark.read.load(path, format="binaryFile").agg(F.max("length")).first()[0]
-    return largest > max(task_bytes(spark), _COST_OF_PIECES * all_bytes / spark.sparkContext.defaultParallelism)
-
-
-def _read_by_files(spark: SparkSession, path: str, header_line: str, header: Sequence[str]) -> DataFrame:
-    # Spark checks every part against the header, provided that the header's names can serve as a schema.
-    is_checkable = all(header) and len({name.lower() for name in header}) == len(header)
-    names = header if is_checkable else [f"_{position}" for position in range(len(header))]
-    return spark.read.csv(
-        path,
-        schema=StructType([StructField(name, StringType()) for name in names]),
-        enforceSchema=not is_checkable,
-        multiLine=True,
-        lineSep="\r\n" if header_line.endswith("\r") else "\n",
-        mode="FAILFAST",
-        **_DIALECT,
-    )
-
-
-def _read_by_pieces(spark: SparkSession, path: str, header_line: str, header: Sequence[str]) -> DataFrame:
-    is_expected = F.assert_true(F.col("record") == header_line.removesuffix("\r"), "the parts' headers differ")
-    is_data = F.when(F.col("is_header"), is_expected.isNotNull()).otherwise(True)
-    schema = ", ".join(f"_{position} string" for position in range(len(header)))
-    fields = F.from_csv("record", schema, {**_DIALECT, "mode": "FAILFAST"})
-    return read_records(spark, path).where(is_data).select(fields.alias("fields")).select("fields.*")
+@contextmanager
+def _reading(path: str) -> Iterator[None]:
+    try:
+        yield
+    except (*_SPARK_ERRORS, csv.Error) as error:
+        raise InputError(f"input {path} is missing or cannot be read") from error

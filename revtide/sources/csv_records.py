@@ -1,52 +1,184 @@
-"""Reading one large CSV file with many tasks although its quoted fields hold line breaks.
+"""Splitting CSV files into records with many tasks, although quoted fields may hold line breaks.
 
-Spark gives such a file to a single task, because a line break in the middle of it may or may not end a record.
-In RFC 4180 text it does exactly if the number of quotes before it is even, and that is a running total.
+Spark gives such a file to a single task, because a line break in the middle of it may or may not end a record. Here
+every file, whatever its size, is read as lines in *slices* of a task's worth. A first pass notes how each slice would
+end if it began inside a quoted field, and how if not. Chaining these notes tells how each slice really begins, so the
+second pass can join lines into records where they are. Only a record that crosses two slices is shuffled.
+
+The grammar is that of RFC 4180 with the usual leniency: a quote opens a field only as its first character and is
+ordinary text elsewhere, each record ends in LF or CRLF, and blank lines between records are skipped.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtide.errors import InputError
 from revtide.functions.columns import named
-from revtide.functions.csv_text import is_strictly_quoted
-from revtide.ordered import running_totals
 
-IS_FILLED = r"value NOT IN ('', '\r')"
+# Tasks carry the code that they run, so executors need not have this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_QUOTED = r'(?:[^"]|"")*'
+_UNQUOTED = r'(?:[^",][^,]*)?'
+_ENDS_OPEN = rf'(?:(?:"{_QUOTED}")?{_UNQUOTED},)*"{_QUOTED}'
+# A line that ends inside a quoted field: one that began outside of any, and one that began inside.
+_OPEN_LINES = (rf"^{_ENDS_OPEN}$", rf'^{_QUOTED}(?:"{_UNQUOTED},{_ENDS_OPEN})?$')
+_NOTES = "slice string, ends_open array<boolean>, opens_with_header boolean"
+
+
+@dataclass(frozen=True)
+class CsvRecords:
+    """The ``lines`` of checked CSV files, with their common ``header`` line and what the first pass found out.
+
+    ``header_slices`` hold a file's header. ``continued`` lists the slices that begin inside a quoted field, each with
+    the slice before it.
+    """
+
+    lines: DataFrame
+    header: str
+    header_slices: frozenset[str]
+    continued: dict[str, str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> CsvRecords:
+        """Make the first pass over a file, or a folder of parts with one header. Its notes are one row per slice."""
+        lines = read_lines(spark, path)
+        first_line = lines.where(r"line NOT IN (X'', X'0D')").first()
+        if first_line is None:
+            raise InputError(f"input {path} has no header")
+        header = bytes(first_line.line).removesuffix(b"\r")
+
+        header_slices, continued = set(), {}
+        notes = sorted(lines.mapInArrow(partial(_note_slices, header), _NOTES).collect())
+        for file, slices in groupby(notes, lambda note: note.slice.rpartition("@")[0]):
+            is_open, has_header, previous = False, False, None
+            for name, ends_open, opens_with_header in slices:
+                if not has_header and opens_with_header is not None:
+                    if not opens_with_header:
+                        raise InputError(f"input {file} has another header than the other parts")
+                    has_header = True
+                    header_slices.add(name)
+                if is_open:
+                    continued[name] = previous
+                is_open, previous = ends_open[is_open], name
+            if is_open:
+                raise InputError(f"input {file} ends inside a quoted field")
+        return cls(lines, header.decode(errors="replace"), frozenset(header_slices), continued)
+
+    def read(self) -> DataFrame:
+        """The raw text of every ``record`` below the headers, without its line end."""
+        continued = frozenset(self.continued)
+        records = self.lines.mapInArrow(partial(_whole_records, self.header_slices, continued), "record binary")
+        if continued:
+            records = records.union(self._crossing_records())
+        return records.selectExpr("string(record) AS record")
+
+    def _crossing_records(self) -> DataFrame:
+        """Put together the records that begin in one slice and end in a later one. A slice has two pieces at most."""
+        involved = self.lines.where(F.col("slice").isin(*self.continued, *self.continued.values()))
+        columns = "slice string, begins_record boolean, piece binary"
+        pieces = involved.mapInArrow(partial(_record_pieces, frozenset(self.continued)), columns)
+        number = "count_if(begins_record) OVER (PARTITION BY file ORDER BY slice, begins_record) AS number"
+        joined = r"array_join(sort_array(collect_list(struct(slice, string(piece) AS piece))).piece, '\n')"
+        return (
+            pieces.selectExpr("*", "regexp_replace(slice, '@[0-9]+$', '') AS file")
+            .selectExpr("*", number)
+            .groupBy("file", "number")
+            .agg(*named(record=rf"binary(regexp_replace({joined}, r'\r\z', ''))"))
+            .select("record")
+        )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines as ``value``. Only a line feed ends one, so carriage returns stay."""
-    return spark.read.text(path, lineSep="\n")
+    """The bytes of each ``line``, and its ``slice``, whose names sort in file order. Only a line feed ends a line."""
+    name = "_metadata.file_path || '@' || lpad(_metadata.file_block_start, 16, '0')"
+    return spark.read.text(path, lineSep="\n").select(*named(slice=name, line="binary(value)"))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The raw text of every ``record`` without its line end, and whether it ``is_header``, its file's first.
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.Array]]]:
+    """Each slice of a task with its lines, some at a time."""
 
-    A stray quote would join records that do not belong together, so it fails the job that reads them.
-    """
-    lines = read_lines(spark, path).select(
-        "value",
-        *named(
-            file="_metadata.file_path",
-            slice="_metadata.file_block_start",
-            task="spark_partition_id()",
-            line="monotonically_increasing_id()",
-            odd="""(length(value) - length(replace(value, '"'))) % 2""",
-        ),
-    )
-    counted = running_totals(lines, ["file"], "line", odd_before="odd", filled_before=f"int({IS_FILLED})")
-    is_whole = "odd = 0 AND odd_before % 2 = 0"
-
-    is_sound = is_strictly_quoted("""if(odd_before % 2 = 1, concat('"', value), value)""")
-    piece = F.when(is_sound, F.col("value")).otherwise(F.raise_error(F.expr("concat('stray quote in ', file)")))
-    in_order = "sort_array(collect_list(struct(slice, line, value))).value"
-    joined = (
-        counted.where(f"NOT ({is_whole})")
-        .withColumn("value", piece)
-        .groupBy("file", F.expr("odd_before DIV 2"))
-        .agg(*named(value=rf"array_join({in_order}, '\n')", filled_before="min(filled_before)"))
+    def runs() -> Iterator[tuple[str, pa.Array]]:
+        for batch in batches:
+            for start, end in pairwise([0, *pc.run_end_encode(batch["slice"]).run_ends.to_pylist()]):
+                yield batch["slice"][start].as_py(), batch["line"][start:end]
+
+    return ((name, map(itemgetter(1), parts)) for name, parts in groupby(runs(), itemgetter(0)))
+
+
+def _open_after(lines: pa.Array) -> np.ndarray:
+    """Whether each line ends inside a quoted field: in row 0 if the first began outside of one, in row 1 if inside."""
+    from_outside, from_inside = (
+        pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False) for pattern in _OPEN_LINES
     )
-    record = named(record=r"regexp_replace(value, r'\r\z', '')", is_header="filled_before = 0")
-    return counted.where(f"{is_whole} AND {IS_FILLED}").select(*record).union(joined.select(*record))
+    # A line either settles the state whatever it was, or passes it on, or turns it around.
+    turned = np.logical_xor.accumulate(from_outside & ~from_inside)
+    settled_at = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
+    return np.where(settled_at >= 0, (from_outside ^ turned)[settled_at], [[False], [True]]) ^ turned
+
+
+def _filled(records: pa.Array) -> pa.Array:
+    """Records without a final carriage return, and without the blank ones."""
+    bare = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
+    return bare.filter(pc.not_equal(bare, b""))
+
+
+def _note_slices(header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, parts in _slices(batches):
+        ends_open, opens_with_header = [False, True], None
+        for lines in parts:
+            if opens_with_header is None and len(filled := _filled(lines)):
+                opens_with_header = filled[0].as_py() == header
+            last = _open_after(lines)[:, -1].tolist()
+            ends_open = [last[is_open] for is_open in ends_open]
+        is_header = pa.array([opens_with_header], pa.bool_())
+        yield pa.record_batch({"slice": [name], "ends_open": [ends_open], "opens_with_header": is_header})
+
+
+def _join_lines(parts: Iterator[pa.Array], is_open: bool) -> Iterator[tuple[str, pa.Array]]:
+    """A slice's ``whole`` records, and the ``end`` and the ``beginning`` of those that it shares with others."""
+    is_continuing, pending = is_open, []
+    for lines in parts:
+        open_after = _open_after(lines)[int(is_open)]
+        is_open, ends = open_after[-1], np.flatnonzero(~open_after) + 1 + sum(map(len, pending))
+        pending.append(lines)
+        if len(ends):
+            held = pa.concat_arrays(pending)
+            records = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), held), b"\n")
+            if is_continuing:
+                yield "end", records[:1]
+            yield "whole", records[int(is_continuing) :]
+            is_continuing, pending = False, [held[ends[-1] :]]
+    if is_open:
+        yield "end" if is_continuing else "beginning", pa.array([b"\n".join(pa.concat_arrays(pending).to_pylist())])
+
+
+def _whole_records(
+    header_slices: frozenset[str], continued: frozenset[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for name, parts in _slices(batches):
+        awaits_header = name in header_slices
+        for kind, records in _join_lines(parts, name in continued):
+            if kind == "whole" and len(filled := _filled(records)):
+                yield pa.record_batch({"record": filled[int(awaits_header) :]})
+                awaits_header = False
+
+
+def _record_pieces(continued: frozenset[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, parts in _slices(batches):
+        for kind, piece in _join_lines(parts, name in continued):
+            if kind != "whole":
+                yield pa.record_batch({"slice": [name], "begins_record": [kind == "beginning"], "piece": piece})

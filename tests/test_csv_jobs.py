@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import io
 import logging
 import random
 from decimal import Decimal
@@ -17,11 +18,11 @@ from revtide.frames import small_table
 from revtide.plans.extracts import EXTRACTS, load_extracts
 from revtide.sources import schemas
 from revtide.sources.csv_files import load_extract, read_export, read_extract, write_export
-from revtide.sources.csv_records import read_lines, read_records
+from revtide.sources.csv_records import read_lines
 from revtide.sources.tables import read_table
 from tests import worked_example
 from tests.awkward import NAMES, awkward_tables
-from tests.support import assert_same_rows, order, rows_of, setting, subscription
+from tests.support import assert_same_rows, executed_plan, order, rows_of, setting, subscription
 
 
 def write_csv(path, names, rows, line_end="\r\n"):
@@ -85,16 +86,43 @@ def test_records_are_put_together_across_the_tasks_that_read_a_file(spark, tmp_p
     write_csv(tmp_path / "a.csv", ["a", "b"], rows, line_end)
     with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):
         assert read_lines(spark, str(tmp_path / "a.csv")).selectExpr("spark_partition_id()").distinct().count() > 10
-        records = read_records(spark, str(tmp_path / "a.csv")).collect()
-    expected = [("b", "extra", "a", True), *((b, "extra", a, False) for a, b in rows)]
-    assert_same_rows([(*next(csv.reader([text])), is_header) for text, is_header in records], expected)
-
-
-@pytest.mark.parametrize("broken", ['1,5" disk', '1,"cut off'])
-def test_a_stray_quote_fails_the_reading_instead_of_swallowing_records(spark, tmp_path, broken):
-    (tmp_path / "a.csv").write_text(f'a,b\n{broken}\n2,"fine"\n')
-    with pytest.raises(Exception, match="stray quote in .*a.csv"):
-        read_records(spark, str(tmp_path / "a.csv")).collect()
+        records = read_extract(spark, str(tmp_path / "a.csv"), ["a", "b"]).collect()
+    assert_same_rows(records, [(a or None, b or None) for a, b in rows])
+
+
+@pytest.mark.parametrize("task_bytes", ["128m", "1000", "211"])
+def test_any_text_is_read_as_by_pythons_csv_module_however_it_is_split(spark, tmp_path, task_bytes):
+    source = random.Random(1)
+    fields = ["", "a", '5" disk', 'disk 5"', '""', '"x,y"', '"x\n,""\r\n\n"', '"\n"', '",\n,"', '"""\n"""']
+    records = [",".join(["x", *source.choices(fields, k=source.randrange(3))]) for _ in range(400)]
+    parts = ["".join(line + source.choice(["\n", "\r\n", "\n\r\n"]) for line in ["a,b,c", *records]) for _ in range(2)]
+    (tmp_path / "1.csv").write_bytes(parts[0].rstrip().encode())
+    (tmp_path / "2.csv").write_bytes(b"\n" * 1500 + parts[1].encode())
+    rows = [row for part in parts for row in list(csv.reader(io.StringIO(part, newline="")))[1:] if row]
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", task_bytes),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7),
+    ):
+        read = read_extract(spark, str(tmp_path), ["a", "b", "c"]).collect()
+    assert_same_rows(read, [[field or None for field in [*row, "", ""][:3]] for row in rows])
+
+
+def test_records_inside_one_task_are_not_shuffled(spark, tmp_path, task_size):
+    (tmp_path / "a.csv").write_text("a,b\n" + '1,"x,y"\n' * 2000)
+    assert "Exchange" not in executed_plan(read_extract(spark, str(tmp_path / "a.csv"), ["a", "b"]))
+
+
+def test_an_unclosed_quote_is_named_and_earlier_results_stay(spark, extracts, tmp_path, task_size):
+    (tmp_path / "out" / "mrr_movements").mkdir(parents=True)
+    (tmp_path / "out" / "users.parquet").mkdir()
+    for earlier in (tmp_path / "out").iterdir():
+        (earlier / "part-0").write_text("earlier")
+    with open(extracts / "subscriptions.csv", "a") as file:
+        file.write('2025-01-01,2024-01-01,1,Team,A,extra,"s98\n' + "2025-01-01,2024-01-01,1,Team,A,extra,s99\n" * 200)
+    for job in (run_model, load_extracts):
+        with pytest.raises(InputError, match="subscriptions.csv ends inside a quoted field"):
+            job(spark, str(extracts), str(tmp_path / "out"))
+    assert [part.read_text() for part in (tmp_path / "out").glob("*/*")] == ["earlier"] * 2
 
 
 def test_a_value_of_the_wrong_type_is_loaded_as_null_with_a_warning(spark, tmp_path, caplog):
