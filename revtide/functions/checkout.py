@@ -11,20 +11,26 @@ from revtide.functions.money import RATE
 _FIELDS = "struct<currency: string, exchange_rate: string, tax_percentage: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?\z"
+# Spark reads an unquoted fraction as a double, so one with more digits than a double holds is put in quotes first.
+_LONG_NUMBER = r'("(?:exchange_rate|tax_percentage)"\s*:\s*)(-?(?=[\d.]{17})(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 
 def parse_checkout(text: str) -> Column:
-    """Parse the text as the first element of a JSON array that ends in ``null``; see :func:`checkout_object`.
+    """Parse the text as the first element of a JSON array that ends in a marker; see :func:`checkout_object`.
 
     ``from_json`` ignores whatever follows the first value and gives the same result for a broken document as
-    for ``{}``. Inside the array, anything but a single value either fails or displaces the closing ``null``.
+    for ``{}``. Inside the array, anything but a single value either fails or displaces the marker. That is the
+    text's own hash, so no text can close the array with it.
     """
-    return F.from_json(F.expr(f"concat('[', {text}, ',null]')"), f"array<{_FIELDS}>", _STRICT_JSON)
+    exact = f"""regexp_replace({text}, r'{_LONG_NUMBER}', '$1"$2"')"""
+    wrapped = f"""concat('[', {exact}, ',{{"currency":"', xxhash64({text}), '"}}]')"""
+    return F.from_json(F.expr(wrapped), f"array<{_FIELDS}>", _STRICT_JSON)
 
 
-def checkout_object(parsed: str) -> Column:
-    """The fields found by :func:`parse_checkout`, or null unless the text was exactly one JSON object."""
-    return F.expr(f"CASE WHEN size({parsed}) = 2 AND get({parsed}, 1) IS NULL THEN get({parsed}, 0) END")
+def checkout_object(parsed: str, text: str) -> Column:
+    """The fields that :func:`parse_checkout` found in ``text``, or null unless that was exactly one JSON object."""
+    is_alone = f"size({parsed}) = 2 AND get({parsed}, 1).currency = string(xxhash64({text}))"
+    return F.expr(f"CASE WHEN {is_alone} THEN get({parsed}, 0) END")
 
 
 def json_rate(text: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from revtide.functions.checkout import checkout_object, json_rate, parse_checkout
 from revtide.functions.cleaning import floor_licenses, tidy_plan
@@ -13,6 +14,7 @@ from revtide.functions.dates import month_index, month_label, month_of, utc_day
 from revtide.functions.money import monthly_share, net_in_eur, net_of_tax, total
 from revtide.joins import balanced_join
 from revtide.months import MONTHS_PER_YEAR
+from revtide.sources import schemas
 
 NET_ORDER_COLUMNS = (
     "order_id",
@@ -42,7 +44,7 @@ def unpack_checkout(orders: DataFrame) -> DataFrame:
     )
     return (
         orders.withColumn("_checkout", parse_checkout("checkout_metadata"))
-        .withColumn("_checkout", checkout_object("_checkout"))
+        .withColumn("_checkout", checkout_object("_checkout", "checkout_metadata"))
         .withColumns(fields)
         .drop("_checkout")
     )
@@ -58,6 +60,11 @@ def price_orders(orders: DataFrame, months_per_order: int = MONTHS_PER_YEAR) ->
     return with_mrr(unpack_checkout(orders).withColumns(prices), months_per_order)
 
 
+def order_digest() -> Column:
+    """The SHA-256 of a raw order's values. It stands in for them wherever exact copies are looked for."""
+    return F.expr(f"unhex(sha2(to_json(struct({', '.join(schemas.ORDERS.names)})), 256))")
+
+
 def with_mrr(net_orders: DataFrame, months_per_order: int = MONTHS_PER_YEAR) -> DataFrame:
     """Add each order's ``mrr``. An order is taken to pay for ``months_per_order`` months, whatever its term."""
     return net_orders.withColumn("mrr", monthly_share("net_eur", months_per_order))

@@ -129,6 +129,8 @@ def test_checkout_reads_top_level_keys_only(spark):
         '{"exchange_rate": true, "tax_percentage": [0]}': (True, None, None, None),
         '{"currency": "A", "currency": "A"}': (True, "A", None, 0),
         "{}": (True, None, None, 0),
+        '{"exchange_rate": 1.00000049999999999999, "tax_percentage" :4999999999999999999.9e-25}': (True, None, 1, 0),
+        '{"exchange_rate": "1.00000049999999999999"}': (True, None, 1, 0),
     }
     assert unpack(spark, expected) == expected
 
@@ -137,4 +139,5 @@ def test_anything_but_one_json_object_has_no_keys(spark):
     rate = '{"exchange_rate": 1}'
     broken = [None, "", "null", "1", '"text"', "timeout", f"[{rate}]", rate[:-1], f"{rate} x", f"{rate}]"]
     broken += [rate + rate, f"{rate},{rate}", f"{rate},null", rate.replace('"', "'"), '{"exchange_rate": NaN}']
+    broken += [f"{rate},null] junk", rate + ',{"currency":"0"}]', '{"exchange_rate": 01.00000049999999999999}']
     assert unpack(spark, broken) == dict.fromkeys(broken, (False, None, None, 0))
