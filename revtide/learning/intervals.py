@@ -2,63 +2,62 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from revtide.functions.columns import named
 from revtide.functions.dates import month_label
 from revtide.functions.money import percent
 
-MAX_UNITS = 1_024
-REPLICATES = 1_000
+REPLICATES = 1_500
 
-_REPLICATES_PER_CHUNK = 100
+_KEPT_SHARE = 1 / 3
+# A Poisson variable of mean 1 exceeds this about once in 10^14 draws.
+_MAX_WEIGHT = 15
 
 
 def retention_intervals(
-    outcomes: DataFrame,
-    confidence: float = 0.9,
-    replicates: int = REPLICATES,
-    max_units: int = MAX_UNITS,
-    seed: int = 0,
+    outcomes: DataFrame, confidence: float = 0.9, replicates: int = REPLICATES, seed: int = 0
 ) -> DataFrame:
     """Each cohort's MRR retention with a percentile interval; ``outcomes`` comes from ``cohorts.renewal_outcomes``.
 
-    A cohort of up to ``max_units`` customers is resampled customer by customer. A larger one is first added up
-    into that many random buckets, and the buckets are resampled: their sums vary as the customers' do, and the
-    cost no longer depends on the cohort's size (Chamandy et al., "Estimating Uncertainty for Massive Data
-    Streams", 2012). Draws are hashes, so the same input gives the same interval.
+    In every replicate, each customer is drawn a Poisson number of times, so the replicates are plain sums that tasks
+    add up where the customers are. Given that the draws total the cohort's size, they are exactly draws with
+    replacement; the interval is therefore read from the third of the replicates whose totals come closest. Draws are
+    hashes, so the same input gives the same interval.
     """
-    # One row per cohort, so at most one per calendar month.
-    sizes = F.broadcast(outcomes.groupBy("cohort").agg(*named(cohort_size="count(*)")))
-    scattered = f"xxhash64({seed}, customer_id)"
-    unit = f"if(cohort_size <= {max_units}, {scattered}, pmod({scattered}, {max_units}))"
-    cohorts = (
-        outcomes.join(sizes, "cohort")
-        .groupBy("cohort", "cohort_size", *named(unit=unit))
-        .agg(*named(joined="sum(mrr_joined)", renewed="sum(mrr_renewed)"))
-        .groupBy("cohort", "cohort_size")
-        .agg(
-            *named(
-                retention_pct=percent("sum(renewed)", "sum(joined)"),
-                units="sort_array(collect_list(struct(double(joined) AS joined, double(renewed) AS renewed)))",
-            )
-        )
-    )
-
-    described = ["cohort", "cohort_size", "retention_pct"]
-    chunk = _REPLICATES_PER_CHUNK
+    # Whole cents add up exactly in doubles, in any order. Replicate 0 is the cohort as it is.
+    amounts = named(joined="double(100 * mrr_joined)", renewed="double(100 * mrr_renewed)")
+    pct = percent("sum(weight * renewed)", "sum(weight * joined)")
     resampled = (
-        cohorts.selectExpr(*described, "units.joined", "units.renewed")
-        .selectExpr("*", f"explode(sequence(1, {replicates}, {chunk})) AS chunk")
-        .repartition(outcomes.sparkSession.sparkContext.defaultParallelism, "cohort", "chunk")
-        .selectExpr("*", f"explode(sequence(chunk, least(chunk + {chunk - 1}, {replicates}))) AS replicate")
-        .selectExpr("*", "explode(sequence(1, size(joined))) AS draw")
-        .selectExpr("*", f"int(pmod(xxhash64({seed}, cohort, replicate, draw), size(joined))) AS drawn")
-        .groupBy(*described, "chunk", "replicate")
-        .agg(*named(pct=percent("sum(renewed[drawn])", "sum(joined[drawn])")))
+        outcomes.select("cohort", *amounts, *named(customer=f"xxhash64({seed}, customer_id)"))
+        .repartition(outcomes.sparkSession.sparkContext.defaultParallelism, "customer")
+        .selectExpr("*", f"explode(sequence(0, {replicates})) AS replicate")
+        .selectExpr("*", "xxhash64(customer, replicate) AS draw")
+        .selectExpr("*", f"if(replicate = 0, 1, {_poisson('draw')}) AS weight")
+        .groupBy("cohort", "replicate")
+        .agg(*named(n_drawn="sum(weight)", pct=pct))
     )
+
+    def observed(figure: str) -> str:
+        return f"max(if(replicate = 0, {figure}, NULL)) OVER (PARTITION BY cohort)"
+
     tail = (1 - confidence) / 2
-    bounds = named(low_pct=f"percentile(pct, {tail}D)", high_pct=f"percentile(pct, {1 - tail}D)")
-    intervals = resampled.groupBy(*described).agg(*bounds)
-    return intervals.withColumn("cohort", month_label("cohort")).withColumnRenamed("cohort", "cohort_month")
+    return (
+        resampled.select("*", *named(cohort_size=observed("n_drawn"), retention_pct=observed("pct")))
+        .selectExpr("*", "percent_rank() OVER (PARTITION BY cohort ORDER BY abs(n_drawn - cohort_size)) AS distance")
+        .where(f"distance <= {_KEPT_SHARE}")
+        .groupBy("cohort", "cohort_size", "retention_pct")
+        .agg(*named(low_pct=f"percentile(pct, {tail}D)", high_pct=f"percentile(pct, {1 - tail}D)"))
+        .withColumn("cohort", month_label("cohort"))
+        .withColumnRenamed("cohort", "cohort_month")
+    )
+
+
+def _poisson(draw: str) -> str:
+    """SQL that turns a 64-bit hash into a Poisson variable of mean 1."""
+    cumulated = accumulate(math.exp(-1) / math.factorial(weight) for weight in range(_MAX_WEIGHT))
+    cases = (f"WHEN {draw} < {int((share - 0.5) * 2**64)}L THEN {weight}" for weight, share in enumerate(cumulated))
+    return f"CASE {' '.join(cases)} ELSE {_MAX_WEIGHT} END"
