@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtide.frames import materialize, small_table
+from revtide.frames import materialize, small_table, union_all
 from revtide.functions.columns import assigned, named
 from revtide.functions.dates import month_label
 from revtide.functions.money import percent, total
@@ -19,14 +19,15 @@ from revtide.months import Calendar
 from revtide.operators.breakdowns import with_country
 from revtide.operators.movements import transitions
 from revtide.operators.ranges import RANGE, monthly_sums, on_calendar
-from revtide.operators.timeline import plan_list, with_cohort
+from revtide.operators.timeline import customer_spans, term_revenue, with_cohort
 
 MIN_PHASE_MONTHS = 3
 
 # Percent a month: MRR that moves by less is level, and MRR that grows by more doubles within a year.
 _LEVEL_PCT, _RAPID_PCT = 0.5, 6.0
-# In a renewal cliff, MRR is lost this many times as fast as before, and as at an ordinary rate of loss.
-_CLIFF_FACTOR, _ORDINARY_LOSS_PCT = 1.5, 1.0
+# When losses jump, MRR is lost this many times as fast as before, and as at an ordinary rate of loss.
+_JUMP_FACTOR, _ORDINARY_LOSS_PCT = 1.5, 1.0
+_JUMPS_IN_LOSSES = ("renewal_cliff", "masked_losses")
 _PHASE_COLUMNS = """
     phase_no int, kind string, first_month int, last_month int, opening_mrr decimal(28, 2), closing_mrr decimal(28, 2),
     monthly_growth_pct double, monthly_loss_pct double, holds_peak boolean
@@ -55,28 +56,28 @@ class Phase(NamedTuple):
     holds_peak: bool
 
 
-def growth_phases(spans: DataFrame, users: DataFrame, calendar: Calendar, top: int = 3) -> DataFrame:
+def growth_phases(billed_terms: DataFrame, users: DataFrame, calendar: Calendar, top: int = 3) -> DataFrame:
     """The phases of the history, each with the ``top`` segments behind it in every ``dimension``.
 
-    ``kind`` is ``rapid_growth``, ``growth``, ``peak``, ``plateau``, ``decline`` or ``renewal_cliff``: a jump in losses,
-    even one that new sales make up for. Segments are ranked by the MRR that they lost in a cliff, and otherwise by
-    their change in the phase's direction; ``share_pct`` is their part of that figure. The calendar's first month
-    holds all earlier sales, so it only opens the first phase.
+    ``kind`` is ``rapid_growth``, ``growth``, ``peak``, ``plateau`` or ``decline``, unless losses jump. Then it is
+    ``renewal_cliff`` if MRR falls, and ``masked_losses`` if new sales make up for them. Segments are ranked by the MRR
+    that they lost in those two, and otherwise by their change in the phase's direction; ``share_pct`` is their part of
+    that figure. The calendar's first month holds all earlier sales, so it only opens the first phase.
     """
-    history = materialize(segment_history(spans, users, calendar), "history")
+    history = materialize(segment_history(billed_terms, users, calendar), "history")
     totals = history.where("dimension = 'country'").groupBy("month").agg(*named(mrr="sum(mrr)", lost="sum(lost)"))
     months = sorted(on_calendar(totals, calendar).collect())
     phases = find_phases(calendar.first, [row.mrr for row in months], [row.lost for row in months])
 
     # Every phase with its months and the month before them: little more than one row per calendar month.
-    described = small_table(spans.sparkSession, phases, _PHASE_COLUMNS)
+    described = small_table(history.sparkSession, phases, _PHASE_COLUMNS)
     phase_months = F.broadcast(described.selectExpr("*", "explode(sequence(first_month - 1, last_month)) AS month"))
     contributions = named(
         mrr_change=total("CASE month WHEN last_month THEN mrr WHEN first_month - 1 THEN -mrr ELSE 0 END"),
         lost_mrr=total("if(month >= first_month, -lost, 0)"),
     )
-    push = """CASE
-        WHEN kind = 'renewal_cliff' THEN -lost_mrr WHEN closing_mrr < opening_mrr THEN -mrr_change ELSE mrr_change
+    push = f"""CASE
+        WHEN kind IN {_JUMPS_IN_LOSSES} THEN -lost_mrr WHEN closing_mrr < opening_mrr THEN -mrr_change ELSE mrr_change
     END"""
     among_peers = "PARTITION BY phase_no, dimension"
     standing = named(
@@ -98,18 +99,34 @@ def growth_phases(spans: DataFrame, users: DataFrame, calendar: Calendar, top: i
     )
 
 
-def segment_history(spans: DataFrame, users: DataFrame, calendar: Calendar) -> DataFrame:
-    """Closing ``mrr`` and ``lost`` MRR per ``month`` of every cohort, plan combination and country."""
-    steps = transitions(with_cohort(with_country(spans, users)), calendar).withColumns(
-        assigned(cohort=month_label("cohort"), plans=plan_list("if(movement = 'lost', plans_start, plans_end)"))
+def segment_history(billed_terms: DataFrame, users: DataFrame, calendar: Calendar) -> DataFrame:
+    """Closing ``mrr`` and ``lost`` MRR per ``month`` of every cohort, plan and country.
+
+    Each term counts towards its own plan, and MRR is lost only with the whole customer, not by a change of plans.
+    The null customer is never lost and belongs to no cohort.
+    """
+    revenue = term_revenue(billed_terms, calendar).groupBy("customer_id", *RANGE, "plans").agg(*named(mrr=total("mrr")))
+    revenue = materialize(revenue, "revenue")
+    spans = customer_spans(revenue)
+    is_lost = "movement = 'lost' AND customer_id IS NOT NULL"
+
+    steps = transitions(with_cohort(with_country(spans, users)), calendar)
+    by_customer = steps.withColumn("cohort", month_label("if(customer_id IS NULL, NULL, cohort)")).selectExpr(
+        *RANGE,
+        "mrr_end AS mrr",
+        f"if({is_lost}, mrr_start, 0) AS lost",
+        "stack(2, 'cohort', cohort, 'country', country) AS (dimension, segment)",
     )
-    segments = "stack(3, 'cohort', cohort, 'plan', plans, 'country', country) AS (dimension, segment)"
-    return monthly_sums(
-        steps.selectExpr("*", segments),
-        ["dimension", "segment"],
-        mrr="coalesce(mrr_end, 0)",
-        lost="if(movement = 'lost' AND customer_id IS NOT NULL, mrr_start, 0)",
+
+    by_plan = revenue.selectExpr("*", "'plan' AS dimension", "get(plans, 0) AS segment")
+    losses = transitions(spans, calendar).where(is_lost).selectExpr("customer_id", "first_month AS month")
+    lost_by_plan = (
+        by_plan.join(losses, "customer_id")
+        .where("month - 1 BETWEEN first_month AND last_month")
+        .select("dimension", "segment", *named(first_month="month", last_month="month", lost="mrr"))
     )
+    parts = union_all(by_customer, by_plan, lost_by_plan)
+    return monthly_sums(parts, ["dimension", "segment"], mrr="coalesce(mrr, 0)", lost="coalesce(lost, 0)")
 
 
 def find_phases(first_month: int, mrr: Sequence[Decimal], lost: Sequence[Decimal]) -> list[Phase]:
@@ -127,7 +144,7 @@ def find_phases(first_month: int, mrr: Sequence[Decimal], lost: Sequence[Decimal
     starts, kinds, usual = [], [], None
     for start, stop in pairwise(change_points(signals)):
         kind = _kind(pace(start, stop), usual)
-        if kind != "renewal_cliff":
+        if kind not in _JUMPS_IN_LOSSES:
             usual = pace(start, stop)
         if not kinds or kind != kinds[-1]:
             starts.append(start)
@@ -163,9 +180,9 @@ def change_points(signals: np.ndarray) -> list[int]:
 
 
 def _kind(pace: Pace, usual: Pace | None) -> str:
-    """The kind of a piece of history, given the ``usual`` pace of the last piece that was no cliff."""
-    if usual and pace.growth < usual.growth and pace.loss >= _CLIFF_FACTOR * max(usual.loss, _ORDINARY_LOSS_PCT):
-        return "renewal_cliff"
+    """The kind of a piece of history, given the ``usual`` pace of the last piece without a jump in losses."""
+    if usual and pace.growth < usual.growth and pace.loss >= _JUMP_FACTOR * max(usual.loss, _ORDINARY_LOSS_PCT):
+        return "renewal_cliff" if pace.growth <= -_LEVEL_PCT else "masked_losses"
     if abs(pace.growth) < _LEVEL_PCT:
         return "peak" if pace.holds_peak else "plateau"
     if pace.growth < 0:

@@ -84,4 +84,4 @@ def customer_segments(spark: SparkSession, folder: str, calendar: Calendar = DEF
 def growth_phase_detection(spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The phases of the revenue history, with the cohorts, plans and countries behind each."""
     model = RevenueModel.read(spark, folder, calendar)
-    return phases.growth_phases(model.spans, read_table(spark, folder, "users"), calendar)
+    return phases.growth_phases(model.billed_terms, read_table(spark, folder, "users"), calendar)

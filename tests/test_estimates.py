@@ -248,3 +248,32 @@ def test_a_renewal_cliff_is_traced_to_its_plan_and_country(spark, tmp_path):
     assert all(earlier[4] == later[3] for earlier, later in pairwise(outline))
     culprits = found.where("kind = 'renewal_cliff' AND rank = 1 AND dimension <> 'cohort'")
     assert rows_of(culprits, "segment", "lost_mrr", "share_pct") == [("Germany", -2400, 100), ("Starter", -2400, 100)]
+
+
+def test_a_jump_in_losses_is_no_cliff_while_mrr_grows():
+    mrr, lost = [Decimal(10_000)], [Decimal(0)]
+    for change, loss in [(600, 50)] * 12 + [(400, 900)] * 6 + [(-900, 1500)] * 6:
+        mrr.append(mrr[-1] + change)
+        lost.append(Decimal(loss))
+    assert [phase.kind for phase in phases.find_phases(0, mrr, lost)] == ["growth", "masked_losses", "renewal_cliff"]
+
+
+def test_segments_are_single_plans_and_the_null_customer_has_no_cohort(spark, tmp_path):
+    terms = [
+        subscription("first", "A", "2024-01-01", "2024-03-01", "Team"),
+        subscription("added", "A", "2024-02-01", "2024-04-01", "Studio"),
+        subscription("ownerless", None, "2024-01-01", "2024-03-01", "Team"),
+    ]
+    orders = [order(term[0], term[0], gross) for term, gross in zip(terms, ["120", "240", "1200"], strict=True)]
+    folder = write_tables(tmp_path, subscriptions=terms, billing_orders=orders)
+    model = RevenueModel.read(spark, folder)
+    history = phases.segment_history(model.billed_terms, read_table(spark, folder, "users"), model.calendar).collect()
+
+    def figures(dimension, month):
+        rows = [row for row in history if (row.dimension, row.month) == (dimension, to_index(month))]
+        return {row.segment: (row.mrr, row.lost) for row in rows}
+
+    assert figures("cohort", "2024-02") == {"2024-01": (30, 0), None: (100, 0)}
+    assert figures("plan", "2024-02") == {"Team": (110, 0), "Studio": (20, 0)}
+    assert figures("plan", "2024-03") == {"Studio": (20, 0)}
+    assert figures("plan", "2024-04") == {"Studio": (0, 20)}
