@@ -13,7 +13,7 @@ from revtide.joins import balanced_join
 from revtide.months import MONTHS_PER_YEAR, Calendar
 from revtide.operators.movements import transitions
 from revtide.operators.ranges import clip, labelled, monthly_sums, months_inside, on_calendar
-from revtide.operators.staging import TERM_COLUMNS, clean_terms, price_orders, unpack_checkout
+from revtide.operators.staging import TERM_COLUMNS, clean_terms, order_digest, price_orders, unpack_checkout
 from revtide.operators.timeline import SPAN_MONTHS, identified
 from revtide.ordered import lower_median
 from revtide.sources import schemas
@@ -70,11 +70,12 @@ def doubtful_mrr(subscriptions: DataFrame, orders: DataFrame, calendar: Calendar
     The parts are taken off in the order of their columns, so they add up. A redelivered order repeats all values
     of another with an id, apart from the time of loading; a repeated term repeats a subscriptions row exactly.
     """
-    distinct_orders = orders.groupBy(*schemas.ORDERS.names).agg(*named(deliveries="count(*)"))
     billed = (
-        price_orders(distinct_orders)
+        price_orders(orders.withColumn("digest", F.when(F.col("order_id").isNotNull(), order_digest())))
+        .groupBy("subscription_id", "digest", "mrr")
+        .agg(*named(deliveries="count(*)"))
         .groupBy("subscription_id")
-        .agg(*named(delivered=total("mrr * deliveries"), once=total("mrr * if(order_id IS NULL, deliveries, 1)")))
+        .agg(*named(delivered=total("mrr * deliveries"), once=total("mrr * if(digest IS NULL, deliveries, 1)")))
     )
     terms = clean_terms(subscriptions.groupBy(*schemas.SUBSCRIPTIONS.names).agg(*named(copies="count(*)")))
     years = f"""stack(2,

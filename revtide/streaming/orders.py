@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from revtide.frames import adjusted, cached, side_by_side
+from revtide.frames import adjusted, cached, side_by_side, union_all
 from revtide.joins import sieve
 from revtide.operators import billing, staging
 from revtide.session import defaults
@@ -15,7 +18,6 @@ from revtide.sources import schemas
 from revtide.sources.batch_tables import BatchTable, KeyedTable
 from revtide.streaming.job import StreamJob
 
-_COPY_LANES = 64
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,8 +57,9 @@ class NetOrderStream(StreamJob):
 class OrderDedupStream(StreamJob):
     """Lets each version of an order through once. A redelivery is dropped; a correction differs, and passes.
 
-    A copy may come months later, so the state is kept for good. It holds a digest per version, not the order, and
-    lies in RocksDB unless the session names another store. Rows without an ``order_id`` all go to ``quarantine``.
+    A copy may come months later, so the state is kept for good. It holds one digest per version, not the order, and
+    lies in RocksDB unless the session names another store. Rows without an ``order_id`` bypass the state and all go
+    to ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -65,21 +68,10 @@ class OrderDedupStream(StreamJob):
         self.quarantine = BatchTable(spark, f"{folder}/orders_without_id", schemas.BILLING_ORDERS)
 
     def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow ``orders``, a stream of Parquet files."""
-        # A row without an id is known by its place in the input, so it is never taken for a copy.
-        identity = f"""CASE
-            WHEN order_id IS NULL THEN to_json(struct(_metadata.file_path, _metadata.row_index))
-            ELSE to_json(struct({", ".join(schemas.ORDERS.names)}))
-        END"""
-        keyed = orders.selectExpr(
-            "*",
-            f"unhex(sha2({identity}, 256)) AS digest",
-            f"pmod(hash(_metadata.file_path, _metadata.row_index), {_COPY_LANES}) AS lane",
-        )
-        # Copies are first thinned out lane by lane, so that a flood of them does not meet in one task.
-        first_seen = keyed.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
+        versions = orders.where("order_id IS NOT NULL").withColumn("digest", staging.order_digest())
+        first_seen = _thin_copies(versions.drop("loaded_at")).dropDuplicates(["digest"])
         with defaults(orders.sparkSession, _STATE_ON_DISK):
-            return self._follow(first_seen, every)
+            return self._follow(union_all(first_seen, orders.where("order_id IS NULL")), every)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         with cached(rows):
@@ -119,3 +111,16 @@ class DailyBillingStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self._totals.read().select("day.*", "n_orders", "net_eur", "late_orders")
+
+
+def _thin_copies(versions: DataFrame) -> DataFrame:
+    """Drop the rows that repeat a ``digest`` of their Arrow batch, so that a flood of copies never meets in one task.
+
+    A stream's own ``dropDuplicates`` has no such step before its shuffle.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    return versions.mapInArrow(first_of_each, versions.schema)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from revtide import RevenueModel
+from revtide.operators import audits
 from revtide.queries import customers
 from revtide.sources.tables import read_table
 from tests.support import executed_plan, setting
@@ -47,3 +48,10 @@ def test_customers_are_shuffled_once_and_only_after_their_terms_are_added_up(mod
 
 def test_top_movers_are_limited_before_the_shuffle(spark, sample_folder):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", executed_plan(customers.top_movers(spark, sample_folder)))
+
+
+def test_doubtful_mrr_shuffles_no_json(model):
+    plan = executed_plan(audits.doubtful_mrr(model.subscriptions, model.orders, model.calendar))
+    assert not re.search("(Exchange|Aggregate).*checkout_metadata", plan)
+    assert plan.count("from_json") == 1
+    assert "Exchange" not in re.search(r"from_json.*?FileScan", plan, re.DOTALL)[0]
