@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -36,7 +37,7 @@ def adjusted(totals: DataFrame, by: Sequence[str], plus: DataFrame, minus: DataF
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, where they stay until the application ends.
+    """Compute ``rows`` once, into a ``temporary_folder`` that all executors share.
 
     The result survives the loss of executors, has no lineage, and has a known size for Spark to plan joins by.
     """
@@ -63,5 +64,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time. All run to their end; then the first failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

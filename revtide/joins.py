@@ -13,7 +13,7 @@ from revtide.sizing import broadcast_bytes, planned_bytes, shuffle_tasks
 _SMALL_INPUT_BYTES = 16 * 1024 * 1024
 _PROBE_FRACTION = 0.01
 _ROWS_PER_SALT = 10_000
-_MAX_HOT_KEYS = 100
+_LEAST_HOT_KEYS = 100
 # Words of 64 bits. A million keys set less than 1% of them.
 _SIEVE_WORDS = 2**21
 
@@ -38,7 +38,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
         .agg(F.ceil(F.count("*") / (_PROBE_FRACTION * _ROWS_PER_SALT)).alias("salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"))
-        .take(_MAX_HOT_KEYS)
+        # No more keys than there are tasks can each exceed a task's fair share.
+        .take(max(tasks, _LEAST_HOT_KEYS))
     )
     return {row.hash: min(row.salts, tasks) for row in heaviest}
 
@@ -83,8 +84,9 @@ def without_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def match_keys(table: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
-    """A plain ``left_semi`` or ``left_anti`` join in which null matches null."""
-    return table.join(batch.selectExpr(f"{key} AS _key"), F.expr(f"{key} <=> _key"), how)
+    """A ``left_semi`` or ``left_anti`` :func:`balanced_join` in which null matches null, and is spread if it is hot."""
+    boxed = f"struct({key}) AS _key"
+    return balanced_join(table.selectExpr("*", boxed), batch.selectExpr(boxed), ["_key"], how).drop("_key")
 
 
 def _bitmap_join(table: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:

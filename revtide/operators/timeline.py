@@ -26,10 +26,10 @@ def subscription_months(pairs: DataFrame, calendar: Calendar) -> DataFrame:
     return labelled(months.select("subscription_id", "customer_id", "plan_name", "mrr", "month"))
 
 
-def term_revenue(billed_terms: DataFrame, calendar: Calendar) -> DataFrame:
-    """What each billed term brings inside the calendar, in the columns of a span."""
+def term_revenue(billed_terms: DataFrame, calendar: Calendar, *further: str) -> DataFrame:
+    """What each billed term brings inside the calendar, in the columns of a span and any ``further`` ones."""
     return clip(billed_terms, calendar).selectExpr(
-        "customer_id", *RANGE, "mrr", "if(plan_name IS NULL, array(), array(plan_name)) AS plans"
+        "customer_id", *RANGE, "mrr", "if(plan_name IS NULL, array(), array(plan_name)) AS plans", *further
     )
 
 

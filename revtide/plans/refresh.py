@@ -7,20 +7,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from revtide.frames import adjusted, materialize, side_by_side, union_all
-from revtide.joins import balanced_join, sieve
+from revtide.functions.columns import named
+from revtide.functions.money import total
+from revtide.joins import balanced_join
 from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import staging, timeline
+from revtide.operators.ranges import RANGE
 from revtide.plans.stores import START, OrderStore, SubscriptionStore, TimelineStore
 from revtide.sources.batch_tables import KeyedTable
+from revtide.sources.storage import short_lived
 
 _BILLED = "subscription_id string, n_orders bigint, n_priced bigint, mrr decimal(28, 2)"
+_REVENUE = """
+    ownership struct<customer_id: string, subscription_id: string>, customer_id string,
+    first_month int, last_month int, mrr decimal(28, 2), plans array<string>
+"""
+_OWNERSHIP = "struct(customer_id, subscription_id) AS ownership"
 _PARTIAL = ".partial"
 
 
 class CustomerMrrRefresh:
     """Orders, subscriptions and the customer MRR that follows from them, stored below ``folder``.
 
-    Each subscription's orders are also kept as sums, so a batch prices only the orders that it adds or replaces.
+    Two more tables lie between them: each subscription's orders as sums, and each term's revenue by its customer.
+    A batch passes through all five in turn and makes at most one lookup in each, by the key that it is laid out by.
 
     Every table records a batch on its own, and what a batch touches is read from what it stored. After a stop,
     applying the batch again therefore does exactly the steps that are missing. If another batch comes first, what
@@ -31,6 +41,7 @@ class CustomerMrrRefresh:
         self._spark = spark
         self._calendar = calendar
         self._billed = KeyedTable(spark, f"{folder}/billed_subscriptions", _BILLED, "subscription_id")
+        self._revenue = KeyedTable(spark, f"{folder}/term_revenue", _REVENUE, "ownership", cluster_by="customer_id")
         self.orders = OrderStore(spark, folder)
         self.subscriptions = SubscriptionStore(spark, folder)
         self.timeline = TimelineStore(spark, folder)
@@ -45,56 +56,62 @@ class CustomerMrrRefresh:
             self._billed.replace(START, adjusted(self._billed.read(), ["subscription_id"], _sums(self.orders.read())))
 
         side_by_side(self._spark, start_orders, partial(self.subscriptions.start, subscriptions))
-        self.timeline.start(self._spans(self.subscriptions.read(), self._billed.read()))
+        self._revenue.replace(START, self._term_revenue(self.subscriptions.read(), self._billed.read()))
+        self.timeline.start(timeline.customer_spans(self._revenue.read()))
 
     def apply(self, batch: str, changes: DataFrame, delivered: DataFrame) -> None:
         """Merge subscription changes and delivered orders, then recompute only the customers that they touch."""
         if self.timeline.table.has(batch):
             return
-        for stopped in self._unfinished() - {batch}:
-            self._recompute(stopped, f"{stopped}{_PARTIAL}")
-        side_by_side(
-            self._spark, partial(self.orders.merge, batch, delivered), partial(self.subscriptions.merge, batch, changes)
-        )
-        self._recompute(batch, batch)
+        with short_lived(self._spark):
+            for stopped in self._unfinished() - {batch}:
+                self._carry_through(stopped, f"{stopped}{_PARTIAL}", changes=None)
+            self.orders.merge(batch, delivered)
+            self._carry_through(batch, batch, changes)
 
     def read(self) -> DataFrame:
         """The current customer MRR table."""
         return timeline.customer_months(self.timeline.read())
 
     def _unfinished(self) -> set[str]:
-        """The batches that reached the orders or the subscriptions, but not customer MRR."""
+        """The batches that reached the orders, but not customer MRR."""
         finished = {batch.removesuffix(_PARTIAL) for batch in self.timeline.table.appended()}
-        return (self.orders.table.appended() | self.subscriptions.table.appended()) - finished
-
-    def _recompute(self, batch: str, stored_as: str) -> None:
-        _, customers = side_by_side(self._spark, partial(self._rebill, batch), partial(self._touched_customers, batch))
-        subscriptions = self._subscriptions_of(customers)
-        billed = sieve(self._billed.read(), subscriptions, "subscription_id")
-        self.timeline.merge(stored_as, self._spans(subscriptions, billed), customers)
+        return self.orders.table.appended() - finished
 
-    def _rebill(self, batch: str) -> None:
+    def _carry_through(self, batch: str, stored_as: str, changes: DataFrame | None) -> None:
+        """All steps after the orders. Without ``changes``, only those that the batch has already merged count."""
         replaced, written = self.orders.effect(batch)
-        held = self._billed.read(keys=union_all(replaced, written))
-        self._billed.append(batch, adjusted(held, ["subscription_id"], _sums(written), _sums(replaced)))
-
-    def _touched_customers(self, batch: str) -> DataFrame:
-        """Old and new owners of the changed subscriptions, and the owners of those that gained or lost an order."""
-        rebilled = self.subscriptions.read(keys=union_all(*self.orders.effect(batch)))
-        owners = union_all(*self.subscriptions.effect(batch), rebilled).select("customer_id").distinct()
-        return materialize(owners, "touched")
+        changed = self.subscriptions.table.read_batch(batch) if changes is None else changes
+        ids = materialize(union_all(replaced, written, changed).select("subscription_id").dropna().distinct(), "ids")
+        subscriptions, billed = side_by_side(
+            self._spark,
+            partial(self.subscriptions.merge_and_read, batch, changes, ids),
+            partial(self._rebill, batch, ids, replaced, written),
+        )
 
-    def _subscriptions_of(self, customers: DataFrame) -> DataFrame:
-        # Inside a struct, the null customer matches itself.
-        owner = "struct(customer_id) AS owner"
-        owned = sieve(self.subscriptions.read(), customers, "customer_id").selectExpr("*", owner)
-        touched = balanced_join(owned, customers.selectExpr(owner), ["owner"], "left_semi")
-        return materialize(touched.drop("owner"), "touched")
+        # A row without months clears an ownership that has ended or brings nothing any more.
+        former, _ = self.subscriptions.effect(batch)
+        cleared = union_all(former, subscriptions).selectExpr(_OWNERSHIP, "customer_id")
+        revenue = union_all(self._term_revenue(subscriptions, billed), cleared)
+        added_up = revenue.groupBy("ownership", "customer_id", *RANGE, "plans").agg(*named(mrr=total("mrr")))
+        self._revenue.append(stored_as, added_up)
+
+        customers = self._revenue.read_batch(stored_as).select("customer_id").distinct()
+        terms = self._revenue.read(keys=customers).where("first_month IS NOT NULL")
+        self.timeline.merge(stored_as, timeline.customer_spans(terms), customers)
+
+    def _rebill(self, batch: str, ids: DataFrame, replaced: DataFrame, written: DataFrame) -> DataFrame:
+        """Bring the sums of the subscriptions ``ids`` up to date, and return them."""
+        held = self._billed.read(keys=ids)
+        if self._billed.has(batch):
+            return held
+        self._billed.append(batch, adjusted(held, ["subscription_id"], _sums(written), _sums(replaced)))
+        return self._billed.read_batch(batch)
 
-    def _spans(self, subscriptions: DataFrame, billed: DataFrame) -> DataFrame:
+    def _term_revenue(self, subscriptions: DataFrame, billed: DataFrame) -> DataFrame:
         amounts = billed.where("n_orders > 0").selectExpr("subscription_id", "if(n_priced > 0, mrr, NULL) AS mrr")
         terms = balanced_join(staging.clean_terms(subscriptions), amounts, ["subscription_id"])
-        return timeline.customer_spans(timeline.term_revenue(terms, self._calendar))
+        return timeline.term_revenue(terms, self._calendar, _OWNERSHIP)
 
 
 def _sums(orders: DataFrame) -> DataFrame:

@@ -10,6 +10,12 @@ def planned_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a DataFrame is computed from. Unlike Spark's estimate, it does not multiply in a join."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The planned size up to which Spark broadcasts a side of a join."""
     return spark._jconf.autoBroadcastJoinThreshold()

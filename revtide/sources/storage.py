@@ -8,12 +8,37 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
+
+class OwnFolder:
+    """A folder that is made here and now. Only what lies in such a folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)
+
+    def remove_all_but(self, name: str) -> None:
+        for status in self._file_system.listStatus(self._location):
+            if status.getPath().getName() != name:
+                self._file_system.delete(status.getPath(), True)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path behind a location, so that every scheme that Spark reads also works here."""
@@ -75,21 +100,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new :func:`scratch_folder` that is removed again when the application ends."""
-    own_folder = scratch_folder(spark, purpose)
-    file_system, location = _locate(spark, own_folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return own_folder
+    """A new shared folder that is removed when the application ends, or earlier inside of :func:`short_lived`."""
+    if enclosing := _enclosing_folder.get():
+        return f"{enclosing}/{purpose}-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, scratch_folder(spark, purpose))
+    folder.remove_on_exit()
+    return folder.path
 
 
 @contextmanager
 def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new :func:`scratch_folder` that is removed again at the end of a block."""
-    own_folder = temporary_folder(spark, purpose)
+    folder = OwnFolder(spark, scratch_folder(spark, purpose))
     try:
-        yield own_folder
+        yield folder.path
     finally:
-        file_system, location = _locate(spark, own_folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        folder.remove()
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Every :func:`temporary_folder` that is made in this block ends with it."""
+    with working_folder(spark, "batch") as folder:
+        token = _enclosing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(token)

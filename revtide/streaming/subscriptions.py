@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from revtide.frames import adjusted, side_by_side, union_all
-from revtide.joins import sieve
 from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import staging
 from revtide.operators.breakdowns import active_licenses
@@ -31,8 +30,9 @@ class PricedSubscriptionStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         mrr = "mrr decimal(18, 2)"
-        self._terms = BatchTable(spark, f"{folder}/waiting_terms", f"{_TERM}, first_month int, last_month int")
-        self._orders = BatchTable(spark, f"{folder}/waiting_orders", f"subscription_id string, order_id string, {mrr}")
+        waiting = partial(BatchTable, spark, cluster_by="subscription_id")
+        self._terms = waiting(f"{folder}/waiting_terms", f"{_TERM}, first_month int, last_month int")
+        self._orders = waiting(f"{folder}/waiting_orders", f"subscription_id string, order_id string, {mrr}")
         self._pairs = BatchTable(
             spark,
             f"{folder}/priced_subscriptions",
@@ -52,8 +52,8 @@ class PricedSubscriptionStream(StreamJob):
         new_terms, new_orders = self._terms.read_batch(batch), self._orders.read_batch(batch)
         # Every pair is made by the later of its two rows, and by the order if they came together.
         pairs = union_all(
-            staging.pair_orders(sieve(self._terms.read(), new_orders, "subscription_id"), new_orders),
-            staging.pair_orders(new_terms, sieve(self._orders.read(before=batch), new_terms, "subscription_id")),
+            staging.pair_orders(self._terms.read(keys=new_orders), new_orders),
+            staging.pair_orders(new_terms, self._orders.read(before=batch, keys=new_terms)),
         )
         self._pairs.append(batch, staging.publish_pairs(pairs, "order_id"))
 

@@ -82,6 +82,20 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counted_input(spark):
+    """Yields a list that holds, after the block, the number of rows that its Spark jobs read."""
+    context = spark.sparkContext._jsc.sc()
+    rows = []
+    first_stage = context.dagScheduler().nextStageId()
+    yield rows
+    context.listenerBus().waitUntilEmpty()
+    planned = range(first_stage, context.dagScheduler().nextStageId())
+    # Spark soon forgets the stages that it skipped.
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, planned)
+    rows.append(sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages))
+
+
 @contextmanager
 def setting(spark, key, value):
     """Change a session setting for the length of a block."""

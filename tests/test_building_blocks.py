@@ -143,6 +143,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, many_tas
     assert max(rows_per_task) < n_rows / 4
 
 
+def test_a_null_key_with_a_third_of_the_rows_is_matched_by_several_tasks(spark, many_tasks):
+    n_rows = 3_000_000
+    stored = spark.range(0, n_rows, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id % 50000) AS k")
+    matched = joins.match_keys(stored, stored.distinct(), "k", "left_semi")
+    rows_per_task = [row["count"] for row in matched.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == n_rows
+    assert max(rows_per_task) < n_rows / 4
+
+
 def test_a_salted_join_is_whole_after_its_shuffle_output_is_lost_halfway(spark, many_tasks):
     facts = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 0, id % 50) AS k").repartition(8)
     salts = {facts.where("k = 0").select(F.xxhash64("k")).first()[0]: 8}

@@ -20,9 +20,20 @@ from revtide.queries import upkeep
 from revtide.queries.sql import statement
 from revtide.sources import schemas, storage
 from revtide.sources.batch_tables import BatchTable, KeyedTable
+from revtide.sources.tables import read_table
 from tests import worked_example
 from tests.stops import stop_while_writing
-from tests.support import NOON, assert_matches_sql, change, order, rows_of, subscription, table
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    change,
+    counted_input,
+    order,
+    rows_of,
+    subscription,
+    table,
+    write_tables,
+)
 
 
 def delivered(spark, file_name, *orders):
@@ -86,6 +97,45 @@ def test_keyed_rows_replace_each_other_also_across_a_fold(spark, tmp_path):
     assert rows_of(keyed.read(before="batch2", keys=keyed.read_batch("batch3"))) == [(None, 0), ("c", 1)]
 
 
+def test_a_lookup_of_few_keys_opens_only_their_files(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint", "id")
+    keyed.replace("start", spark.range(10_000))
+    holder = spark.read.parquet(str(tmp_path)).where("id = 7").select("_metadata.file_path").first()[0]
+    others = [path for path in tmp_path.rglob("*.parquet") if f"/{path.parent.name}/" not in holder]
+    assert len(others) >= 7
+    for path in others:
+        path.write_text("deliberately unreadable")
+    assert rows_of(keyed.read(keys=spark.range(7, 8))) == [(7,)]
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint, v int", "id", max_deltas=2)
+    keyed.replace("start", spark.range(50_000))
+    for number in range(5):
+        keyed.append(f"batch{number}", spark.range(number, number + 2).selectExpr("id", f"{number} AS v"))
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 1
+    assert keyed.read().count() == 50_000
+    assert rows_of(keyed.read().dropna()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+
+
+def test_appended_batches_are_compacted_and_their_files_freed(spark, tmp_path):
+    numbers = BatchTable(spark, str(tmp_path), "id bigint", max_deltas=3)
+    for number in [*range(12), 0]:
+        numbers.append(f"batch{number}", spark.range(number, number + 1, numPartitions=1))
+    assert rows_of(numbers.read()) == [(number,) for number in range(12)]
+    assert len({Path(file).parent for file in numbers.read().inputFiles()}) <= 4
+    assert not list(tmp_path.glob("*-batch[0-5]/*.parquet"))
+
+
+def test_replaced_snapshots_are_freed_unless_an_earlier_run_wrote_them(spark, tmp_path):
+    BatchTable(spark, str(tmp_path), "id bigint").replace("earlier", spark.range(1))
+    totals = BatchTable(spark, str(tmp_path), "id bigint")
+    for batch in "abcd":
+        totals.replace(batch, spark.range(1))
+    assert {path.parent.name.rpartition("-")[2] for path in tmp_path.rglob("*.parquet")} == {"earlier", "c", "d"}
+    assert totals.has("a")
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 2, 50])
 def test_batches_hold_every_row_once(spark, n_rows):
     rows = [(NOON + timedelta(microseconds=number**3),) for number in range(n_rows)]
@@ -146,6 +196,44 @@ def test_a_stopped_merge_leaves_the_table_readable_and_a_restart_finishes_it(spa
     assert_matches_sql(resumed, awkward_folder, statement("subscriptions_merge"))
 
 
+@pytest.mark.parametrize(
+    ("job", "is_current"),
+    [
+        (upkeep.subscriptions_merge, "true"),
+        (upkeep.subscription_history, "is_current"),
+        (upkeep.customer_mrr_refresh, "calendar_month = '2024-01'"),
+    ],
+)
+def test_another_log_of_the_same_length_applies_and_a_repeated_one_does_not(spark, tmp_path, job, is_current):
+    terms = [subscription(key, "A", "2024-01-01", "2024-03-01") for key in ("s1", "s2")]
+    orders = [order(key, key, "120") for key in ("s1", "s2")]
+    first = [change(1, 1, "update", "s1", "B"), change(2, 1, "update", "s2", "C")]
+    second = [change(3, 2, "update", "s1", "D"), change(4, 2, "delete", "s2")]
+    scratch = set(Path(storage.shared_root(spark)).iterdir())
+
+    def owners(log):
+        folder = write_tables(tmp_path, subscriptions=terms, billing_orders=orders, subscription_changes=log)
+        return rows_of(job(spark, folder, str(tmp_path / "out")).where(is_current), "customer_id")
+
+    assert owners(first) == [("B",), ("C",)]
+    assert owners(second) == [("D",)]
+    stored = set(tmp_path.glob("out/**/subscription*/*"))
+    assert owners(first) == [("D",)]
+    assert set(tmp_path.glob("out/**/subscription*/*")) == stored
+    assert set(Path(storage.shared_root(spark)).iterdir()) == scratch
+
+
+def test_refreshing_two_rows_reads_less_than_half_of_what_a_rebuild_must(spark, larger_folder, tmp_path):
+    subscriptions, orders = (read_table(spark, larger_folder, name) for name in ("subscriptions", "billing_orders"))
+    refresh = CustomerMrrRefresh(spark, str(tmp_path))
+    refresh.start(subscriptions, orders)
+    changed, billed = (row.subscription_id for row in subscriptions.dropna().take(2))
+    batch = changes(spark, change(1, 1, "update", changed)), delivered(spark, "a.csv", order("new", billed, "120"))
+    with counted_input(spark) as by_refresh:
+        refresh.apply("a", *batch)
+    assert 0 < by_refresh[0] < (subscriptions.count() + orders.count()) / 2
+
+
 def test_refresh_recomputes_only_touched_customers_and_survives_a_stop(spark, tmp_path):
     refresh = CustomerMrrRefresh(spark, str(tmp_path))
     terms = [subscription(f"s{owner}", owner, "2024-01-01", "2024-02-01") for owner in "ABCD"]
