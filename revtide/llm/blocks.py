@@ -1,16 +1,14 @@
-"""Exact corpus-wide statistics for every n-gram of every text, without a Spark row per n-gram.
+"""Exact corpus-wide statistics for every n-gram of every text.
 
-Texts are stored in *blocks* of a few megabytes. A block adds up its own n-grams and sends them, as one packed row per
-range of hashes (a *bucket*), to the tasks that combine all blocks. The totals return the same way, so the block gets
-the statistics of just the n-grams that it holds. However frequent an n-gram is, it costs one entry per block, and
-nothing is broadcast or collected. Blocks are stored, so a task that is run again sees the same n-grams.
+Texts are stored in *blocks* of a few megabytes. A block adds up its own n-grams, an exchange combines those of all
+blocks, and the block gets back the statistics of just the n-grams that it holds. Blocks are stored, so a task that is
+run again sees the same n-grams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,22 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from revtide.llm.arrays import group_hashes, offsets, pack, portions, unpack
-from revtide.llm.tables import Store
+from revtide.frames import union_all
+from revtide.llm.arrays import pack, portions, unpack
+from revtide.llm.exchange import ENTRIES, Exchange, received
+from revtide.llm.tables import LARGE_ROWS, Store
 from revtide.llm.texts import PORTION_BYTES, list_array, text_weights
 
-_KEYS_PER_BUCKET = 2_000_000
+_KEYS_PER_BUCKET = 2_500_000
 # Both the blocks of a task and the rows of a block are numbered with this many bits.
 _NUMBER_BITS = 20
-# Rows of megabytes need small row groups, and the writer has to look at the size after every row.
-LARGE_ROWS = {
-    "parquet.block.size": 4 * 1024 * 1024,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.page.size.row.check.max": 8,
-    "parquet.enable.dictionary": False,
-}
-_ENTRIES = "block_id bigint, bucket int, arrays array<binary>"
-_TOTALS = f"{_ENTRIES}, n_keys bigint, total bigint"
 
 
 class Block(NamedTuple):
@@ -53,9 +44,10 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class Blocks:
-    """A stored ``table`` of blocks that hold ``n_bytes`` of text."""
+    """A stored ``table`` of ``n_blocks`` that hold ``n_bytes`` of text."""
 
     table: DataFrame
+    n_blocks: int
     n_bytes: int
 
     @classmethod
@@ -76,7 +68,7 @@ class Blocks:
                 )
 
         table = store(rows.mapInArrow(to_blocks, schema), **LARGE_ROWS)
-        return cls(table, table.agg(F.sum("n_bytes")).first()[0] or 0)
+        return cls(table, *table.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first())
 
     def totals(
         self,
@@ -88,23 +80,18 @@ class Blocks:
         """Combine values by key over all blocks, for :meth:`map`.
 
         ``entries`` gives a block's distinct hashes in rising order, and then their values for each of ``operations``.
-        ``bytes_per_key`` is a guess that only sizes the tasks. Summed over the result, ``total`` is the sum of all
-        first values, and ``n_keys`` the number of keys for which that value is not 0.
+        ``bytes_per_key`` is a guess that only sizes the tasks. The result is that of ``Exchange.answer``.
         """
         n_buckets = self.n_tasks(bytes_per_key * _KEYS_PER_BUCKET)
-        bounds = np.arange(1, n_buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // n_buckets)
+        exchange = Exchange(operations, self.n_blocks.bit_length(), (n_buckets - 1).bit_length())
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index in range(len(batch)):
                     block = _read_block(batch, index)
-                    yield _cut_into_buckets(block.block_id, entries(block), bounds)
+                    yield exchange.send(block.block_id, entries(block))
 
-        def combine(bucket: pa.Table) -> pa.Table:
-            return _combine_bucket(bucket, operations)
-
-        sent = self.table.mapInArrow(send, _ENTRIES).repartitionById(n_buckets, "bucket")
-        return store(sent.groupBy("bucket").applyInArrow(combine, _TOTALS), **LARGE_ROWS)
+        return exchange.answer(self.table.mapInArrow(send, ENTRIES), store)
 
     def map(
         self, compute: Callable[..., Mapping[str, object]], columns: StructType | str, *totals: DataFrame
@@ -113,16 +100,12 @@ class Blocks:
         schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns.toNullable()
         arrow_schema, n_totals = to_arrow_schema(schema), len(totals)
 
-        def apply(blocks: pa.Table, replies: pa.Table) -> pa.Table:
-            received = [[] for _ in range(n_totals)]
-            for reply in replies.sort_by("bucket").to_pylist():
-                received[reply["part"]].append([unpack(values) for values in reply["arrays"]])
-            joined = [[np.concatenate(pieces) for pieces in zip(*buckets, strict=True)] for buckets in received]
-            return pa.table(dict(compute(_read_block(blocks, 0), *joined)), arrow_schema)
+        def apply(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+            own_totals = (received(answers.filter(answers["part"].to_numpy() == part)) for part in range(n_totals))
+            return pa.table(dict(compute(_read_block(blocks, 0), *own_totals)), arrow_schema)
 
-        parts = [rows.select("block_id", "bucket", "arrays", F.lit(n).alias("part")) for n, rows in enumerate(totals)]
-        replies = reduce(DataFrame.union, parts)
-        return self.table.groupBy("block_id").cogroup(replies.groupBy("block_id")).applyInArrow(apply, schema)
+        answers = union_all(*(rows.withColumn("part", F.lit(part)) for part, rows in enumerate(totals)))
+        return self.table.groupBy("block_id").cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
 
     def n_tasks(self, bytes_per_task: float) -> int:
         """How many tasks share the texts at that size; at least one for each core."""
@@ -146,36 +129,3 @@ def _read_block(blocks: pa.RecordBatch | pa.Table, index: int) -> Block:
     rows = pa.RecordBatch.from_struct_array(blocks["rows"][index].values)
     arrays = [unpack(values.as_py()) for values in blocks["arrays"][index]]
     return Block(blocks["block_id"][index].as_py(), rows, arrays)
-
-
-def _cut_into_buckets(block_id: int, entries: Sequence[np.ndarray], bounds: np.ndarray) -> pa.RecordBatch:
-    cuts = np.concatenate([[0], np.searchsorted(entries[0], bounds), [len(entries[0])]])
-    # The first bucket is always asked, so that even a block without keys gets a reply.
-    buckets = np.union1d([0], np.flatnonzero(np.diff(cuts)))
-    arrays = [[pack(values[cuts[bucket] : cuts[bucket + 1]]) for values in entries] for bucket in buckets]
-    return pa.record_batch(
-        {"block_id": np.full(len(buckets), block_id), "bucket": buckets.astype(np.int32), "arrays": arrays}
-    )
-
-
-def _combine_bucket(bucket: pa.Table, operations: Sequence[np.ufunc]) -> pa.Table:
-    packed = bucket["arrays"].to_pylist()
-    keys = [unpack(arrays[0]) for arrays in packed]
-    cuts = offsets(np.array([len(part) for part in keys]))[1:-1]
-    groups = group_hashes(np.concatenate(keys))
-    codes = groups.codes()
-    totals = [
-        groups.reduce(operation, np.concatenate([unpack(arrays[place]) for arrays in packed], dtype=np.int64))
-        for place, operation in enumerate(operations, 1)
-    ]
-    replies = [[pack(values[asked]) for values in totals] for asked in np.split(codes, cuts)]
-    is_first = np.arange(len(replies)) == 0
-    return pa.table(
-        {
-            "block_id": bucket["block_id"],
-            "bucket": bucket["bucket"],
-            "arrays": replies,
-            "n_keys": is_first * np.count_nonzero(totals[0]),
-            "total": is_first * totals[0].sum(),
-        }
-    )

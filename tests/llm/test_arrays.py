@@ -43,9 +43,12 @@ def test_ragged_helpers_allow_empty_parts():
     assert list(arrays.portions(np.array([], int), 6)) == []
 
 
-def test_every_block_gets_the_totals_of_the_whole_corpus(spark, monkeypatch):
+@pytest.mark.parametrize("fan_in_bits", [14, 2], ids=["direct", "through two relays"])
+def test_every_block_gets_the_totals_of_the_whole_corpus(spark, monkeypatch, fan_in_bits):
+    monkeypatch.setattr("revtide.llm.exchange._FAN_IN_BITS", fan_in_bits)
+    monkeypatch.setattr("revtide.llm.blocks._KEYS_PER_BUCKET", 2000)
     monkeypatch.setattr("revtide.llm.blocks.PORTION_BYTES", 2000)
-    rows = tangled_corpus(0)
+    rows = [*tangled_corpus(0), *[(0, " " * 3000)] * 12]
     counts = Counter(word for _, text in rows for word in words_of(text))
 
     def count_words(block):
@@ -60,7 +63,7 @@ def test_every_block_gets_the_totals_of_the_whole_corpus(spark, monkeypatch):
     with workspace(spark, "test") as store:
         blocks = Blocks.of(documents(spark, rows), lowered_words, store)
         totals = blocks.totals(count_words, [np.add], 1, store)
-        assert blocks.table.count() > 10
+        assert blocks.n_blocks >= 16
         assert totals.groupBy().sum("n_keys", "total").first() == (len(counts), counts.total())
         found = blocks.map(add_up, "doc_id bigint, total bigint", totals).collect()
     assert_same_rows(found, [(doc_id, sum(map(counts.get, words_of(text)))) for doc_id, text in rows])
