@@ -16,6 +16,7 @@ The first fingerprints are minimizers, which a dozen neighbouring windows share.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from revtide.frames import union_all
 from revtide.functions.columns import named
 from revtide.llm.arrays import changes, extend_hashes, group_hashes, mix, offsets, portions, ranges
 from revtide.llm.blocks import Block, Blocks
+from revtide.llm.exchange import numbered_groups
 from revtide.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex, byte_words, overlapping_cuts
 from revtide.llm.tables import Store, keep, keyed_rows, row_key, workspace
 from revtide.llm.texts import excerpts, flat_bytes, utf8_text
@@ -37,6 +39,8 @@ _MAX_MIN_LENGTH = 2**16
 _CORPUS_BYTES_PER_SHARD = 12 * 1024 * 1024
 # A fingerprint that more documents have is dealt out over several shards, each with a copy of the anchor's passage.
 _HOLDERS_PER_SHARD = 256
+# So are the sections of a long text.
+_SECTION_BYTES = 8192
 _WINDOWS_AT_ONCE = 2**15
 _PASSAGES = "shard int, is_anchor boolean, doc_id bigint, text_hash bigint, start bigint, text binary"
 _OUTCOMES = "doc_id bigint, text_hash bigint, start bigint, end bigint, is_repeat boolean, text binary"
@@ -60,7 +64,8 @@ class _Fingerprinter:
     seed: int
 
     @property
-    def bytes_per_fingerprint(self) -> float:
+    def spacing(self) -> float:
+        """The mean number of windows in a stretch."""
         return (self.window - self.gram) / 2 + 1
 
     def stretches(self, data: np.ndarray, lengths: np.ndarray) -> _Stretches:
@@ -151,51 +156,54 @@ def _repeated_spans(documents: DataFrame, min_length: int) -> DataFrame:
 def _match_with_anchors(passages: DataFrame, fingerprinter: _Fingerprinter, store: Store) -> DataFrame:
     """The parts of ``passages`` that repeat their anchor, and with their ``text`` those that have yet to be decided."""
 
-    def first_and_number_of_holders(block: Block) -> tuple[np.ndarray, ...]:
-        stretches = fingerprinter.stretches(*block.arrays)
-        groups = group_hashes(stretches.fingerprints)
-        doc_ids = block.rows["doc_id"].to_numpy()[stretches.texts]
-        is_new_holder = changes(stretches.fingerprints[groups.order], doc_ids[groups.order])
-        n_holders = np.add.reduceat(is_new_holder, groups.starts, dtype=np.int32)
-        return groups.keys, groups.reduce(np.minimum, doc_ids), n_holders
-
-    def steer(block: Block, totals: list[np.ndarray]) -> dict[str, object]:
-        return _steer(block, fingerprinter, *totals, n_shards)
-
     def match(shard: pa.Table) -> pa.Table:
         return _match_shard(shard, fingerprinter.window)
 
     with workspace(passages.sparkSession, "fingerprints") as store_briefly:
         blocks = Blocks.of(passages, flat_bytes, store_briefly)
         n_shards = blocks.n_tasks(_CORPUS_BYTES_PER_SHARD)
-        holders = blocks.totals(
-            first_and_number_of_holders, [np.minimum, np.add], fingerprinter.bytes_per_fingerprint, store_briefly
-        )
-        shards = blocks.map(steer, _PASSAGES, holders).repartitionById(n_shards, "shard").groupBy("shard")
-        return store(shards.applyInArrow(match, _OUTCOMES))
+        operations = [np.minimum, np.add, np.maximum]
+        holders = blocks.totals(partial(_holders, fingerprinter), operations, fingerprinter.spacing, store_briefly)
+        steered = blocks.map(partial(_steer, fingerprinter, n_shards), _PASSAGES, holders)
+        return store(numbered_groups(steered, "shard", n_shards).applyInArrow(match, _OUTCOMES))
+
+
+def _holders(fingerprinter: _Fingerprinter, block: Block) -> tuple[np.ndarray, ...]:
+    """The block's fingerprints, each with its first document, its number of documents and the last section it is in."""
+    stretches = fingerprinter.stretches(*block.arrays)
+    groups = group_hashes(stretches.fingerprints)
+    doc_ids = block.rows["doc_id"].to_numpy()[stretches.texts]
+    is_new_holder = changes(stretches.fingerprints[groups.order], doc_ids[groups.order])
+    n_holders = np.add.reduceat(is_new_holder, groups.starts, dtype=np.int32)
+    sections = (_in_document(block, stretches.texts, stretches.starts) // _SECTION_BYTES).astype(np.int32)
+    return groups.keys, groups.reduce(np.minimum, doc_ids), n_holders, groups.reduce(np.maximum, sections)
+
+
+def _in_document(block: Block, texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Positions in the block's bytes as positions in their documents."""
+    return (block.rows["start"].to_numpy() - offsets(block.arrays[1])[:-1])[texts] + positions
 
 
-def _steer(
-    block: Block, fingerprinter: _Fingerprinter, first_holders: np.ndarray, n_holders: np.ndarray, n_shards: int
-) -> dict[str, object]:
+def _steer(fingerprinter: _Fingerprinter, n_shards: int, block: Block, totals: list[np.ndarray]) -> dict[str, object]:
     """The block's shared windows as passages, each addressed to a shard of its anchor."""
-    data, lengths = block.arrays
+    (data, lengths), (first_holders, n_holders, sections) = block.arrays, totals
     stretches = fingerprinter.stretches(data, lengths)
     codes = group_hashes(stretches.fingerprints).codes()
     is_shared = n_holders[codes] > 1
     texts, starts, n_windows, codes = (values[is_shared] for values in (*stretches[:3], codes))
     anchors = first_holders[codes]
+    homes = extend_hashes(mix(anchors), sections[codes].astype(np.uint64))
     # Rounding to a power of two keeps neighbouring fingerprints of a popular passage together.
     spreads = np.minimum(2 ** np.log2(1 + n_holders[codes] // _HOLDERS_PER_SHARD).astype(np.int64), n_shards)
 
     skipped_windows = starts - offsets(n_windows)[:-1]
-    firsts = np.flatnonzero(changes(texts, skipped_windows, anchors, spreads))
+    firsts = np.flatnonzero(changes(texts, skipped_windows, anchors, homes, spreads))
     sizes = np.add.reduceat(n_windows, firsts) + fingerprinter.window - 1
-    texts, starts, anchors, spreads = (values[firsts] for values in (texts, starts, anchors, spreads))
+    texts, starts, anchors, homes, spreads = (values[firsts] for values in (texts, starts, anchors, homes, spreads))
 
     doc_ids = block.rows["doc_id"].to_numpy()[texts]
     is_anchor = doc_ids == anchors
-    home, salt = ((mix(ids) >> np.uint64(2)).view(np.int64) for ids in (anchors, doc_ids))
+    home, salt = ((hashes >> np.uint64(2)).view(np.int64) for hashes in (homes, mix(doc_ids)))
     copies = np.where(is_anchor, spreads, 1)
     shards = ranges(home + np.where(is_anchor, 0, salt % spreads), copies) % n_shards
     is_anchor, texts, starts, sizes = (np.repeat(values, copies) for values in (is_anchor, texts, starts, sizes))
@@ -205,7 +213,7 @@ def _steer(
         "is_anchor": is_anchor,
         "doc_id": rows["doc_id"],
         "text_hash": rows["text_hash"],
-        "start": rows["start"].to_numpy() + starts - offsets(lengths)[texts],
+        "start": _in_document(block, texts, starts),
         "text": excerpts(data, starts, sizes),
     }
 

@@ -10,7 +10,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from revtide.llm import repeated_spans
 from revtide.llm.repeated_spans import mark_repeats, remove_repeats
 from revtide.llm.run_length_index import RunLengthIndex, suffix_array
 from revtide.llm.texts import flat_bytes
@@ -98,3 +100,19 @@ def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     remaining = remove_repeats(frame)
     assert remaining.dtypes == frame.dtypes
     assert rows_of(remaining, "doc_id", "text") == [rows[0], (2, "before  after"), *rows[3:]]
+
+
+@pytest.mark.parametrize(("n_words", "n_copies"), [(200_000, 3), (20, 20_000)], ids=["long text", "many copies"])
+def test_the_copies_of_one_text_are_spread_over_the_shards(spark, monkeypatch, n_words, n_copies):
+    shard_bytes, numbered_groups = [], repeated_spans.numbered_groups
+
+    def measured(passages, *grouping):
+        shard_bytes.extend(row[1] for row in passages.groupBy("shard").agg(F.sum(F.length("text"))).collect())
+        return numbered_groups(passages, *grouping)
+
+    monkeypatch.setattr(repeated_spans, "numbered_groups", measured)
+    monkeypatch.setattr(repeated_spans, "_CORPUS_BYTES_PER_SHARD", 200_000)
+    text = prose(random.Random(3), n_words, 10**6)
+    remaining = remove_repeats(documents(spark, [(n, text) for n in range(n_copies)]))
+    assert rows_of(remaining) == [(0, text)]
+    assert max(shard_bytes) < sum(shard_bytes) / 4
