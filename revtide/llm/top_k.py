@@ -163,7 +163,7 @@ def _open_candidates(seen: DataFrame, complete: DataFrame, queries: DataFrame, k
     """The queries, once for each block in which partly seen candidates may still reach the cutoff, with those."""
     raised = complete.where(f"rank = {k}").selectExpr("query", "score AS raised_cutoff")
     cutoffs = queries.select("query", "cutoff").join(raised, "query", "left")
-    # An entry that a list kept back is at most the floor of cutoff / m, and DIV rounds no lower.
+    # What a list kept back of a winner is at most the floor of cutoff / m, and DIV rounds no lower.
     at_most = f"score + ({n_parts} - n_lists) * (cutoff DIV {n_parts})"
     partly_seen = seen.where(f"n_lists < {n_parts}").join(cutoffs, "query")
     still_open = partly_seen.where(f"{at_most} >= greatest(cutoff, raised_cutoff)")
@@ -184,13 +184,18 @@ def _local_leaders(k: int, tile: _Tile) -> _Found:
 
 
 def _entries_above_threshold(tile: _Tile) -> _Found:
-    """Phase 2: the entries of at least ``cutoff / m``. A candidate that would lose a tie has to beat the cutoff."""
+    """Phase 2: the entries of at least ``cutoff / m``. A candidate that would lose a tie has to beat the cutoff.
+
+    A list also keeps back what would fall short even with the leaders of all other lists. In a dense cluster, where
+    one list alone may hold more than its share of every score, that is nearly all.
+    """
     cutoffs, last_ids = (tile.queries[name].to_numpy()[:, None] for name in ("cutoff", "last_id"))
-    to_reach, to_beat = -(-cutoffs // tile.n_parts), cutoffs // tile.n_parts + 1
     for rows, lists, is_allowed in tile.local_scores():
-        thresholds = np.where(tile.ids > last_ids[rows], to_beat[rows], to_reach[rows])
-        for scores in lists:
-            found = np.nonzero((scores >= thresholds) & is_allowed)
+        needed = cutoffs[rows] + (tile.ids > last_ids[rows])
+        thresholds = -(-needed // tile.n_parts)
+        leaders = [scores.max(axis=1, keepdims=True, where=is_allowed, initial=scores.min()) for scores in lists]
+        for scores, leader in zip(lists, leaders, strict=True):
+            found = np.nonzero((scores >= np.maximum(thresholds, needed - (sum(leaders) - leader))) & is_allowed)
             yield rows.start + found[0], found[1], scores[found]
 
 
