@@ -97,11 +97,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
-def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the pages as deduplicated WARC archives, and describe each record as it is read back."""
+def archived_pages(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Write the pages as deduplicated WARC archives, and describe each record as it is read back.
+
+    The archives stay only if a new ``output_folder`` is named for them.
+    """
     with working_folder(spark, "archives") as own_folder:
-        warc.write_archives(read_corpus_table(spark, folder, "pages"), f"{own_folder}/pages")
-        captures = warc.resolve_revisits(warc.read_records(spark, f"{own_folder}/pages"))
+        archives = output_folder or f"{own_folder}/pages"
+        warc.write_archives(read_corpus_table(spark, folder, "pages"), archives)
+        captures = warc.resolve_revisits(warc.read_records(spark, archives))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

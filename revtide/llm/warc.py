@@ -1,7 +1,8 @@
 """Deduplicated WARC 1.1 archives, in which a payload is stored once and its other captures are revisit records.
 
-Only headers are shuffled to find the copies. Payloads go straight from the scan into the archives, through Spark's
-own writer and reader, so any file system will do and a task that is run again leaves no half-written archive.
+Only headers are shuffled to find the copies. A payload goes straight from the scan into an archive, unless a bitmap
+of the revisits cannot rule out that it is one. Files pass through Spark's own writer and reader, so any file system
+will do and a task that is run again leaves no half-written archive.
 """
 
 from __future__ import annotations
