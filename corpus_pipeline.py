@@ -6,6 +6,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from revtide.llm.jaccard_join import drop_near_duplicates
 from revtide.llm.queries import read_corpus_table, toxicity_model
 from revtide.llm.repeated_spans import remove_repeats
 from revtide.llm.tables import keep, workspace
+from revtide.session import create_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return keep(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and write its result as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args(argv)
+    run(create_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

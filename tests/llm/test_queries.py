@@ -11,6 +11,7 @@ import pytest
 import corpus_pipeline
 from revtide.frames import small_table
 from revtide.llm import queries
+from revtide.llm.__main__ import main
 from revtide.llm.bpe import ByteBpe, decode_documents
 from revtide.llm.sql import SQL_FOLDER
 from revtide.queries.sql import statement
@@ -58,8 +59,9 @@ def test_longer_ngrams_predict_held_out_documents_better_than_single_words(spark
     assert held_out.selectExpr("sum(score) > sum(base_score)").first()[0]
 
 
-def test_every_page_gets_a_verdict(spark, sample_folder):
-    judged = queries.url_verdicts(spark, sample_folder).where("verdict IN ('allow', 'block')")
+def test_command_line_gives_every_page_a_verdict(spark, sample_folder, tmp_path):
+    main(["url_verdicts", sample_folder, str(tmp_path / "out")])
+    judged = spark.read.parquet(str(tmp_path / "out")).where("verdict IN ('allow', 'block')")
     assert rows_of(judged, "page_id") == rows_of(queries.read_corpus_table(spark, sample_folder, "pages"), "page_id")
 
 
@@ -97,4 +99,5 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], set(), [])).isEmpty()
+    corpus_pipeline.main([write_corpus(spark, tmp_path, [], set(), []), str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "doc_id", "token_ids") == []
