@@ -28,6 +28,16 @@ def balanced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: s
     return salted_join(facts, lookup, on, how, {} if _is_harmless(facts, lookup) else hot_keys(facts, on))
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner :func:`balanced_join` that spreads the hot keys of both sides, also a key that is hot in both."""
+    if _is_harmless(left, right) and _is_harmless(right, left):
+        return left.join(right, list(on))
+    right_salts = {} if _is_harmless(right, left) else hot_keys(right, on)
+    left, right = _deal_and_copy(left, right, on, {} if _is_harmless(left, right) else hot_keys(left, on), "_salt")
+    right, left = _deal_and_copy(right, left, on, right_salts, "_other_salt")
+    return left.join(right, [*on, "_salt", "_other_salt"]).drop("_salt", "_other_salt")
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """Estimate the heaviest keys: the hash of each, with the number of tasks that it should be spread over."""
     tasks = shuffle_tasks(rows.sparkSession)
@@ -54,10 +64,7 @@ def salted_join(
     """
     if not salts_by_hash:
         return facts.join(lookup, list(on), how)
-    cases = " ".join(f"WHEN {key_hash}L THEN {salts}" for key_hash, salts in salts_by_hash.items())
-    salts = f"CASE xxhash64({', '.join(on)}) {cases} ELSE 1 END"
-    dealt = facts.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    dealt, copied = _deal_and_copy(facts, lookup, on, salts_by_hash, "_salt")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -89,6 +96,20 @@ def match_keys(table: DataFrame, batch: DataFrame, key: str, how: str) -> DataFr
     return balanced_join(table.selectExpr("*", boxed), batch.selectExpr(boxed), ["_key"], how).drop("_key")
 
 
+def _deal_and_copy(
+    dealt: DataFrame, copied: DataFrame, on: Sequence[str], salts_by_hash: Mapping[int, int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of one side one value of the column ``salt``, and its partners on the other side all values."""
+    if not salts_by_hash:
+        return dealt.withColumn(salt, F.lit(0)), copied.withColumn(salt, F.lit(0))
+    cases = " ".join(f"WHEN {key_hash}L THEN {salts}" for key_hash, salts in salts_by_hash.items())
+    salts = f"CASE xxhash64({', '.join(on)}) {cases} ELSE 1 END"
+    return (
+        dealt.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS {salt}"),
+        copied.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {salt}"),
+    )
+
+
 def _bitmap_join(table: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
     word, bit = f"pmod(shiftright(xxhash64({key}), 6), {_SIEVE_WORDS})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
     bitmap = batch.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))

@@ -12,7 +12,7 @@ from revtide.functions.cleaning import floor_licenses, tidy_plan
 from revtide.functions.columns import assigned, named
 from revtide.functions.dates import month_index, month_label, month_of, utc_day
 from revtide.functions.money import monthly_share, net_in_eur, net_of_tax, total
-from revtide.joins import balanced_join
+from revtide.joins import balanced_join, many_to_many_join
 from revtide.months import MONTHS_PER_YEAR
 from revtide.sources import schemas
 
@@ -101,7 +101,7 @@ def drop_orphans(orders: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def pair_orders(terms: DataFrame, priced_orders: DataFrame) -> DataFrame:
     """One row per term and order of the same subscription, with the order's ``order_id`` and ``mrr``."""
-    return balanced_join(priced_orders.select("subscription_id", "order_id", "mrr"), terms, ["subscription_id"])
+    return many_to_many_join(priced_orders.select("subscription_id", "order_id", "mrr"), terms, ["subscription_id"])
 
 
 def bill_terms(terms: DataFrame, priced_orders: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:

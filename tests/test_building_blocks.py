@@ -143,6 +143,17 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, many_tas
     assert max(rows_per_task) < n_rows / 4
 
 
+def test_hot_keys_on_either_side_of_a_many_to_many_join_are_spread(spark, many_tasks):
+    n_rows = 3_000_000
+    left, right = (
+        spark.range(0, n_rows, numPartitions=8).selectExpr(f"if(id % 3 = 0, {hot}, id) AS k") for hot in (1, 2)
+    )
+    joined = joins.many_to_many_join(left, right, ["k"])
+    rows_per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == n_rows * 4 / 3
+    assert max(rows_per_task) < n_rows / 3
+
+
 def test_a_null_key_with_a_third_of_the_rows_is_matched_by_several_tasks(spark, many_tasks):
     n_rows = 3_000_000
     stored = spark.range(0, n_rows, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id % 50000) AS k")
