@@ -15,6 +15,8 @@ FEATURES = ("log_mrr", "paying_months", "log_growth")
 SEGMENTS = 5
 
 _CELLS_PER_DEVIATION = 10
+# The grid ends this many deviations from the mean, so it has at most 121 cells a side.
+_GRID_DEVIATIONS = 6
 
 
 def customer_features(spans: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def segment_customers(spans: DataFrame, segments: int = SEGMENTS, seed: int = 0)
         (F.col(name) - round(mean, 6)) / (round(deviation, 6) or 1.0)
         for name, (mean, deviation) in zip(FEATURES, moments, strict=True)
     ]
-    cell = F.array(*(F.round(value * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for value in scaled))
+    on_grid = (F.least(F.greatest(value, F.lit(-_GRID_DEVIATIONS)), F.lit(_GRID_DEVIATIONS)) for value in scaled)
+    cell = F.array(*(F.round(value * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for value in on_grid))
     cells = customers.groupBy(cell.alias("cell")).count()
     centres = sorted(_fit_centres(cells, segments, seed))
     distances = (" + ".join(f"pow(point[{axis}] - {at}D, 2)" for axis, at in enumerate(centre)) for centre in centres)
