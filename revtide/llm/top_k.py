@@ -33,8 +33,8 @@ N_PARTS = 2
 BLOCK_VECTORS = 32_768
 
 _SCORES_AT_ONCE = 2**20
-# Below this squared length, no score and no sum of a few scores leaves the range of a long.
-_MAX_SQUARED_LENGTH = 2.0**60
+# While two vectors' lengths multiply to less than this, no sum of a few of their scores leaves the range of a long.
+_MAX_SCORE = 2.0**60
 _NO_SCORE = -(2**61)
 _ENTRIES = "query bigint, block int, candidate bigint, vec_id bigint, score bigint"
 
@@ -54,9 +54,10 @@ def top_k(
     Both sides have an integer ``vec_id`` and a ``vector`` of integers; other columns are ignored. A query never finds
     rows with its own id. Ties go to the smaller id, and with fewer than ``k`` candidates all are returned.
 
-    Rows take no part if their id, their vector or one of its components is null, or if the vector is 2^30 or longer,
-    as scores would overflow. A vector with fewer components than another continues with zeros. Repeated rows are
-    queries and candidates of their own. ``n_parts`` and ``block_vectors`` have no effect on the result.
+    Rows take no part if their id, their vector or one of its components is null. Two vectors whose Euclidean lengths
+    multiply to 2^60 or more do not find each other, as their score might overflow. A vector with fewer components than
+    another continues with zeros. Repeated rows are queries and candidates of their own. ``n_parts`` and
+    ``block_vectors`` have no effect on the result.
     """
     if min(k, n_parts, block_vectors) < 1:
         raise ValueError("k, n_parts and block_vectors must be positive")
@@ -97,14 +98,16 @@ class _Tile:
     def local_scores(self) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray]]:
         """For some queries at a time: their local lists, and which candidates they may find."""
         # Doubles multiply far faster than integers, and exactly as long as all sums stay below 2^53.
-        longest = [np.linalg.norm(vectors, axis=1).max() for vectors in (self.asking, self.offered)]
-        kind = np.float64 if longest[0] * longest[1] < 2**52 else np.int64
+        own_lengths, lengths = (np.linalg.norm(vectors, axis=1) for vectors in (self.asking, self.offered))
+        kind = np.float64 if own_lengths.max() * lengths.max() < 2**52 else np.int64
+        too_long = _MAX_SCORE / np.maximum(own_lengths, 1)
         parts = [slice(part, None, self.n_parts) for part in range(self.n_parts)]
         offered = [self.offered[:, part].astype(kind).T for part in parts]
         own_ids = self.queries["vec_id"].to_numpy()
         for rows in portions(np.full(len(own_ids), len(self.ids)), _SCORES_AT_ONCE):
             lists = [self.asking[rows, part].astype(kind) @ side for part, side in zip(parts, offered, strict=True)]
-            yield rows, [scores.astype(np.int64) for scores in lists], own_ids[rows, None] != self.ids
+            is_allowed = (own_ids[rows, None] != self.ids) & (lengths < too_long[rows, None])
+            yield rows, [scores.astype(np.int64) for scores in lists], is_allowed
 
 
 @dataclass(frozen=True)
@@ -150,7 +153,7 @@ class _Grid:
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
     squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
-    return typed.where(f"vec_id IS NOT NULL AND {squared_length} < {_MAX_SQUARED_LENGTH}D")
+    return typed.where(f"vec_id IS NOT NULL AND sqrt({squared_length}) < {_MAX_SCORE}D")
 
 
 def _ranked(entries: DataFrame, k: int) -> DataFrame:

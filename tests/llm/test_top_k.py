@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from operator import mul
 
@@ -19,11 +20,14 @@ def vectors(spark, rows):
 
 def brute_force(queries, candidates, k):
     def usable(rows):
-        whole = [row for row in rows if None not in row and None not in row[1]]
-        return [(vec_id, vector) for vec_id, vector in whole if sum(x * x for x in vector) < 2**60]
+        return [row for row in rows if None not in row and None not in row[1]]
 
     for query_id, query in usable(queries):
-        scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in usable(candidates) if vec_id != query_id]
+        scores = [
+            (-sum(map(mul, query, vector)), vec_id)
+            for vec_id, vector in usable(candidates)
+            if vec_id != query_id and math.hypot(*query) * math.hypot(*vector) < 2**60
+        ]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 
