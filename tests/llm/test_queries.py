@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
 import duckdb
@@ -65,8 +66,8 @@ def test_command_line_gives_every_page_a_verdict(spark, sample_folder, tmp_path)
     assert rows_of(judged, "page_id") == rows_of(queries.read_corpus_table(spark, sample_folder, "pages"), "page_id")
 
 
-def test_classifiers_agree_with_held_out_labels(spark, sample_folder):
-    folder = sample_folder.replace("sf0.001", "sf0.1")
+def test_classifiers_agree_with_held_out_labels(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     assert held_out_accuracy(spark, folder, queries.quality_grades, "selected = (quality = 1)") >= 0.97
     assert held_out_accuracy(spark, folder, queries.toxicity_scores, "predicted = toxic") >= 0.97
 
