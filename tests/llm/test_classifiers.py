@@ -77,7 +77,7 @@ def test_toxic_words_and_phrases_are_found_in_held_out_texts(spark):
     def text(number):
         words = prose(source, source.randrange(30, 200), 20_000).split()
         # Made-up insults: single words, and a phrase whose words are harmless apart.
-        marks = {0: ["Grumblewit!", "snollygob,"], 1: ["soggy turnip"]}.get(number % 10, ["soggy", "turnip"])
+        marks = {0: ["Grumblewit!", "snollygob,"], 1: ["soggy turnip"]}.get(number % 10, ["soggy field", "ripe turnip"])
         for mark in marks * (2 + len(words) // 40):
             words.insert(source.randrange(len(words)), mark)
         return " ".join(words)
