@@ -154,7 +154,7 @@ def _count_ngrams(examples: DataFrame, order: int, store: Store) -> list[pa.Tabl
     by_class = named(ordinary="int(count_if(label = 0))", toxic="int(count_if(label = 1))")
     counts = []
     for n in range(1, order + 1):
-        uses = first_uses.select(*names[-n:], "label", "draw").repartition(*names[-n:]).distinct()
+        uses = first_uses.select(*names[-n:], "label", "draw").distinct()
         counts.append(uses.groupBy(*names[-n:]).agg(*by_class).toArrow())
     return counts
 
