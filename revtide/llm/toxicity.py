@@ -161,39 +161,40 @@ def _count_ngrams(examples: DataFrame, order: int, store: Store) -> list[pa.Tabl
 
 def _smooth(counts: list[pa.Table], discount: float, min_evidence: float) -> list[_Order]:
     """Interpolated Kneser-Ney for both classes, from single words upwards."""
-    orders, probabilities, leanings = [], None, None
+    orders = []
+    probabilities, leanings = np.float32(1 / (len(counts[0]) + 1)), np.ones((2, len(counts[0])), np.float32)
     for n, rows in enumerate(counts, 1):
-        ngrams = group_hashes(_hash_words(rows, 0, n))
-        histories = group_hashes(_hash_words(rows, 0, n - 1)[ngrams.order])
-        texts = np.stack([rows[name].to_numpy()[ngrams.order] for name in ("ordinary", "toxic")], dtype=np.float32)
-
-        if orders:
-            suffixes = np.searchsorted(orders[-1].ngrams, _hash_words(rows, 1, n)[ngrams.order])
-            lower, inherited = probabilities[:, suffixes], leanings[:, suffixes]
-        else:
-            lower, inherited = np.float32(1 / (len(rows) + 1)), np.ones_like(texts)
-        leanings = _leanings(texts, inherited, min_evidence)
-
-        pooled = texts.sum(axis=0)
+        texts = np.stack([rows[name].to_numpy() for name in ("ordinary", "toxic")], dtype=np.float32)
+        _update_leanings(leanings, texts, min_evidence)
         if n < len(counts):
-            pooled = np.bincount(group_hashes(_hash_words(counts[n], 1, n + 1)).codes()).astype(np.float32)
-        kept, codes = (pooled - discount) * leanings, histories.codes()
-        backoff = histories.reduce(np.add, np.full_like(pooled, discount))
-        totals = np.stack([histories.reduce(np.add, own) for own in kept]) + backoff
-        probabilities = (kept + backoff[codes] * lower) / totals[:, codes]
-        orders.append(_Order(ngrams.keys, _log_ratio(probabilities), histories.keys, _log_ratio(backoff / totals)))
+            suffixes = pc.index_in(_hash_words(counts[n], 1, n + 1), pa.array(_hash_words(rows, 0, n))).to_numpy()
+            pooled = np.bincount(suffixes).astype(np.float32)
+        else:
+            suffixes, pooled = [], texts.sum(axis=0)
+
+        histories = pa.array(_hash_words(rows, 0, n - 1)).dictionary_encode()
+        kept, codes = (pooled - discount) * leanings, histories.indices.to_numpy()
+        backoff = (discount * np.bincount(codes)).astype(np.float32)
+        totals = np.array([np.bincount(codes, own) for own in kept], np.float32) + backoff
+        probabilities = (kept + backoff[codes] * probabilities) / totals[:, codes]
+        by_ngram = _log_ratios(_hash_words(rows, 0, n), probabilities)
+        orders.append(_Order(*by_ngram, *_log_ratios(histories.dictionary.to_numpy(), backoff / totals)))
+        probabilities, leanings = probabilities[:, suffixes], leanings[:, suffixes]
     return orders
 
 
-def _leanings(texts: np.ndarray, inherited: np.ndarray, min_evidence: float) -> np.ndarray:
+def _update_leanings(leanings: np.ndarray, texts: np.ndarray, min_evidence: float) -> None:
+    """Replace the leanings that n-grams have inherited by their own, where the ``texts`` of each class demand it."""
     shares = (texts.sum(axis=1, keepdims=True) + 1) / (texts.sum() + 2)
-    expected, n_texts = shares * inherited, texts.sum(axis=0)
+    repeated = np.flatnonzero(texts.sum(axis=0) > 1)
+    texts, expected = texts[:, repeated], shares * leanings[:, repeated]
+    n_texts = texts.sum(axis=0)
     observed = (texts + expected) / (n_texts + 1)
     usual_odds = expected[1] / expected[0]
     odds = np.clip(observed[1] / observed[0], usual_odds / _NOTABLE_ODDS, usual_odds * _NOTABLE_ODDS)
     unremarkable = np.stack([n_texts, n_texts * odds]) / (1 + odds)
-    evidence = 2 * (texts * np.log(np.maximum(texts, 1) / unremarkable)).sum(axis=0)
-    return np.where(evidence >= min_evidence, observed / shares, inherited)
+    is_evident = 2 * (texts * np.log(np.maximum(texts, 1) / unremarkable)).sum(axis=0) >= min_evidence
+    leanings[:, repeated[is_evident]] = observed[:, is_evident] / shares
 
 
 def _margins(orders: list[_Order], texts: pa.Array) -> np.ndarray:
@@ -222,8 +223,10 @@ def _hash_words(rows: pa.Table, first: int, end: int) -> np.ndarray:
     return reduce(extend_hashes, words, np.zeros(len(rows), np.uint64))
 
 
-def _log_ratio(by_class: np.ndarray) -> np.ndarray:
-    return np.log(by_class[1] / by_class[0])
+def _log_ratios(keys: np.ndarray, by_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, with the logarithms of their toxic over their ordinary values."""
+    in_order = np.argsort(keys)
+    return keys[in_order], np.log(by_class[1] / by_class[0])[in_order]
 
 
 def _as_rows(margins: np.ndarray) -> SparseRows:
