@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,28 +13,35 @@ from revtide.functions.money import RATE
 _FIELDS = "struct<currency: string, exchange_rate: string, tax_percentage: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?\z"
-# Spark reads an unquoted fraction as a double, so one with more digits than a double holds is put in quotes first.
-_LONG_NUMBER = r'("(?:exchange_rate|tax_percentage)"\s*:\s*)(-?(?=[\d.]{17})(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+# A double that is printed at or just below a half of the sixth decimal, or with an exponent.
+_NEAR_A_HALF = r"\.\d{6}(?:5|499)|E"
+# It is drawn anew in every run, so that no text holds it.
+_END_MARKER = secrets.token_hex(8)
 
 
 def parse_checkout(text: str) -> Column:
     """Parse the text as the first element of a JSON array that ends in a marker; see :func:`checkout_object`.
 
     ``from_json`` ignores whatever follows the first value and gives the same result for a broken document as
-    for ``{}``. Inside the array, anything but a single value either fails or displaces the marker. That is the
-    text's own hash, so no text can close the array with it.
+    for ``{}``. Inside the array, anything but a single value either fails or displaces the marker.
     """
-    exact = f"""regexp_replace({text}, r'{_LONG_NUMBER}', '$1"$2"')"""
-    wrapped = f"""concat('[', {exact}, ',{{"currency":"', xxhash64({text}), '"}}]')"""
-    return F.from_json(F.expr(wrapped), f"array<{_FIELDS}>", _STRICT_JSON)
+    wrapped = F.concat(F.lit("["), F.expr(text), F.lit(f',{{"currency":"{_END_MARKER}"}}]'))
+    return F.from_json(wrapped, f"array<{_FIELDS}>", _STRICT_JSON)
 
 
-def checkout_object(parsed: str, text: str) -> Column:
-    """The fields that :func:`parse_checkout` found in ``text``, or null unless that was exactly one JSON object."""
-    is_alone = f"size({parsed}) = 2 AND get({parsed}, 1).currency = string(xxhash64({text}))"
+def checkout_object(parsed: str) -> Column:
+    """The fields found by :func:`parse_checkout`, or null unless the text was exactly one JSON object."""
+    is_alone = f"size({parsed}) = 2 AND get({parsed}, 1).currency = '{_END_MARKER}'"
     return F.expr(f"CASE WHEN {is_alone} THEN get({parsed}, 0) END")
 
 
-def json_rate(text: str) -> Column:
-    """A JSON number, quoted or not, to six decimals; null for any other value or one that is too large."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_JSON_NUMBER}' THEN try_cast({text} AS {RATE.simpleString()}) END")
+def json_rate(value: str, document: str, key: str) -> Column:
+    """The ``value`` found for ``key``, a JSON number in quotes or not, to six decimals; else, or if too large, null.
+
+    Spark reads an unquoted fraction as a double. Only where that can have changed which way it rounds, its digits are
+    fetched from the ``document`` again, in quotes.
+    """
+    quoted = rf"""regexp_replace({document}, r'("{key}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')"""
+    exact = f"get_json_object({quoted}, '$.{key}')"
+    digits = f"if(length({value}) > 5 AND {value} RLIKE r'{_NEAR_A_HALF}', {exact}, {value})"
+    return F.expr(f"CASE WHEN {value} RLIKE r'{_JSON_NUMBER}' THEN try_cast({digits} AS {RATE.simpleString()}) END")

@@ -38,13 +38,13 @@ def unpack_checkout(orders: DataFrame) -> DataFrame:
     fields = assigned(
         is_object="_checkout IS NOT NULL",
         currency="_checkout.currency",
-        exchange_rate=json_rate("_checkout.exchange_rate"),
-        tax_rate=json_rate("coalesce(_checkout.tax_percentage, '0')"),
+        exchange_rate=json_rate("_checkout.exchange_rate", "checkout_metadata", "exchange_rate"),
+        tax_rate=json_rate("coalesce(_checkout.tax_percentage, '0')", "checkout_metadata", "tax_percentage"),
         has_tax="_checkout.tax_percentage IS NOT NULL",
     )
     return (
         orders.withColumn("_checkout", parse_checkout("checkout_metadata"))
-        .withColumn("_checkout", checkout_object("_checkout", "checkout_metadata"))
+        .withColumn("_checkout", checkout_object("_checkout"))
         .withColumns(fields)
         .drop("_checkout")
     )
