@@ -30,7 +30,8 @@ from revtide.llm.arrays import owners, portions, ranges
 from revtide.llm.tables import keep, workspace
 
 N_PARTS = 2
-BLOCK_VECTORS = 32_768
+# A task holds the entries of one tile, which are some hundredths of its pairs.
+BLOCK_VECTORS = 8192
 
 _SCORES_AT_ONCE = 2**20
 # While two vectors' lengths multiply to less than this, no sum of a few of their scores leaves the range of a long.
