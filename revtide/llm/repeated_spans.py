@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -69,27 +70,31 @@ class _Fingerprinter:
         return (self.window - self.gram) / 2 + 1
 
     def stretches(self, data: np.ndarray, lengths: np.ndarray) -> _Stretches:
+        """The stretches of consecutive texts that each hold a window."""
         words, bounds = byte_words(data), offsets(lengths)
-        is_text_start = np.zeros(len(data), bool)
-        is_text_start[bounds[:-1]] = True
-        firsts = range(0, len(data) - self.window + 1, _WINDOWS_AT_ONCE)
-        starts, grams = np.hstack([self._least_grams(words, first, is_text_start) for first in firsts])
+        cuts = [*range(0, len(data) - self.window + 1, _WINDOWS_AT_ONCE), len(data) - self.window + 1]
+        parts = [self._stretches_between(words, bounds, first, end) for first, end in pairwise(cuts)]
+        return _Stretches(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def _stretches_between(self, words: np.ndarray, bounds: np.ndarray, first: int, end: int) -> _Stretches:
+        grams = self._least_grams(words[first : end + self.window - self.gram])
+        is_start = changes(grams)
+        is_start[bounds[slice(*np.searchsorted(bounds, [first, end]))] - first] = True
+        starts = first + np.flatnonzero(is_start)
         texts = np.searchsorted(bounds, starts, "right") - 1
-        n_windows = np.minimum(np.append(starts[1:], len(data)), bounds[texts + 1] - self.window + 1) - starts
-        inside = n_windows > 0
-        return _Stretches(texts[inside], starts[inside], n_windows[inside], self._hash(words, grams[inside]))
-
-    def _least_grams(self, words: np.ndarray, first: int, is_text_start: np.ndarray) -> np.ndarray:
-        """Among some windows from ``first`` on, those that choose another gram than the one before, and their grams."""
-        n_grams = self.window - self.gram + 1
-        least = self._leading(words[first : first + _WINDOWS_AT_ONCE + n_grams - 1]) * np.uint64(0x9E3779B97F4A7C15)
+        n_windows = np.minimum(np.append(starts[1:], end), bounds[texts + 1] - self.window + 1) - starts
+        texts, starts, n_windows = (values[n_windows > 0].astype(np.int32) for values in (texts, starts, n_windows))
+        return _Stretches(texts, starts, n_windows, self._hash(words[first:], grams[starts - first]))
+
+    def _least_grams(self, words: np.ndarray) -> np.ndarray:
+        """For each window over the grams that begin with ``words``, the position of its least; of equals, the first."""
+        least = self._leading(words) * np.uint64(0x9E3779B97F4A7C15)
         least = least & np.uint64(0xFFFFFFFF << 32) | np.arange(len(least), dtype=np.uint64)
-        covered = 1
+        covered, n_grams = 1, self.window - self.gram + 1
         while covered < n_grams:
             step = min(covered, n_grams - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        starts = np.flatnonzero(changes(least)[: len(is_text_start) - first] | is_text_start[first:][: len(least)])
-        return first + np.stack([starts, least[starts].astype(np.uint32)])
+        return least.astype(np.uint32)
 
     def _hash(self, words: np.ndarray, grams: np.ndarray) -> np.ndarray:
         hashes = np.full(len(grams), self.seed, np.uint64)
