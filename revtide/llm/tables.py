@@ -21,8 +21,12 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.max": 8,
     "parquet.enable.dictionary": False,
 }
-# Once a table is written, the shuffles that led to it are of no use. Spark would keep them until its next full GC.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, the shuffles that led to it are of no use. Spark would keep them until its next full GC.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An Arrow batch exists several times over, outside the heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
@@ -52,6 +56,6 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, **options: object) -> DataFrame:
-    with defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with defaults(rows.sparkSession, _WHILE_WRITING):
         rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
