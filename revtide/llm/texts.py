@@ -92,7 +92,8 @@ def with_text_columns(
     kind = to_arrow_type(schema)
 
     def in_portions(texts: pa.Array) -> pa.Array:
-        results = (compute(texts[portion]) for portion in portions(text_weights(texts), PORTION_BYTES))
+        # The whole batch and its results stay in memory too, so less is worked on at once.
+        results = (compute(texts[portion]) for portion in portions(text_weights(texts), PORTION_BYTES // 2))
         structs = [pa.record_batch(dict(result), pa.schema(kind)).to_struct_array() for result in results]
         return pa.chunked_array(structs, kind).combine_chunks()
 
