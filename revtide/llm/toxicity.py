@@ -155,7 +155,7 @@ def _count_ngrams(examples: DataFrame, order: int, store: Store) -> list[pa.Tabl
     counts = []
     for n in range(1, order + 1):
         uses = first_uses.select(*names[-n:], "label", "draw").distinct()
-        counts.append(uses.groupBy(*names[-n:]).agg(*by_class).toArrow())
+        counts.append(store(uses.groupBy(*names[-n:]).agg(*by_class)).toArrow())
     return counts
 
 
