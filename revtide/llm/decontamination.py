@@ -5,6 +5,9 @@ runs of k words and keep the least hash of every stretch as long as a window. A
 keeps that window's fingerprint too, although it keeps only about one hash in five. Fingerprints are joined, each hit
 is extended to the windows that could lie around it, and those are compared word by word. So no occurrence is missed,
 and no collision of hashes is counted.
+
+A bitmap of the benchmark's fingerprints, whose size has a fixed bound, stops nearly all others where they are computed.
+What is stored and shuffled therefore grows with the overlap, also for a benchmark that is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -15,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtide.functions.columns import named
-from revtide.joins import sieve
-from revtide.llm.tables import Store, keep, keyed_rows, row_key, workspace
+from revtide.joins import balanced_join, sieve, without_keys
+from revtide.llm.tables import LARGE_ROWS, Store, keep, keyed_rows, row_key, workspace
 from revtide.sizing import planned_bytes
 
 WINDOW_WORDS = 13
@@ -57,7 +60,7 @@ def drop_contaminated(
     """The rows of ``documents``, unchanged, that :func:`find_contamination` does not call contaminated."""
     found = _contamination(documents, benchmark, window_words, min_hit_percent)
     contaminated = keep(found.where("contaminated").select("key").distinct(), "contaminated")
-    return keyed_rows(documents).join(_broadcast_if_small(contaminated), "key", "left_anti").select("row.*")
+    return without_keys(keyed_rows(documents), contaminated, "key").select("row.*")
 
 
 def _contamination(documents: DataFrame, benchmark: DataFrame, window_words: int, min_hit_percent: int) -> DataFrame:
@@ -69,11 +72,13 @@ def _contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
         # One for full windows, and at most one for each power of two below that.
         stretches = sorted(row.stretch for row in items.select("stretch").distinct().collect()) or [window_words]
         windows = store(_windows(items, stretches))
-        hits = store(_fingerprint_hits(texts, windows, stretches, store))
+        fingerprints = store(windows.groupBy("fingerprint").agg(*named(around="collect_set(struct(depth, length))")))
+        winnowed = store(_winnow(texts, fingerprints, stretches))
+        hits = balanced_join(winnowed.where("fingerprint IS NOT NULL"), fingerprints, ["fingerprint"])
         overlaps = _overlaps(_extend_hits(texts, hits, store), windows, store)
 
         no_items = F.array().cast(overlaps.schema["item_ids"].dataType)
-        counted = hits.where("is_first").join(overlaps, "key", "left").select(
+        counted = winnowed.where("fingerprint IS NULL").join(overlaps, "key", "left").select(
             "key", "n_words", *named(n_hit="coalesce(n_hit, 0)", item_ids=F.coalesce("item_ids", no_items))
         )
         contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words")
@@ -121,36 +126,34 @@ def _windows(items: DataFrame, stretches: list[int]) -> DataFrame:
     )
 
 
-def _fingerprint_hits(texts: DataFrame, windows: DataFrame, stretches: list[int], store: Store) -> DataFrame:
-    """For each fingerprint that a document shares with the benchmark, the ``places`` where windows could then be.
+def _winnow(texts: DataFrame, fingerprints: DataFrame, stretches: list[int]) -> DataFrame:
+    """Each ``fingerprint`` of a document that may be among ``fingerprints``, with its ``position``.
 
-    Each document also has one row that ``is_first``, whether that is a hit or not.
+    Every document also has one row with a null fingerprint, so that its ``n_words`` is known without a second pass.
     """
-    fingerprints = store(windows.groupBy("fingerprint").agg(*named(around="collect_set(struct(depth, length))")))
-    kept = f"array_distinct(concat({', '.join(map(_least_hashes, stretches))}))"
-    places = "transform(around, window -> struct(position - window.depth AS start, window.length))"
-    return (
+    kept = f"array_distinct(concat(array(bigint(NULL)), {', '.join(map(_least_hashes, stretches))}))"
+    winnowed = (
         texts.select("key", _words())
         .selectExpr("key", "bigint(size(words)) AS n_words", f"{kept} AS kept")
-        .selectExpr("key", "n_words", "posexplode_outer(kept) AS (number, least)")
-        .select("key", "n_words", *named(is_first="coalesce(number, 0) = 0"), *_fingerprint_and_position())
-        .join(_broadcast_if_small(fingerprints), "fingerprint", "left")
-        .where("is_first OR around IS NOT NULL")
-        .selectExpr("key", "n_words", "is_first", f"{places} AS places")
+        # From a plain explode Spark would infer a filter, and winnow every text once more for it.
+        .selectExpr("key", "n_words", "explode_outer(kept) AS least")
+        .select("key", "n_words", *_fingerprint_and_position())
     )
+    null = texts.sparkSession.sql("SELECT bigint(NULL)")
+    return sieve(winnowed, fingerprints.select("fingerprint").union(null), "fingerprint")
 
 
 def _extend_hits(texts: DataFrame, hits: DataFrame, store: Store) -> DataFrame:
     """The ``passage`` at each place that a hit points to. Only documents with hits are split into words again."""
-    inside = hits.selectExpr("key", "n_words", "explode(places) AS place").where(
+    places = "transform(around, window -> struct(position - window.depth AS start, window.length))"
+    inside = hits.selectExpr("key", "n_words", f"explode({places}) AS place").where(
         "place.start BETWEEN 0 AND n_words - place.length"
     )
     suspects = store(inside.groupBy("key").agg(*named(places="collect_set(place)")))
     passage = "struct(place, array_join(slice(words, place.start + 1, place.length), ' '))"
     passages = f"transform(array(all_words), words -> transform(places, place -> {passage}))[0]"
     return (
-        sieve(texts, suspects, "key")
-        .join(_broadcast_if_small(suspects), "key")
+        _look_up(texts, suspects, "key", store)
         .select("key", "places", _words().alias("all_words"))
         .selectExpr("key", f"inline({passages}) AS (place, passage)")
     )
@@ -161,12 +164,17 @@ def _overlaps(passages: DataFrame, windows: DataFrame, store: Store) -> DataFram
     owners = store(windows.select("passage", "item_id").distinct())
     positions = "flatten(transform(collect_set(place), place -> sequence(place.start, place.start + place.length - 1)))"
     return (
-        passages.join(_broadcast_if_small(owners), "passage")
+        _look_up(passages, owners, "passage", store)
         .groupBy("key")
         .agg(*named(n_hit=f"bigint(size(array_distinct({positions})))", item_ids="sort_array(collect_set(item_id))"))
     )
 
 
-def _broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored table's size is known from its files. A larger one is joined by a shuffle, with the same result."""
-    return F.broadcast(stored) if planned_bytes(stored) <= _MAX_BROADCAST_BYTES else stored
+def _look_up(rows: DataFrame, stored: DataFrame, key: str, store: Store) -> DataFrame:
+    """An inner join with a stored table, whose size is known from its files.
+
+    A small one is broadcast. For a larger one, only rows that may match are shuffled, with their hot keys spread out.
+    """
+    if planned_bytes(stored) <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), key)
+    return balanced_join(store(sieve(rows, stored, key), **LARGE_ROWS), stored, [key])

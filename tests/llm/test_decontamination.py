@@ -58,14 +58,41 @@ def test_hits_are_those_of_all_windows(spark, vocabulary, item_lengths):
     assert_as_brute_force(spark, *leaky_corpus(vocabulary, item_lengths))
 
 
-def test_a_benchmark_too_large_to_broadcast_gives_the_same_result_without_python(spark, monkeypatch):
-    plans, write = [], tables._write
-    monkeypatch.setattr(tables, "_write", lambda rows, path: plans.append(executed_plan(rows)) or write(rows, path))
+@pytest.fixture
+def large_table_steps(spark, monkeypatch):
+    """Plan as if no table could be broadcast. Yields the plan and the number of rows of every table that is stored."""
+    steps, write = [], tables._write
+
+    def recorded(rows, path, **options):
+        stored = write(rows, path, **options)
+        steps.append((executed_plan(rows), stored.count()))
+        return stored
+
+    monkeypatch.setattr(tables, "_write", recorded)
     monkeypatch.setattr("revtide.llm.decontamination._MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr("revtide.joins._SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr("revtide.joins._PROBE_FRACTION", 1.0)
+    monkeypatch.setattr("revtide.joins._ROWS_PER_SALT", 20)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        assert_as_brute_force(spark, *leaky_corpus(500, [13, 20, 40]))
-    assert plans and not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
+        yield steps
+
+
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_result_without_python(spark, large_table_steps):
+    assert_as_brute_force(spark, *leaky_corpus(500, [13, 20, 40]))
+    plans = "".join(plan for plan, _ in large_table_steps)
+    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plans)
+    assert {"fingerprint", "passage"} <= set(re.findall(r"hashpartitioning\((\w+)#\w+, _salt", plans))
+
+
+def test_the_fingerprints_of_clean_documents_are_neither_stored_nor_shuffled(spark, large_table_steps):
+    source = random.Random(0)
+    item = prose(source, 20, 10**6)
+    rows = [(0, item), *((doc_id, prose(source, 500, 10**6)) for doc_id in range(1, 100))]
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(1, item)]))
+    assert rows_of(kept, "doc_id", "text") == rows[1:]
+    assert max(n_rows for _, n_rows in large_table_steps) < 2 * len(rows)
+    (winnowing,) = (plan for plan, _ in large_table_steps if "explode(kept" in plan)
+    assert "hashpartitioning(fingerprint" not in winnowing
 
 
 def test_only_ascii_letters_are_lower_cased(spark):
