@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +55,12 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(row_key(), F.struct("*").alias("row"))
 
 
+def writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which writes use small Arrow batches and release their shuffles when they are done."""
+    return defaults(spark, _WHILE_WRITING)
+
+
 def _write(rows: DataFrame, path: str, **options: object) -> DataFrame:
-    with defaults(rows.sparkSession, _WHILE_WRITING):
+    with writing(rows.sparkSession):
         rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ will do and a task that is run again leaves no half-written archive.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -19,13 +20,14 @@ from pyspark.sql.types import StructType
 from revtide.frames import union_all
 from revtide.functions.columns import assigned, named
 from revtide.joins import balanced_join, without_keys
-from revtide.llm.tables import keep, workspace
+from revtide.llm.tables import keep, workspace, writing
 from revtide.llm.texts import PORTION_BYTES
 from revtide.sources import storage
 
 MIN_REVISIT_BYTES = 100
 
 _BLANK_LINE = "\r\n\r\n"
+_GZIP_LEVEL = 4
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" + _BLANK_LINE
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS = """
@@ -51,8 +53,8 @@ def write_archives(
 
     The payload is ``html``, as UTF-8 if it is text. Of equal payloads of at least ``min_revisit_bytes``, that with the
     smallest ``page_id`` is a response, and the others are revisits of it, without a payload. All headers are made
-    afresh, with ``date`` (by default now) and with record ids that follow from the content. The archives are
-    gzip-compressed files named ``*.warc.gz``.
+    afresh, with ``date`` (by default now) and with record ids that follow from the content. The archives are named
+    ``*.warc.gz``, and each record is a gzip member of its own, so that indexing and replay tools can seek to it.
 
     A null ``html`` is an empty payload, and a null ``url`` or ``page_id`` leaves its field out. Control characters
     and blanks in a ``url`` are written as ``%20``. Null ids come last, and the ``url`` decides between equal ids. A row
@@ -67,10 +69,11 @@ def write_archives(
         originals = headers.groupBy("payload_digest").agg(*named(original=first, n="count(*)")).where("n > 1").drop("n")
         revisits = store(balanced_join(headers, originals, ["payload_digest"]).where("record_id <> original.record_id"))
         records = union_all(without_keys(captures, revisits, "record_id"), revisits)
-        writer = records.select(_record(stamp)).write.option("zlib.compress.level", "BEST_SPEED")
-        writer.text(folder, compression="gzip", lineSep=_BLANK_LINE)
-    for part in storage.find(spark, f"{folder}/part-*.txt.gz"):
-        storage.rename(spark, part, part.removesuffix(".txt.gz") + ".warc.gz")
+        members = records.select(F.arrow_udf(_gzip_members, "binary")(_record(stamp).cast("binary")).cast("string"))
+        with writing(spark):
+            members.write.text(folder, compression="none", lineSep="\0")
+    for part in storage.find(spark, f"{folder}/part-*.txt"):
+        storage.rename(spark, part, part.removesuffix(".txt") + ".warc.gz")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -153,6 +156,20 @@ def _record(stamp: str) -> Column:
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(_BLANK_LINE), block)
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record with its blank line as a gzip member, less the final zero byte, which the writer adds as a line end.
+
+    A member ends in the high byte of its length. From 16 MiB on that is not zero, and an empty member follows.
+    """
+    members = []
+    for record in records:
+        member = gzip.compress(record.as_py() + _BLANK_LINE.encode(), _GZIP_LEVEL, mtime=0)
+        if member[-1]:
+            member += gzip.compress(b"", mtime=0)
+        members.append(member[:-1])
+    return pa.array(members, pa.binary())
+
+
 def _parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, object], int]]:
     """Each record with its size, from the pieces of whole archives in their order. A blank line follows each piece."""
     blank_line = _BLANK_LINE.encode()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
+import zlib
 from datetime import UTC, datetime
 from email.parser import BytesHeaderParser
 
@@ -34,6 +36,16 @@ def plain_records(folder):
                 assert (version, archive.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
 
 
+def gzip_members(folder):
+    for path in folder.glob("*.warc.gz"):
+        rest = path.read_bytes()
+        while rest:
+            inflater = zlib.decompressobj(wbits=31)
+            yield inflater.decompress(rest)
+            assert inflater.eof
+            rest = inflater.unused_data
+
+
 def record(kind, digest, block):
     header = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Payload-Digest: {digest}\r\nContent-Length: {len(block)}"
     return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -66,6 +78,19 @@ def test_archives_are_well_formed_and_hold_a_payload_once(spark, tmp_path):
         assert http_header + DECOY.encode() == block
 
 
+def test_every_record_can_be_unpacked_alone(spark, tmp_path):
+    source = random.Random(0)
+    payloads = [b"x" * 2**24, *(source.randbytes(size) for size in range(1500))]
+    rows = [(n, "http://example.com/", payload) for n, payload in enumerate(payloads)]
+    write_archives(pages(spark, rows, "binary"), str(tmp_path / "out"))
+    members = [member for member in gzip_members(tmp_path / "out") if member]
+    assert all(member.startswith(b"WARC/1.1\r\n") and member.endswith(b"\r\n\r\n") for member in members)
+    assert sorted(member[:-4].split(b"\r\n\r\n", 2)[2] for member in members) == sorted(payloads)
+    resolved = resolve_revisits(read_records(spark, str(tmp_path / "out")))
+    digests = [(n, hashlib.sha256(payload).hexdigest()) for n, payload in enumerate(payloads)]
+    assert rows_of(resolved, "page_id", "payload_digest") == digests
+
+
 def test_null_and_repeated_ids_forged_urls_and_binary_payloads(spark, tmp_path):
     payload = bytes(range(256))
     rows = [(1, "a", payload), (1, "a", payload), (1, "b", payload), (None, None, payload), (2, "c\r\nPage-ID: 9", b"")]
