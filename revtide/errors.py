@@ -10,7 +10,7 @@ class InputError(RevtideError):
 
 
 class ExportError(RevtideError):
-    """An export could not be written."""
+    """An export or a table could not be written."""
 
 
 class ImbalanceError(RevtideError):

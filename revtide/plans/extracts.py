@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from revtide.errors import InputError
 from revtide.frames import side_by_side
 from revtide.sources import schemas, storage
-from revtide.sources.csv_files import read_extract, store_extract
+from revtide.sources.csv_files import check_records, read_extract, store_extract
 from revtide.sources.tables import table_path
 
 EXTRACTS = {name: schemas.TABLES[name] for name in ("users", "subscriptions", "billing_orders")}
@@ -24,13 +24,15 @@ def load_extracts(
 ) -> dict[str, int]:
     """Store each ``<name>.csv`` of ``input_folder`` as ``<name>.parquet`` in ``table_folder``; return the row counts.
 
-    Earlier tables are replaced, but only once all extracts have been found and their headers and quotes checked.
+    Earlier tables are replaced, but only once all extracts have been found and all their records checked.
     Orders may also come as ``orders.csv``.
     """
     paths = {name: _find(spark, input_folder, name) for name in extracts}
     if missing := [f"{input_folder}/{name}.csv" for name, path in paths.items() if path is None]:
         raise InputError(f"missing input: {', '.join(missing)}")
     texts = side_by_side(spark, *(partial(read_extract, spark, paths[name], extracts[name].names) for name in extracts))
+    if any(storage.exists(spark, table_path(table_folder, name)) for name in extracts):
+        side_by_side(spark, *(partial(check_records, *read) for read in zip(texts, paths.values(), strict=True)))
     loads = [
         partial(store_extract, text, paths[name], extracts[name], table_path(table_folder, name))
         for name, text in zip(extracts, texts, strict=True)

@@ -56,6 +56,7 @@ class LayeredBuild:
         this_run = 1 + max((run for run in runs.values() if run), default=0)
         missing = [name for name, table in self._tables.items() if table.layer in layers and runs[name] is None]
         for name in missing:
+            storage.check_replaceable(self._spark, self._path(name))
             self._tables[name].build().write.parquet(self._path(name), mode="overwrite")
             storage.touch(self._spark, f"{self._path(name)}/{_MARKER}{this_run}")
             log.info("run %d built %s", this_run, name)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from revtide.errors import ExportError, InputError
 from revtide.functions.columns import named
 from revtide.functions.csv_text import split_fields
+from revtide.sources import storage
 from revtide.sources.csv_records import CsvRecords
 
 log = logging.getLogger(__name__)
@@ -52,8 +53,17 @@ def read_extract(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
 
 
 def load_extract(spark: SparkSession, path: str, schema: StructType, table: str) -> int:
-    """:func:`read_extract` followed by :func:`store_extract`."""
-    return store_extract(read_extract(spark, path, schema.names), path, schema, table)
+    """:func:`read_extract` followed by :func:`store_extract`. An unreadable file leaves an earlier table as it is."""
+    text = read_extract(spark, path, schema.names)
+    if storage.exists(spark, table):
+        check_records(text, path)
+    return store_extract(text, path, schema, table)
+
+
+def check_records(text: DataFrame, path: str) -> None:
+    """Parse every record that was read from ``path``, and raise an ``InputError`` if one has too many fields."""
+    with _reading(path):
+        text.write.format("noop").mode("append").save()
 
 
 def store_extract(text: DataFrame, path: str, schema: StructType, table: str) -> int:
@@ -64,6 +74,7 @@ def store_extract(text: DataFrame, path: str, schema: StructType, table: str) ->
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     misfits = {name: F.count(name) - F.count(value) for name, value in typed.items()}
     seen = Observation()
+    storage.check_replaceable(text.sparkSession, table)
     with _reading(path):
         observed = text.observe(seen, *named(_rows="count(*)", **misfits))
         observed.select(*named(**typed)).write.parquet(table, mode="overwrite")
@@ -80,6 +91,7 @@ def write_export(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> in
 
     With ``order_by``, the rows are in that order when the parts are taken by name.
     """
+    storage.check_replaceable(rows.sparkSession, path)
     seen = Observation()
     counted = (rows.orderBy(*order_by) if order_by else rows).observe(seen, *named(rows="count(*)"))
     try:

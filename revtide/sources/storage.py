@@ -13,8 +13,13 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from revtide.errors import ExportError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How the names in a folder that Spark has written begin.
+_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", "_metadata", "_common_metadata", "spark-staging-", "__magic")
+
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
@@ -57,6 +62,18 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise an ``ExportError`` unless ``path`` is free, or a folder of nothing but the files that Spark writes."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    if not file_system.getFileStatus(location).isDirectory():
+        raise ExportError(f"{path} is not replaced, because it is no folder")
+    for status in file_system.listStatus(location):
+        if not (name := status.getPath().getName()).removeprefix(".").startswith(_OUTPUT_NAMES):
+            raise ExportError(f"{path} is not replaced, because it holds {name}, which is no output of a job")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

@@ -38,5 +38,6 @@ def read_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` at ``path``, replacing an earlier table, and return a scan of what was stored."""
+    storage.check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,7 +19,7 @@ from revtide.plans.extracts import EXTRACTS, load_extracts
 from revtide.sources import schemas
 from revtide.sources.csv_files import load_extract, read_export, read_extract, write_export
 from revtide.sources.csv_records import read_lines
-from revtide.sources.tables import read_table
+from revtide.sources.tables import read_table, write_table
 from tests import worked_example
 from tests.awkward import NAMES, awkward_tables
 from tests.support import assert_same_rows, executed_plan, order, rows_of, setting, subscription
@@ -125,6 +125,27 @@ def test_an_unclosed_quote_is_named_and_earlier_results_stay(spark, extracts, tm
     assert [part.read_text() for part in (tmp_path / "out").glob("*/*")] == ["earlier"] * 2
 
 
+def test_a_surplus_field_is_found_before_any_earlier_table_is_replaced(spark, extracts, tmp_path):
+    wanted = {name: EXTRACTS[name] for name in ("users", "subscriptions")}
+    for name in wanted:
+        (tmp_path / f"{name}.parquet").mkdir()
+        (tmp_path / f"{name}.parquet" / "part-0").write_text("earlier")
+    with open(extracts / "subscriptions.csv", "a") as file:
+        file.write("2025-01-01,2024-01-01,1,Team,A,extra,s99,surplus\n")
+    with pytest.raises(InputError, match="subscriptions.csv"):
+        load_extracts(spark, str(extracts), str(tmp_path), wanted)
+    assert [part.read_text() for part in tmp_path.glob("*.parquet/*")] == ["earlier"] * 2
+
+
+@pytest.mark.parametrize("write", [write_export, write_table])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("kept")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ExportError, match="is not replaced"):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_a_value_of_the_wrong_type_is_loaded_as_null_with_a_warning(spark, tmp_path, caplog):
     write_csv(tmp_path / "a.csv", schemas.ORDERS.names, [("o1", "s1", "", "12,50", ""), ("o2", "s1", "", "12.5", "")])
     load_extract(spark, str(tmp_path / "a.csv"), schemas.ORDERS, str(tmp_path / "table"))
