@@ -25,7 +25,7 @@ from revtide.sizing import planned_bytes
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 _MAX_GRAM_WORDS = 6
 # The low bits of a hash are replaced by its position, so the minimum also says where it is; of equals, the leftmost.
 _POSITION_BITS = 30
@@ -86,19 +86,47 @@ def _contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
 
 
 def _words() -> Column:
-    lowered = F.translate(F.expr("coalesce(string(text), '')"), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+    """The words of ``text``. Separators become blanks first, as splitting at one sign needs no regular expression."""
+    signs, plain_signs = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    plain = F.translate(F.expr("coalesce(string(text), '')"), signs, plain_signs)
+    return F.array_remove(F.split(plain, " "), "").alias("words")
 
 
-def _least_hashes(stretch: int) -> str:
-    """SQL over ``words``: for each run of ``stretch`` words, its least k-gram hash with that k-gram's position."""
+def _with_grams(rows: DataFrame, carried: list[str], stretches: list[int]) -> DataFrame:
+    """A row for each ``start`` in ``words``, with ``n_words`` and the hashes of the :func:`_grams` of all stretches.
+
+    Spark interprets the lambdas of array functions, but compiles a generator and the projections after it into one
+    loop, in which these rows are never built. So only the words are hashed by a lambda.
+    """
+    words = (f"coalesce(get(hashes, start + {place - 1}), 0) AS word_{place}" for place in range(max(stretches) + 1))
+    grams = {}
+    for stretch in stretches:
+        for place, name in enumerate(_grams(stretch)):
+            mixed = " ^ ".join(f"shiftleft(word_{place + i}, {i})" for i in range(min(stretch, _MAX_GRAM_WORDS)))
+            grams[name] = f"shiftleft({mixed}, {_POSITION_BITS}) | (start + {place - 1})"
+    return (
+        rows.selectExpr(*carried, "transform(words, word -> xxhash64(word)) AS hashes")
+        .selectExpr("*", "bigint(size(hashes)) AS n_words", "explode(sequence(0, size(hashes))) AS start")
+        .selectExpr(*carried, "n_words", "start", *words)
+        .select(*carried, "n_words", "start", *named(**grams))
+    )
+
+
+def _grams(stretch: int) -> list[str]:
+    """The columns of the k-gram just before ``start``, and of those within the ``stretch`` words from there on."""
     k = min(stretch, _MAX_GRAM_WORDS)
-    gram = f"xxhash64({', '.join(f'words[i + {place}]' for place in range(k))})"
-    hashes = f"transform(sequence(0, size(words) - {k}), i -> shiftleft({gram}, {_POSITION_BITS}) + i)"
-    least = f"array_min(array({', '.join(f'hashes[i + {place}]' for place in range(stretch - k + 1))}))"
-    # The outer lambda gives the hashes a name, so that they are computed once.
-    minima = f"transform(array({hashes}), hashes -> transform(sequence(0, size(words) - {stretch}), i -> {least}))[0]"
-    return f"if(size(words) < {stretch}, array(), {minima})"
+    return [f"gram_{k}_{place}" for place in range(stretch - k + 2)]
+
+
+def _least(grams: list[str]) -> str:
+    return f"least({', '.join(grams)})" if len(grams) > 1 else grams[0]
+
+
+def _newly_least(stretch: int) -> str:
+    """The least hash of the stretch at ``start``; null if it runs past the text or the one before had the same."""
+    grams = _grams(stretch)
+    is_new = f"start = 0 OR {_least(grams[1:])} <> {_least(grams[:-1])}"
+    return f"if(start + {stretch} <= n_words AND ({is_new}), {_least(grams[1:])}, NULL)"
 
 
 def _fingerprint_and_position() -> list[Column]:
@@ -114,14 +142,12 @@ def _items(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _windows(items: DataFrame, stretches: list[int]) -> DataFrame:
     """Every window as a ``passage``, with its fingerprint and how far into the window that lies."""
-    cases = " ".join(f"WHEN {stretch} THEN {_least_hashes(stretch)}" for stretch in stretches)
-    minima = f"slice(CASE stretch {cases} END, 1, size(words) - length + 1)"
-    window = "struct(least, start, array_join(slice(words, start + 1, length), ' '))"
+    cases = " ".join(f"WHEN {stretch} THEN {_least(_grams(stretch)[1:])}" for stretch in stretches)
     return (
-        items.selectExpr(
-            "item_id", "length", f"inline(transform({minima}, (least, start) -> {window})) AS (least, start, passage)"
-        )
-        .select("*", *_fingerprint_and_position())
+        _with_grams(items, items.columns, stretches)
+        .where("start + length <= n_words")
+        .selectExpr("*", f"CASE stretch {cases} END AS least")
+        .select("*", *_fingerprint_and_position(), *named(passage="array_join(slice(words, start + 1, length), ' ')"))
         .selectExpr("item_id", "passage", "length", "fingerprint", "position - start AS depth")
     )
 
@@ -131,12 +157,11 @@ def _winnow(texts: DataFrame, fingerprints: DataFrame, stretches: list[int]) ->
 
     Every document also has one row with a null fingerprint, so that its ``n_words`` is known without a second pass.
     """
-    kept = f"array_distinct(concat(array(bigint(NULL)), {', '.join(map(_least_hashes, stretches))}))"
+    kept = f"posexplode(array(NULL, {', '.join(map(_newly_least, stretches))})) AS (slot, least)"
     winnowed = (
-        texts.select("key", _words())
-        .selectExpr("key", "bigint(size(words)) AS n_words", f"{kept} AS kept")
-        # From a plain explode Spark would infer a filter, and winnow every text once more for it.
-        .selectExpr("key", "n_words", "explode_outer(kept) AS least")
+        _with_grams(texts.select("key", _words()), ["key"], stretches)
+        .selectExpr("key", "n_words", "start", kept)
+        .where("least IS NOT NULL OR (start = 0 AND slot = 0)")
         .select("key", "n_words", *_fingerprint_and_position())
     )
     null = texts.sparkSession.sql("SELECT bigint(NULL)")

@@ -91,12 +91,13 @@ def test_the_fingerprints_of_clean_documents_are_neither_stored_nor_shuffled(spa
     kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(1, item)]))
     assert rows_of(kept, "doc_id", "text") == rows[1:]
     assert max(n_rows for _, n_rows in large_table_steps) < 2 * len(rows)
-    (winnowing,) = (plan for plan, _ in large_table_steps if "explode(kept" in plan)
+    (winnowing,) = (plan for plan, _ in large_table_steps if "posexplode(" in plan)
     assert "hashpartitioning(fingerprint" not in winnowing
 
 
-def test_only_ascii_letters_are_lower_cased(spark):
-    assert_as_brute_force(spark, [(1, "ÉTÉ"), (2, "éTé"), (3, "été\xa0x")], [(1, "été")])
+def test_only_ascii_letters_are_lower_cased_and_only_ascii_signs_end_words(spark):
+    signs = [(10 + code, f"{chr(code)}été{chr(code) * 2}x") for code in (*range(256), 0x1F600)]
+    assert_as_brute_force(spark, [(1, "ÉTÉ"), (2, "éTé"), (3, "été\xa0x"), *signs], [(1, "été")])
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b")]), ([(1, "a b"), (2, None)], [])])
