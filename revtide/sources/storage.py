@@ -17,8 +17,8 @@ from revtide.errors import ExportError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# How the names in a folder that Spark has written begin.
-_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", "_metadata", "_common_metadata", "spark-staging-", "__magic")
+# How the names of a job's parts, markers and unfinished work begin. Their checksums have a dot in front.
+_OUTPUT_NAMES = ("part-", "_", "spark-staging-")
 
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
