@@ -28,7 +28,8 @@ def superseding(candidates: DataFrame, held: DataFrame, key: str, precedence: Se
     """The newest candidate of each key, where it is newer than all that is ``held`` for that key."""
     version = f"struct({', '.join(precedence)})"
     to_beat = held.groupBy(key).agg(*named(_held=f"max({version})"))
-    compared = newest(candidates, key, precedence).join(to_beat, key, "left")
+    # Both sides are already shuffled by the key, so a broadcast would save nothing.
+    compared = newest(candidates, key, precedence).join(to_beat.hint("merge"), key, "left")
     return compared.where(f"_held IS NULL OR {version} > _held").select(*candidates.columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revtide.frames import adjusted, materialize, side_by_side, union_all
 from revtide.functions.columns import named
 from revtide.functions.money import total
-from revtide.joins import balanced_join
+from revtide.joins import shuffled_join
 from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import staging, timeline
 from revtide.operators.ranges import RANGE
@@ -110,7 +110,7 @@ class CustomerMrrRefresh:
 
     def _term_revenue(self, subscriptions: DataFrame, billed: DataFrame) -> DataFrame:
         amounts = billed.where("n_orders > 0").selectExpr("subscription_id", "if(n_priced > 0, mrr, NULL) AS mrr")
-        terms = balanced_join(staging.clean_terms(subscriptions), amounts, ["subscription_id"])
+        terms = shuffled_join(staging.clean_terms(subscriptions), amounts, ["subscription_id"])
         return timeline.term_revenue(terms, self._calendar, _OWNERSHIP)
 
 

@@ -82,18 +82,23 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
 def counted_input(spark):
     """Yields a list that holds, after the block, the number of rows that its Spark jobs read."""
+    return counted(spark, "inputRecords")
+
+
+@contextmanager
+def counted(spark, metric):
+    """Yields a list that holds, after the block, the sum of a stage ``metric`` over its Spark jobs."""
     context = spark.sparkContext._jsc.sc()
-    rows = []
+    total = []
     first_stage = context.dagScheduler().nextStageId()
-    yield rows
+    yield total
     context.listenerBus().waitUntilEmpty()
     planned = range(first_stage, context.dagScheduler().nextStageId())
     # Spark soon forgets the stages that it skipped.
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, planned)
-    rows.append(sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages))
+    total.append(sum(getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in stages))
 
 
 @contextmanager

@@ -27,6 +27,7 @@ from tests.support import (
     NOON,
     assert_matches_sql,
     change,
+    counted,
     counted_input,
     order,
     rows_of,
@@ -108,6 +109,18 @@ def test_a_lookup_of_few_keys_opens_only_their_files(spark, tmp_path):
     assert rows_of(keyed.read(keys=spark.range(7, 8))) == [(7,)]
 
 
+def test_a_large_batch_is_merged_without_its_keys_passing_through_the_calling_process(spark, tmp_path):
+    n_keys = 150_000
+    keyed = KeyedTable(spark, str(tmp_path), "k string, id bigint", "k")
+    keyed.replace("start", spark.range(600_000).selectExpr("md5(string(nullif(id, 0))) AS k", "id"))
+    batch = spark.range(n_keys).selectExpr("md5(string(nullif(id, 0))) AS k", "-id AS id")
+    with counted(spark, "resultSize") as sent:
+        keyed.append("batch", batch, keyed.read(keys=batch))
+        replaced, _ = keyed.effect("batch")
+        assert replaced.selectExpr("count(*)", "min(id)", "max(id)").first() == (n_keys, 0, n_keys - 1)
+    assert sent[0] < 16 * n_keys
+
+
 def test_small_batches_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), "id bigint, v int", "id", max_deltas=2)
     keyed.replace("start", spark.range(50_000))
