@@ -14,6 +14,7 @@ from revtide.functions.cleaning import canonical_country, tidy_plan
 from revtide.functions.columns import assigned, named
 from revtide.functions.dates import utc_day
 from revtide.operators.staging import unpack_checkout
+from revtide.sizing import task_bytes, tasks_for
 
 
 @dataclass(frozen=True)
@@ -107,10 +108,18 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(*profiles)
 
 
-def compare_rows(expected: DataFrame, found: DataFrame) -> DataFrame:
-    """One row that counts the rows of two tables with the same columns, and those that either has over the other."""
+def compare_rows(expected: DataFrame, found: DataFrame, slice_by: Sequence[str] = ()) -> DataFrame:
+    """One row that counts the rows of two tables with the same columns, and those that either has over the other.
+
+    Whole rows are compared, in slices of a fixed size, so a task's memory does not grow with the tables. Slices are cut
+    by all columns, or by those of ``slice_by``, which must have few rows per value. Like rows then stay together and
+    compress well in the shuffle.
+    """
     tagged = expected.selectExpr("*", "true AS is_expected").union(found.selectExpr("*", "false"))
-    copies = tagged.groupBy(*expected.columns).agg(
+    # Rows take several times their size on disk once they are in a hash table.
+    n_slices = tasks_for(tagged, max(task_bytes(tagged.sparkSession) // 4, 1))
+    sliced = tagged.repartition(n_slices, *(slice_by or expected.columns))
+    copies = sliced.groupBy(*expected.columns).agg(
         *named(n_expected="count_if(is_expected)", n_found="count_if(NOT is_expected)")
     )
     sums = {"n_expected": "n_expected", "n_found": "n_found", "n_unmatched": "abs(n_expected - n_found)"}

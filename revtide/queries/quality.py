@@ -34,12 +34,12 @@ def csv_export_roundtrip(
     """Write the three CSV exports, read them back, and count the rows that did not come through unchanged."""
     results = model_results(RevenueModel.read(spark, folder, calendar))
     exported = export_results(results, output_folder or scratch_folder(spark, "exports"))
-    return union_all(
-        *(
-            quality.compare_rows(rows, exported[export].rows).select(F.lit(export.name).alias("export"), "*")
-            for export, rows in results.items()
-        )
-    )
+    # Every export begins with a month or a customer, which has no more rows than the calendar has months.
+    compared = {
+        export.name: quality.compare_rows(rows, exported[export].rows, slice_by=rows.columns[:1])
+        for export, rows in results.items()
+    }
+    return union_all(*(counts.select(F.lit(name).alias("export"), "*") for name, counts in compared.items()))
 
 
 def constraint_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from revtide import RevenueModel
-from revtide.operators import audits
+from revtide.operators import audits, quality
 from revtide.queries import customers
 from revtide.sources.tables import read_table
 from tests.support import executed_plan, setting
@@ -55,3 +55,13 @@ def test_doubtful_mrr_shuffles_no_json(model):
     assert not re.search("(Exchange|Aggregate).*checkout_metadata", plan)
     assert plan.count("from_json") == 1
     assert "Exchange" not in re.search(r"from_json.*?FileScan", plan, re.DOTALL)[0]
+
+
+@pytest.mark.parametrize("n_rows", [20_000, 80_000])
+def test_compared_rows_are_cut_into_slices_of_a_fixed_size_before_any_task_holds_them(spark, n_rows):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "64k"):
+        compared = quality.compare_rows(spark.range(n_rows), spark.range(1, n_rows + 2))
+    n_slices, below = re.search(r"hashpartitioning\(id#\d+L, (\d+)\)(.*)", executed_plan(compared), re.DOTALL).groups()
+    assert "Aggregate" not in below
+    assert n_rows / int(n_slices) <= 1024
+    assert compared.first() == (n_rows, n_rows + 1, 3)
