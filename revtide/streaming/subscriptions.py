@@ -50,10 +50,12 @@ class PricedSubscriptionStream(StreamJob):
             partial(self._orders.append, batch, staging.price_orders(rows.where("is_order"))),
         )
         new_terms, new_orders = self._terms.read_batch(batch), self._orders.read_batch(batch)
+        earlier_terms = self._terms.read(before=batch, keys=new_orders, exact=False)
+        earlier_orders = self._orders.read(before=batch, keys=new_terms, exact=False)
         # Every pair is made by the later of its two rows, and by the order if they came together.
         pairs = union_all(
-            staging.pair_orders(self._terms.read(keys=new_orders), new_orders),
-            staging.pair_orders(new_terms, self._orders.read(before=batch, keys=new_terms)),
+            staging.pair_orders(union_all(earlier_terms, new_terms), new_orders),
+            staging.pair_orders(new_terms, earlier_orders),
         )
         self._pairs.append(batch, staging.publish_pairs(pairs, "order_id"))
 
