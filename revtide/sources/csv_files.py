@@ -25,6 +25,8 @@ _SPARK_ERRORS = (Py4JJavaError, PySparkException)
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the field.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# A field may hold line breaks, so one task has to read a whole part.
+_PART_ROWS = 500_000
 
 
 def read_extract(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -89,13 +91,17 @@ def store_extract(text: DataFrame, path: str, schema: StructType, table: str) ->
 def write_export(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> int:
     """Write ``rows`` as a folder of headed CSV parts, replacing an earlier export, and return their number.
 
-    With ``order_by``, the rows are in that order when the parts are taken by name.
+    A larger export has more parts, not larger ones. With ``order_by``, the rows are in that order when the parts are
+    taken by name.
     """
     storage.check_replaceable(rows.sparkSession, path)
     seen = Observation()
     counted = (rows.orderBy(*order_by) if order_by else rows).observe(seen, *named(rows="count(*)"))
+    session_limit = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    part_rows = session_limit if session_limit > 0 else _PART_ROWS
     try:
-        counted.write.options(timestampNTZFormat=_INSTANT_FORMAT, **_DIALECT).csv(path, mode="overwrite", lineSep="\n")
+        writer = counted.write.options(timestampNTZFormat=_INSTANT_FORMAT, maxRecordsPerFile=part_rows, **_DIALECT)
+        writer.csv(path, mode="overwrite", lineSep="\n")
     except _SPARK_ERRORS as error:
         raise ExportError(f"export {path} could not be written") from error
     n_rows = seen.get["rows"]

@@ -243,3 +243,14 @@ def test_command_line_lists_and_exports_queries(spark, awkward_folder, tmp_path,
     assert main(["query", "churn_rates", awkward_folder, "--months", "2024-12:2025-01", "--csv", str(tmp_path)]) == 0
     assert sorted(row[0] for row in read_csv_parts(tmp_path / "churn_rates")) == ["2024-12", "2025-01"]
     assert main(["query", "row_counts", awkward_folder, "--months", "2024-12:2025-01"]) == 1
+
+
+def test_a_large_export_of_one_task_is_read_back_by_several_and_keeps_its_order(spark, tmp_path):
+    n_rows, path = 1_200_000, str(tmp_path / "out")
+    numbers = spark.range(n_rows, numPartitions=1)
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        assert write_export(numbers, path, order_by=["id"]) == n_rows
+    tasks = read_export(spark, path, numbers.schema).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in tasks.collect()) < n_rows / 2
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    assert [int(line) for part in parts for line in part.read_text().split()[1:]] == list(range(n_rows))
