customer_mrr_refresh: scan each stored table once per batch

Symptom: Every batch scanned each stored table up to three times and worked out the orders that it replaced twice.
Evidence: Both joins of a lookup first re-ran their input to search for hot keys; on 0.09 GB the job read 46,097,708 rows in 222 scans and 442 stages and shuffled 1,442 MB.
Fix: Search a stored batch for hot keys once, and never where keys are unique; pick the newest version on the join's own shuffle, keep replaced rows in files that lookups skip, and count a batch's keys and price its orders once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2997 -> 2337 s, shuffle 14.31 -> 12.78 GB, spill 0.00 -> 0.00 GB, read 24.79 -> 15.85 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11387 -> 11065 s, shuffle 85.63 -> 77.20 GB, spill 0.14 -> 0.13 GB, read 146.25 -> 94.32 GB, longest task 23 -> 39 s, peak JVM execution memory of a task 974 -> 705 MB; with hot keys, at 1 GB of input CPU 2857 -> 4032 s, shuffle 14.32 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 24.76 -> 15.81 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ _KEYS_PER_WORD = 6
 _BITS_PER_KEY = 4
 _LEAST_WORDS = 2**14
 
+# The result of `hot_keys`.
+Salts = Mapping[int, int]
+
 
 def balanced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spreads the hot keys of ``facts``.
@@ -33,15 +37,17 @@ def balanced_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: s
     return salted_join(facts, lookup, on, how, {} if _is_harmless(facts, lookup) else hot_keys(facts, on))
 
 
-def shuffled_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def shuffled_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: Salts | None = None
+) -> DataFrame:
     """A :func:`balanced_join` for sides of like size, which stays on the executors unless ``lookup`` is tiny.
 
     A broadcast would save little here, and would carry a whole side through the calling process each time it is used.
+    ``salts`` that are already known save the scan for hot keys.
     """
     if planned_bytes(lookup) <= _TINY_INPUT_BYTES:
         return balanced_join(facts, lookup, on, how)
-    salts = {} if planned_bytes(facts) <= _SMALL_INPUT_BYTES else hot_keys(facts, on)
-    return salted_join(facts, lookup.hint("merge"), on, how, salts)
+    return salted_join(facts, lookup.hint("merge"), on, how, needed_salts(facts, on) if salts is None else salts)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -70,6 +76,11 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     return {row.hash: min(row.salts, tasks) for row in heaviest}
 
 
+def needed_salts(rows: DataFrame, key: Sequence[str]) -> Salts:
+    """The :func:`hot_keys` of ``rows``. Rows that fit any one task have none, and are not read."""
+    return {} if planned_bytes(rows) <= _SMALL_INPUT_BYTES else hot_keys(rows, key)
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salts_by_hash: Mapping[int, int]
 ) -> DataFrame:
@@ -93,20 +104,34 @@ def sieve(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table if planned_bytes(table) <= _SMALL_INPUT_BYTES else _bitmap_join(table, batch, key, "left_semi")
 
 
-def packed_sieve(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A :func:`sieve` that broadcasts a word for several keys instead of one for each. It counts them right away."""
+def count_keys(batch: DataFrame, key: str) -> int:
+    """About how many distinct values ``key`` has, null among them; at least 1."""
+    return max(batch.agg(F.approx_count_distinct(F.xxhash64(key))).first()[0], 1)
+
+
+def packed_sieve(table: DataFrame, batch: DataFrame, key: str, n_keys: int | None = None) -> DataFrame:
+    """A :func:`sieve` that broadcasts a word for several keys instead of one for each.
+
+    Unless their number is given, it counts them right away.
+    """
     if planned_bytes(table) <= _SMALL_INPUT_BYTES:
         return table
-    n_keys = max(batch.agg(F.approx_count_distinct(F.xxhash64(key))).first()[0], 1)
+    n_keys = n_keys or count_keys(batch, key)
     n_words = min(max(n_keys // _KEYS_PER_WORD, _LEAST_WORDS), _SIEVE_WORDS)
     # Once the bitmap can grow no more, each key sets fewer bits, so that it does not fill up.
     bits_per_key = max(min(32 * n_words // n_keys, _BITS_PER_KEY), 1)
     return _bitmap_join(table, batch, key, "left_semi", n_words, bits_per_key)
 
 
-def with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose ``key`` is in ``batch``. Null matches null."""
-    return match_keys(packed_sieve(table, batch, key), batch.select(key).distinct(), key, "left_semi")
+def with_keys(
+    table: DataFrame, batch: DataFrame, key: str, n_keys: int | None = None, salts: Salts | None = None
+) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is in ``batch``. Null matches null.
+
+    The batch's ``n_keys`` and the table's ``salts``, where they are known, each save a scan.
+    """
+    sieved = packed_sieve(table, batch, key, n_keys)
+    return match_keys(sieved, batch.select(key).distinct(), key, "left_semi", partial(shuffled_join, salts=salts))
 
 
 def without_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -120,9 +145,16 @@ def without_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def match_keys(
     table: DataFrame, batch: DataFrame, key: str, how: str, join: Callable[..., DataFrame] = shuffled_join
 ) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` ``join`` in which null matches null, and is spread if it is hot."""
-    boxed = f"struct({key}) AS _key"
-    return join(table.selectExpr("*", boxed), batch.selectExpr(boxed), ["_key"], how).drop("_key")
+    """A ``left_semi`` or ``left_anti`` ``join`` in which null matches null, and is spread if it is hot.
+
+    A table that comes :func:`boxed` stays so, and a window by ``_key`` can then share the join's shuffle and sort.
+    """
+    return join(boxed(table, key), boxed(batch, key).select("_key"), ["_key"], how).select(*table.columns)
+
+
+def boxed(rows: DataFrame, key: str) -> DataFrame:
+    """Set ``_key`` to a form of ``key`` that is never null."""
+    return rows.withColumn("_key", F.expr(f"struct({key})"))
 
 
 def _deal_and_copy(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revtide.frames import adjusted, materialize, side_by_side, union_all
 from revtide.functions.columns import named
 from revtide.functions.money import total
-from revtide.joins import shuffled_join
+from revtide.joins import Salts, shuffled_join
 from revtide.months import DEFAULT_CALENDAR, Calendar
 from revtide.operators import staging, timeline
 from revtide.operators.ranges import RANGE
@@ -40,7 +40,7 @@ class CustomerMrrRefresh:
     def __init__(self, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR) -> None:
         self._spark = spark
         self._calendar = calendar
-        self._billed = KeyedTable(spark, f"{folder}/billed_subscriptions", _BILLED, "subscription_id")
+        self._billed = KeyedTable(spark, f"{folder}/billed_subscriptions", _BILLED, "subscription_id", unique=True)
         self._revenue = KeyedTable(spark, f"{folder}/term_revenue", _REVENUE, "ownership", cluster_by="customer_id")
         self.orders = OrderStore(spark, folder)
         self.subscriptions = SubscriptionStore(spark, folder)
@@ -56,7 +56,8 @@ class CustomerMrrRefresh:
             self._billed.replace(START, adjusted(self._billed.read(), ["subscription_id"], _sums(self.orders.read())))
 
         side_by_side(self._spark, start_orders, partial(self.subscriptions.start, subscriptions))
-        self._revenue.replace(START, self._term_revenue(self.subscriptions.read(), self._billed.read()))
+        salts = self.subscriptions.table.salts()
+        self._revenue.replace(START, self._term_revenue(self.subscriptions.read(), self._billed.read(), salts))
         self.timeline.start(timeline.customer_spans(self._revenue.read()))
 
     def apply(self, batch: str, changes: DataFrame, delivered: DataFrame) -> None:
@@ -80,13 +81,12 @@ class CustomerMrrRefresh:
 
     def _carry_through(self, batch: str, stored_as: str, changes: DataFrame | None) -> None:
         """All steps after the orders. Without ``changes``, only those that the batch has already merged count."""
-        replaced, written = self.orders.effect(batch)
         changed = self.subscriptions.table.read_batch(batch) if changes is None else changes
-        ids = materialize(union_all(replaced, written, changed).select("subscription_id").dropna().distinct(), "ids")
+        touched = materialize(self._touched(batch, changed), "touched")
         subscriptions, billed = side_by_side(
             self._spark,
-            partial(self.subscriptions.merge_and_read, batch, changes, ids),
-            partial(self._rebill, batch, ids, replaced, written),
+            partial(self.subscriptions.merge_and_read, batch, changes, touched),
+            partial(self._rebill, batch, touched),
         )
 
         # A row without months clears an ownership that has ended or brings nothing any more.
@@ -100,17 +100,24 @@ class CustomerMrrRefresh:
         terms = self._revenue.read(keys=customers).where("first_month IS NOT NULL")
         self.timeline.merge(stored_as, timeline.customer_spans(terms), customers)
 
-    def _rebill(self, batch: str, ids: DataFrame, replaced: DataFrame, written: DataFrame) -> DataFrame:
-        """Bring the sums of the subscriptions ``ids`` up to date, and return them."""
-        held = self._billed.read(keys=ids)
+    def _touched(self, batch: str, changed: DataFrame) -> DataFrame:
+        """Each subscription that a batch touches, with what its orders add to the sums; null if it only ``changed``."""
+        replaced, written = self.orders.effect(batch)
+        without_sums = changed.select("subscription_id").to(self._billed.schema)
+        differences = adjusted(without_sums, ["subscription_id"], _sums(written), _sums(replaced))
+        return differences.where("subscription_id IS NOT NULL")
+
+    def _rebill(self, batch: str, touched: DataFrame) -> DataFrame:
+        """Bring the sums of the ``touched`` subscriptions up to date, and return them."""
+        held = self._billed.read(keys=touched)
         if self._billed.has(batch):
             return held
-        self._billed.append(batch, adjusted(held, ["subscription_id"], _sums(written), _sums(replaced)))
+        self._billed.append(batch, adjusted(held, ["subscription_id"], touched.where("n_orders IS NOT NULL")))
         return self._billed.read_batch(batch)
 
-    def _term_revenue(self, subscriptions: DataFrame, billed: DataFrame) -> DataFrame:
+    def _term_revenue(self, subscriptions: DataFrame, billed: DataFrame, salts: Salts | None = None) -> DataFrame:
         amounts = billed.where("n_orders > 0").selectExpr("subscription_id", "if(n_priced > 0, mrr, NULL) AS mrr")
-        terms = shuffled_join(staging.clean_terms(subscriptions), amounts, ["subscription_id"])
+        terms = shuffled_join(staging.clean_terms(subscriptions), amounts, ["subscription_id"], salts=salts)
         return timeline.term_revenue(terms, self._calendar, _OWNERSHIP)
 
 

@@ -10,6 +10,7 @@ from unittest import mock
 
 import pytest
 
+from revtide import joins
 from revtide.frames import materialize, small_table
 from revtide.plans.batches import in_batches
 from revtide.plans.layers import LayeredBuild
@@ -31,6 +32,7 @@ from tests.support import (
     counted_input,
     order,
     rows_of,
+    setting,
     subscription,
     table,
     write_tables,
@@ -47,6 +49,15 @@ def changes(spark, *rows):
     return table(spark, "subscription_changes", rows)
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """No table or batch counts as small."""
+    monkeypatch.setattr(joins, "_SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(joins, "_TINY_INPUT_BYTES", -1)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert all(root in path for path in materialize(spark.range(3), "numbers").inputFiles())
@@ -121,6 +132,49 @@ def test_a_large_batch_is_merged_without_its_keys_passing_through_the_calling_pr
     assert sent[0] < 16 * n_keys
 
 
+@pytest.mark.parametrize("unique", [True, False])
+def test_a_lookup_of_many_keys_scans_the_table_once(spark, tmp_path, as_if_large, unique):
+    n_rows, n_keys = 50_000, 2000
+
+    def numbered(start, end, version):
+        return spark.range(start, end).selectExpr("nullif(id, 0) AS k", f"{version} AS v")
+
+    keyed = KeyedTable(spark, str(tmp_path), "k bigint, v int", "k", unique=unique)
+    keyed.replace("start", numbered(0, n_rows, 0))
+    keyed.append("a", numbered(0, 20, 1))
+    keyed.append("b", numbered(0, 10, 2))
+    expected = [(k or None, (k < 10) + (k < 20)) for k in range(n_keys)]
+    # Where keys may repeat, the first lookup also searches for hot ones.
+    for n_scans in (1 if unique else 2, 1):
+        with counted_input(spark) as read:
+            assert rows_of(keyed.read(keys=numbered(0, n_keys, 0))) == expected
+        assert read[0] // n_rows == n_scans
+
+
+@pytest.mark.parametrize("cluster_by", ["k", "owner"])
+def test_a_lookup_keeps_the_repeated_rows_of_a_hot_key_and_spreads_them(spark, tmp_path, as_if_large, cluster_by):
+    rows = spark.range(200_000).selectExpr("if(id % 2 = 0, NULL, id) AS k", "id AS v").selectExpr("*", "-k AS owner")
+    keyed = KeyedTable(spark, str(tmp_path), "k bigint, v bigint, owner bigint", "k", cluster_by)
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "10000"):
+        keyed.replace("start", rows)
+    keyed.append("a", rows.where("k = 1").selectExpr("k", "-1L AS v", "owner"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = keyed.read(keys=rows.where("v < 4000")).selectExpr("k", "v", "spark_partition_id() AS task").collect()
+    assert sorted(row.v for row in found if row.k) == [-1, *range(3, 4000, 2)]
+    assert sorted(row.v for row in found if row.k is None) == list(range(0, 200_000, 2))
+    assert len({row.task for row in found if row.k is None}) > 1
+
+
+def test_reading_a_batch_skips_the_rows_that_it_replaced(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint", "id")
+    keyed.replace("start", spark.range(100))
+    keyed.append("a", spark.range(40), keyed.read())
+    with counted_input(spark) as read:
+        assert len(keyed.read_batch("a").collect()) == 40
+    assert read == [40]
+    assert [rows.count() for rows in keyed.effect("a")] == [40, 40]
+
+
 def test_small_batches_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), "id bigint, v int", "id", max_deltas=2)
     keyed.replace("start", spark.range(50_000))
@@ -274,6 +328,19 @@ def test_refresh_recomputes_only_touched_customers_and_survives_a_stop(spark, tm
     assert rows_of(replaced, "customer_id") == [("A",), ("B",), ("C",)]
 
 
+def test_refresh_counts_repeated_terms_and_the_null_customer_but_no_null_subscription(spark, tmp_path):
+    refresh = CustomerMrrRefresh(spark, str(tmp_path))
+    owners = [("twice", "A"), ("twice", "A"), ("pooled", None), (None, "B"), ("unpriced", "C")]
+    terms = [subscription(key, owner, "2024-01-01", "2024-02-01") for key, owner in owners]
+    orders = [order("o1", "twice", "120"), order("o2", None, "120"), order("o3", "unpriced", "120")]
+    refresh.start(table(spark, "subscriptions", terms), table(spark, "billing_orders", orders))
+    arrived = [order("o1", "twice", "240"), order("o2", "pooled", "120"), order("o3", "unpriced", None)] * 2
+    arrived += [order("o4", None, "120"), order(None, "twice", "120")]
+    refresh.apply("a", changes(spark, change(1, 1, "insert", "unbilled", "D")), delivered(spark, "a.csv", *arrived))
+    refresh.apply("empty", changes(spark), delivered(spark, "b.csv"))
+    assert rows_of(refresh.read(), "customer_id", "mrr") == [(None, 10), ("A", 40), ("C", None)]
+
+
 def test_refresh_loses_nothing_when_a_stopped_batch_is_overtaken(spark, tmp_path):
     refresh = CustomerMrrRefresh(spark, str(tmp_path))
     terms = [subscription(f"s{owner}", owner, "2024-01-01", "2024-02-01") for owner in "AB"]
