@@ -83,10 +83,12 @@ def run_model(
 
 def model_results(model: RevenueModel) -> dict[Export, DataFrame]:
     """The rows of the three exports. The customer timeline that they share is computed once, right away."""
-    spans = materialize(model.spans, "spans")
+    # The spans come sorted by customer, so the marts' windows cost no shuffle here. No mart uses the earlier plans.
+    spans = materialize(timeline.with_cohort(movements.with_neighbours(model.spans)).drop("plans_before"), "spans")
+    # A mart's size depends on the calendar alone. In one partition it is sorted without being computed twice.
     return {
-        WATERFALL_EXPORT: movements.waterfall(spans, model.calendar),
-        RETENTION_EXPORT: cohorts.retention(spans),
+        WATERFALL_EXPORT: movements.waterfall(spans, model.calendar).coalesce(1),
+        RETENTION_EXPORT: cohorts.retention(spans).coalesce(1),
         CUSTOMER_MRR_EXPORT: timeline.customer_months(spans),
     }
 

@@ -8,9 +8,10 @@ import pytest
 
 from revtide import RevenueModel
 from revtide.operators import audits, quality
+from revtide.plans.run import CUSTOMER_MRR_EXPORT, RETENTION_EXPORT, WATERFALL_EXPORT, model_results
 from revtide.queries import customers
 from revtide.sources.tables import read_table
-from tests.support import executed_plan, setting
+from tests.support import assert_same_rows, executed_plan, setting
 
 
 @pytest.fixture
@@ -46,6 +47,23 @@ def test_customers_are_shuffled_once_and_only_after_their_terms_are_added_up(mod
     assert keys == ["customer_id", "customer_id, month", "subscription_id", "subscription_id"]
 
 
+def test_exported_marts_neither_shuffle_the_customers_again_nor_sample_for_their_order(model):
+    results = model_results(model)
+    for export in (WATERFALL_EXPORT, RETENTION_EXPORT):
+        plan = executed_plan(results[export].orderBy(*export.order_by))
+        assert "customer_id" not in shuffle_keys(plan)
+        assert "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("tables", ["awkward_folder", "empty_folder"])
+def test_results_from_the_stored_timeline_equal_those_of_the_model(spark, request, tables):
+    model = RevenueModel.read(spark, request.getfixturevalue(tables))
+    results = model_results(model)
+    assert_same_rows(results[WATERFALL_EXPORT].collect(), model.waterfall.collect())
+    assert_same_rows(results[RETENTION_EXPORT].collect(), model.cohort_retention.collect())
+    assert_same_rows(results[CUSTOMER_MRR_EXPORT].collect(), model.customer_mrr.collect())
+
+
 def test_top_movers_are_limited_before_the_shuffle(spark, sample_folder):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", executed_plan(customers.top_movers(spark, sample_folder)))
 
